@@ -106,5 +106,5 @@ def lowest_fraction_max(df: DataFrame, column: str, fraction: float):
     n = distinct.count()
     if n == 0:
         return None
-    k = max(1, math.floor(fraction * n))
+    k = max(1, math.floor(fraction * n + 1e-9))
     return kth_smallest(distinct, column, k)

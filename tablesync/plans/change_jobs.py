@@ -170,7 +170,8 @@ def sync_run_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     joined = tables.join(last, "table_name", "left").join(gaps, "table_name", "left")
     after = (seq.join(last.select("table_name", F.col("l._seq").alias("_last")), "table_name",
                       "left")
-             .where(F.col("_last").isNotNull() & (F.col("_seq") > F.col("_last")) & ~ok)
+             .where(F.col("_last").isNotNull() & (F.col("_seq") > F.col("_last"))
+                    & ~F.coalesce(ok, F.lit(False)))
              .groupBy("table_name").agg(F.count(F.lit(1)).alias("_fails")))
     has = F.col("l").isNotNull()
     return joined.join(after, "table_name", "left").select(
