@@ -6,6 +6,8 @@ import pytest
 
 from tablesync.plans import change_jobs as cj
 from tablesync.plans import change_sql as csql
+from tablesync.plans import quality_jobs as qj
+from tablesync.plans import quality_sql as qsql
 from tablesync.plans import replication_jobs as rep
 from tablesync.plans import replication_sql as rsql
 from tests.compare import assert_same_rows
@@ -44,6 +46,19 @@ CASES = {
     "incremental_extract": (cj.incremental_extract, csql.APPOINTMENTS_SINCE_2026_SQL),
     "incremental_masked_extract": (cj.incremental_masked_extract,
                                    csql.MASKED_CONTACTS_SINCE_BOOKMARK_SQL),
+    "column_profile": (qj.column_profile, qsql.COLUMN_PROFILE_SQL),
+    "duplicate_key_check": (qj.duplicate_key_check, qsql.DUPLICATE_KEYS_SQL),
+    "referential_integrity": (qj.referential_integrity_check, qsql.ORPHAN_REFERENCES_SQL),
+    "categorical_variants": (qj.categorical_variant_report, qsql.CODE_VARIANTS_SQL),
+    "null_rate_by_day": (qj.null_rate_by_day, qsql.NULLS_PER_CREATED_DAY_SQL),
+    "date_sanity_check": (qj.date_sanity_check, qsql.DATE_CHECKS_SQL),
+    "quarantine_bad_appointments": (qj.quarantine_bad_appointments,
+                                    qsql.APPOINTMENT_VERDICTS_SQL),
+    "csv_roundtrip_audit": (qj.csv_roundtrip_audit, qsql.CSV_CHANGES_SQL),
+    "schema_snapshot": (qj.schema_snapshot, qsql.SOURCE_SCHEMAS_SQL),
+    "contact_primary_check": (qj.contact_primary_check, qsql.PRIMARY_CONTACT_PROBLEMS_SQL),
+    "dedupe_contacts": (qj.dedupe_contacts, qsql.CONTACT_GROUPS_SQL),
+    "lake_reconcile": (qj.lake_reconcile, qsql.RECONCILED_SQL),
 }
 
 
