@@ -6,6 +6,8 @@ import pytest
 
 from tablesync.plans import change_jobs as cj
 from tablesync.plans import change_sql as csql
+from tablesync.plans import privacy_jobs as pj
+from tablesync.plans import privacy_sql as psql
 from tablesync.plans import quality_jobs as qj
 from tablesync.plans import quality_sql as qsql
 from tablesync.plans import replication_jobs as rep
@@ -59,6 +61,16 @@ CASES = {
     "contact_primary_check": (qj.contact_primary_check, qsql.PRIMARY_CONTACT_PROBLEMS_SQL),
     "dedupe_contacts": (qj.dedupe_contacts, qsql.CONTACT_GROUPS_SQL),
     "lake_reconcile": (qj.lake_reconcile, qsql.RECONCILED_SQL),
+    "redact_free_text": (pj.redact_free_text, psql.REDACTED_NOTES_SQL),
+    "free_text_pii_scan": (pj.free_text_pii_scan, psql.NOTES_PII_PER_CLINIC_SQL),
+    "pii_column_scan": (pj.pii_column_scan, psql.PII_LIKE_COLUMNS_SQL),
+    "generalize": (pj.generalize_quasi_identifiers, psql.GENERALIZED_PATIENTS_SQL),
+    "k_anonymity": (pj.k_anonymity_check, psql.SMALL_GROUPS_SQL),
+    "hash_collisions": (pj.hash_collision_report, psql.HASH_COLLISIONS_SQL),
+    "masking_leak_audit": (pj.masking_leak_audit, psql.LEAKED_CELLS_SQL),
+    "shared_phone_clusters": (pj.shared_phone_clusters, psql.HOUSEHOLDS_SQL),
+    "patient_record_export": (pj.patient_record_export, psql.SUBJECT_RECORDS_SQL),
+    "patient_erasure": (pj.patient_erasure, psql.ERASURE_REPORT_SQL),
 }
 
 
