@@ -19,10 +19,10 @@ def register_lake_table(spark: SparkSession, database: str, table: str, path: st
     """Create (or re-point) ``database.table`` over a CSV lake folder."""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
     name = f"`{database}`.`{table}`"
-    if spark.catalog.tableExists(f"{database}.{table}"):
+    if spark.catalog.tableExists(name):
         spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
     else:
-        spark.catalog.createTable(f"{database}.{table}", path=path, source="csv",
+        spark.catalog.createTable(name, path=path, source="csv",
                                   schema=schema, **profile.read)
     spark.catalog.refreshTable(name)
     return name

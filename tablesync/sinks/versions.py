@@ -49,7 +49,7 @@ class VersionedDataset:
         return f"{self.root}/run_id={run_id}"
 
     def versions(self, spark: SparkSession) -> DataFrame:
-        if not spark.catalog.tableExists(f"{self.database}.{self.table}__versions"):
+        if not spark.catalog.tableExists(self.log_table):
             return spark.createDataFrame([], LOG_SCHEMA)
         return spark.table(self.log_table)
 

@@ -15,6 +15,7 @@ writer (batched inserts, one connection per partition).
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -38,22 +39,31 @@ class CatalogWarehouse:
     location: str
     format: str = "parquet"
 
+    @staticmethod
+    def table_name(table: str) -> str:
+        """Catalog-safe name: characters other than letters, digits and _ become _.
+
+        Source names such as ``private-table 2`` are legal in databases but not
+        in Spark's catalog.
+        """
+        return re.sub(r"[^A-Za-z0-9_]", "_", table)
+
     def qualified(self, table: str) -> str:
-        return f"{_bq(self.database)}.{_bq(table)}"
+        return f"{_bq(self.database)}.{_bq(self.table_name(table))}"
 
     def ensure(self, spark: SparkSession) -> None:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {_bq(self.database)} "
                   f"LOCATION '{self.location}'")
 
     def exists(self, spark: SparkSession, table: str) -> bool:
-        return spark.catalog.tableExists(f"{self.database}.{table}")
+        return spark.catalog.tableExists(self.qualified(table))
 
     def read(self, spark: SparkSession, table: str) -> DataFrame:
         spark.catalog.refreshTable(self.qualified(table))
         return spark.table(self.qualified(table))
 
     def _version_path(self, table: str) -> str:
-        return f"{self.location}/{table}/v-{new_run_id()}"
+        return f"{self.location}/{self.table_name(table)}/v-{new_run_id()}"
 
     def append(self, df: DataFrame, table: str) -> None:
         """Append all rows; columns are matched by name."""
@@ -80,7 +90,7 @@ class CatalogWarehouse:
             spark.sql(f"ALTER TABLE {q} SET LOCATION '{path}'")
             spark.catalog.refreshTable(q)
         else:
-            spark.catalog.createTable(f"{self.database}.{table}", path=path,
+            spark.catalog.createTable(self.qualified(table), path=path,
                                       source=self.format, schema=schema)
 
     def replace_where(self, table: str, keep: Column, new_rows: DataFrame) -> None:
