@@ -46,19 +46,34 @@ def canonical_code(col: Column) -> Column:
     return F.lower(trim_ws(col))
 
 
+def _may_hold_email(text: Column) -> Column:
+    return F.instr(text, "@") > 0
+
+
+def _may_hold_phone(text: Column) -> Column:
+    # A phone needs nine digits; text with fewer digits is skipped cheaply.
+    return F.length(text) - F.length(F.translate(text, "0123456789", "")) >= 9
+
+
 def without_emails(text: Column) -> Column:
-    return F.regexp_replace(text, EMAIL_PATTERN, EMAIL_PLACEHOLDER)
+    return F.when(_may_hold_email(text), F.regexp_replace(text, EMAIL_PATTERN,
+                                                           EMAIL_PLACEHOLDER)).otherwise(text)
 
 
 def redact(text: Column) -> Column:
     """Replace e-mail addresses, then phone numbers, with placeholders."""
-    return F.regexp_replace(without_emails(text), PHONE_PATTERN, "$1" + PHONE_PLACEHOLDER)
+    t = without_emails(text)
+    return F.when(_may_hold_phone(t), F.regexp_replace(t, PHONE_PATTERN, "$1" + PHONE_PLACEHOLDER)
+                  ).otherwise(t)
 
 
 def email_count(text: Column) -> Column:
-    return F.coalesce(F.regexp_count(text, F.lit(EMAIL_PATTERN)), F.lit(0))
+    return F.coalesce(F.when(_may_hold_email(text), F.regexp_count(text, F.lit(EMAIL_PATTERN))),
+                      F.lit(0))
 
 
 def phone_count(text: Column) -> Column:
     """Phone numbers in the text after e-mail addresses are taken out."""
-    return F.coalesce(F.regexp_count(without_emails(text), F.lit(PHONE_PATTERN)), F.lit(0))
+    t = without_emails(text)
+    return F.coalesce(F.when(_may_hold_phone(t), F.regexp_count(t, F.lit(PHONE_PATTERN))),
+                      F.lit(0))

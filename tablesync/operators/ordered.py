@@ -12,12 +12,21 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+# Rows per range bucket that one task sorts comfortably.
+ROWS_PER_BUCKET = 2_000_000
+# Up to this many split points a bucket is found by comparisons in generated code;
+# beyond it, by a vectorised binary search.
+INLINE_BOUNDS = 64
 
 
 def quantile_bounds(df: DataFrame, column: str, buckets: int,
-                    accuracy: int = 10000) -> list:
+                    accuracy: int | None = None) -> list:
     """Increasing inner split points that cut ``column`` into ~equal buckets.
 
     Uses Spark's ``percentile_approx`` sketch: only ``buckets - 1`` values
@@ -27,7 +36,8 @@ def quantile_bounds(df: DataFrame, column: str, buckets: int,
     if buckets <= 1:
         return []
     qs = [i / buckets for i in range(1, buckets)]
-    row = df.agg(F.percentile_approx(F.col(column), qs, accuracy).alias("q")).first()
+    acc = accuracy or max(10000, 20 * buckets)
+    row = df.agg(F.percentile_approx(F.col(column), qs, acc).alias("q")).first()
     values = row["q"] or []
     out = []
     for v in values:
@@ -44,13 +54,34 @@ def bucket_of(column: str | Column, bounds: list) -> Column:
     c = F.col(column) if isinstance(column, str) else column
     if not bounds:
         return F.lit(0)
-    arr = F.array(*[F.lit(b) for b in bounds])
-    return F.size(F.filter(arr, lambda b: b <= c))
+    if len(bounds) <= INLINE_BOUNDS:
+        arr = F.array(*[F.lit(b) for b in bounds])
+        return F.size(F.filter(arr, lambda b: b <= c))
+    return _searchsorted(bounds)(c)
+
+
+def _searchsorted(bounds: list):
+    """Arrow-batched binary search for many split points (numpy, per batch)."""
+    edges = np.asarray(bounds)
+
+    @F.pandas_udf(T.IntegerType())
+    def find(values: pd.Series) -> pd.Series:
+        mask = values.isna()
+        filled = values.fillna(edges[0]).to_numpy()
+        out = np.searchsorted(edges, filled, side="right").astype("int32")
+        out[mask.to_numpy()] = 0
+        return pd.Series(out)
+
+    return find
 
 
-def default_buckets(df: DataFrame) -> int:
+def default_buckets(df: DataFrame, rows: int | None = None) -> int:
+    """Shuffle-partition count, raised so that no bucket exceeds ROWS_PER_BUCKET rows."""
     spark = df.sparkSession
-    return max(2, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
+    base = max(2, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
+    if rows is None:
+        return base
+    return max(base, math.ceil(rows / ROWS_PER_BUCKET))
 
 
 def prior_max(df: DataFrame, order_col: str, value_col: str, out_col: str,
@@ -61,7 +92,7 @@ def prior_max(df: DataFrame, order_col: str, value_col: str, out_col: str,
     bucket a window (partitioned by bucket) gives the running maximum, and a
     table with one row per bucket gives the maximum of all earlier buckets.
     """
-    n = buckets or default_buckets(df)
+    n = buckets or default_buckets(df, df.count())
     bounds = quantile_bounds(df, order_col, n)
     b = df.withColumn("_bucket", bucket_of(order_col, bounds))
     per_bucket = b.groupBy("_bucket").agg(F.max(value_col).alias("_bmax"))
@@ -82,7 +113,7 @@ def kth_smallest(df: DataFrame, column: str, k: int, buckets: int | None = None)
     are ranked.
     """
     vals = df.select(column).where(F.col(column).isNotNull())
-    n = buckets or default_buckets(df)
+    n = buckets or default_buckets(df, vals.count())
     bounds = quantile_bounds(vals, column, n)
     b = vals.withColumn("_bucket", bucket_of(column, bounds))
     counts = sorted((r["_bucket"], r["n"]) for r in

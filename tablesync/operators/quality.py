@@ -25,23 +25,31 @@ def _q(c: str) -> Column:
 
 
 def column_profile(df: DataFrame, table: str) -> DataFrame:
-    """Rows, NULLs, exact distinct values, min and max (as text) of every column."""
+    """Rows, NULLs, exact distinct values, min and max (as text) of every column.
+
+    Counts, minima and maxima come from one aggregation.  Distinct counts are
+    one narrow aggregation per column (the scan reads only that column), so
+    rows are not copied once per column as a multi-column distinct would do.
+    """
     aggs = [F.count(F.lit(1)).alias("_rows")]
     for i, c in enumerate(df.columns):
-        aggs += [F.count(_q(c)).alias(f"_n{i}"), F.count_distinct(_q(c)).alias(f"_d{i}"),
+        aggs += [F.count(_q(c)).alias(f"_n{i}"),
                  F.min(_q(c)).cast("string").alias(f"_lo{i}"),
                  F.max(_q(c)).cast("string").alias(f"_hi{i}")]
     one = df.agg(*aggs)
     rows = F.array(*[F.struct(F.lit(c).alias("column_name"),
                               (F.col("_rows") - F.col(f"_n{i}")).alias("null_count"),
-                              F.col(f"_d{i}").cast("long").alias("distinct_count"),
                               F.col(f"_lo{i}").alias("min_value"),
                               F.col(f"_hi{i}").alias("max_value"))
                      for i, c in enumerate(df.columns)])
-    return one.select(F.lit(table).alias("table_name"), F.col("_rows").alias("row_count"),
-                      F.explode(rows).alias("p")).select(
-        "table_name", "p.column_name", "row_count", "p.null_count", "p.distinct_count",
-        "p.min_value", "p.max_value")
+    stats = one.select(F.col("_rows").alias("row_count"), F.explode(rows).alias("p")).select(
+        "p.column_name", "row_count", "p.null_count", "p.min_value", "p.max_value")
+    distinct = union_all([df.agg(F.count_distinct(_q(c)).cast("long").alias("distinct_count"))
+                          .select(F.lit(c).alias("column_name"), "distinct_count")
+                          for c in df.columns])
+    return stats.join(F.broadcast(distinct), "column_name").select(
+        F.lit(table).alias("table_name"), "column_name", "row_count", "null_count",
+        "distinct_count", "min_value", "max_value")
 
 
 def approx_column_profile(df: DataFrame, table: str, rsd: float = 0.01,

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tablesync.functions.timeutil import whole_seconds_between
 from tablesync.operators import changes as ch
 from tablesync.operators.ordered import lowest_fraction_max
+from tablesync.operators.quality import small_enough_to_broadcast
 from tablesync.plans.clinic_db import CURSORS, load, mask_policy, new_area
 from tablesync.plans.incremental import run_increment
 from tablesync.sinks.bookmarks import RunLog, bookmarks
@@ -139,6 +140,8 @@ def restart_from_bookmark(spark: SparkSession, tables_dir: str) -> DataFrame:
     known = [t for t in named if t in CURSORS]
     cursors = reduce(lambda a, b: a.unionByName(b),
                      [_cursor_rows(spark, tables_dir, t) for t in known])
+    if not small_enough_to_broadcast(marks, 100_000):
+        raise ValueError("too many tables in the run log")
     counts = (cursors.join(F.broadcast(marks), "table_name")
               .groupBy("table_name").agg(
                   F.sum(F.when(F.col("cursor").isNotNull() & (

@@ -27,6 +27,10 @@ from tablesync.sources.tables import quote_identifier
 from tablesync.specs import Credentials
 
 
+# An increment with at most this many keys is broadcast instead of shuffling the table.
+BROADCAST_KEYS = 5_000_000
+
+
 def _bq(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
@@ -117,7 +121,10 @@ class CatalogWarehouse:
         spark = increment.sparkSession
         old = self.read(spark, table)
         inc = increment.select(*old.columns)
-        kept = old.join(inc.select(key), on=key, how="left_anti")
+        keys = inc.select(key)
+        if keys.limit(BROADCAST_KEYS + 1).count() <= BROADCAST_KEYS:
+            keys = F.broadcast(keys)
+        kept = old.join(keys, on=key, how="left_anti")
         self.replace(stage(kept.unionByName(inc)), table)
 
     def delete_where(self, spark: SparkSession, table: str, condition: Column) -> None:
