@@ -49,6 +49,15 @@ def valid_changes(log: DataFrame) -> DataFrame:
     return v.where(F.col("verdict") == "valid").drop("copies", "verdict")
 
 
+def valid_rows(log: DataFrame) -> DataFrame:
+    """Valid log rows with replayed copies still in (a filter, no shuffle).
+
+    Copies are identical, so per-key results that pick one entry by lsn are
+    the same as over distinct entries, without a shuffle on lsn first.
+    """
+    return log.where(verdict(F.col("op"), F.col("appointment_id"), F.col("commit_ts")) == "valid")
+
+
 def latest_changes(valid: DataFrame) -> DataFrame:
     """The valid change with the largest lsn, per appointment_id."""
     cols = [c for c in valid.columns if c != "appointment_id"]
@@ -77,7 +86,7 @@ def merge_changes(snapshot: DataFrame, latest: DataFrame) -> DataFrame:
 
 def merge_log(snapshot: DataFrame, log: DataFrame, as_of=None) -> DataFrame:
     """Snapshot merged with the valid log, optionally only changes committed by ``as_of``."""
-    valid = valid_changes(log)
+    valid = valid_rows(log)
     if as_of is not None:
         valid = valid.where(F.col("commit_ts") <= F.lit(as_of))
     return merge_changes(snapshot, latest_changes(valid))
@@ -103,8 +112,13 @@ def diff_tables(old: DataFrame, new: DataFrame, key: str = "appointment_id",
 
 
 def status_history(valid: DataFrame) -> DataFrame:
-    """Versions of each appointment in lsn order with validity intervals."""
+    """Versions of each appointment in lsn order with validity intervals.
+
+    Replayed copies are dropped inside the partitioning by appointment, so
+    de-duplication and the window share one shuffle.
+    """
     w = Window.partitionBy("appointment_id").orderBy("lsn")
+    valid = valid.repartition("appointment_id").dropDuplicates(["appointment_id", "lsn"])
     return valid.select(
         "appointment_id",
         F.row_number().over(w).alias("version_no"),

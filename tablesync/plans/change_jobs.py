@@ -38,7 +38,7 @@ def change_log_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def latest_change_per_appointment(spark: SparkSession, tables_dir: str) -> DataFrame:
-    latest = ch.latest_changes(ch.valid_changes(_log(spark, tables_dir)))
+    latest = ch.latest_changes(ch.valid_rows(_log(spark, tables_dir)))
     return latest.select("appointment_id", "lsn", "op", "commit_ts", "status")
 
 
@@ -70,7 +70,7 @@ def snapshot_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def appointment_status_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ch.status_history(ch.valid_changes(_log(spark, tables_dir)))
+    return ch.status_history(ch.valid_rows(_log(spark, tables_dir)))
 
 
 def late_change_detect(spark: SparkSession, tables_dir: str) -> DataFrame:
