@@ -34,14 +34,19 @@ class Increment:
     count: int
 
 
+def in_range(df: DataFrame, cursor: str, after, hi) -> DataFrame:
+    """Rows with after < cursor <= hi; the comparison reaches the source scan."""
+    c = F.col(cursor)
+    cond = c <= F.lit(hi) if after is None else (c > F.lit(after)) & (c <= F.lit(hi))
+    return df.where(cond)
+
+
 def pull_increment(df: DataFrame, cursor: str, after, mask: MaskPolicy | None = None,
                    hi=None) -> Increment:
     """Rows with after < cursor <= hi, masked and staged."""
     if hi is None:
         hi = df.agg(F.max(cursor)).first()[0]
-    c = F.col(cursor)
-    cond = c <= F.lit(hi) if after is None else (c > F.lit(after)) & (c <= F.lit(hi))
-    rows = stage(apply_policy(df.where(cond), mask))
+    rows = stage(apply_policy(in_range(df, cursor, after, hi), mask))
     return Increment(rows=rows, lo=after, hi=hi, count=rows.count())
 
 

@@ -111,3 +111,15 @@ def test_range_predicates_cover_everything():
     preds = range_predicates("id", (10, 20, 30))
     assert preds[0].endswith("IS NULL") and len(preds) == 4
     assert preds[-1] == '"id" >= 30'
+
+
+def test_range_filter_reaches_the_scan(spark, small_dir, capsys):
+    from tablesync.operators.masking import apply_policy
+    from tablesync.plans.clinic_db import load, mask_policy
+    from tablesync.plans.incremental import in_range
+    df = load(spark, small_dir, "patient_contacts")
+    inc = apply_policy(in_range(df, "updated_at", dt.datetime(2026, 1, 1),
+                                dt.datetime(2026, 7, 1)), mask_policy("patient_contacts"))
+    inc.explain()
+    plan = capsys.readouterr().out
+    assert "GreaterThan(updated_at" in plan and "LessThanOrEqual(updated_at" in plan

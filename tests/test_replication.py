@@ -82,3 +82,16 @@ def test_masked_copy_plan_has_no_shuffle_and_no_python(spark, small_dir, capsys)
     assert "Exchange" not in plan
     assert "EvalPython" not in plan
     assert "WholeStageCodegen" in plan or "*(" in plan
+
+
+def test_lake_failure_prevents_warehouse_load(spark, small_dir):
+    from tablesync.sinks.lake import CsvProfile
+    src = clinic_sources(small_dir)
+    root = tempfile.mkdtemp()
+    unwritable = CsvProfile(name="broken", write={"header": "true", "sep": ""})
+    wh = _wh(root)
+    with pytest.raises(SinkError) as err:
+        replicate(spark, [TableSpec("clinics", src["general"], f"{root}/lake/clinics")], wh,
+                  profile=unwritable)
+    assert err.value.sink == "lake" and err.value.table == "clinics"
+    assert not wh.exists(spark, "clinics")
