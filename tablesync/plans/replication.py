@@ -1,11 +1,13 @@
 """Replication runs: read, mask, stage once, write the lake, load the warehouse.
 
 Each table is read whole from its source, masked (if it is private) in one
-projection, and materialised once in the shared checkpoint folder.  The lake
-snapshot and the warehouse load are both written from that staged copy, so
-they hold the same rows, clear values of masked columns are never cached or
-written, and the source is scanned once.  The plan has no shuffle: scan,
-project, write.
+projection, and materialised once.  For a catalog warehouse the materialised
+copy is the warehouse's own next version, written but not yet published;
+otherwise it is a checkpoint in the shared folder.  The lake snapshot is
+written from that copy, and only then is the warehouse version published, so
+both sinks hold the same rows, a lake failure prevents the warehouse load,
+clear values of masked columns are never cached or written, and the source is
+scanned once.  The plan has no shuffle: scan, project, write.
 
 Before any write, :func:`preflight_checks` verifies every spec (mask columns
 exist, lake paths are distinct and not nested, all columns are flat), so a
@@ -23,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablesync.operators.masking import apply_policy
+from tablesync.sinks import files
 from tablesync.sinks.lake import PARITY, CsvProfile, non_flat_columns, stage, write_csv
 from tablesync.sources.tables import read_table
 from tablesync.specs import TableSpec
@@ -120,8 +123,14 @@ def replicate(spark: SparkSession, specs: Sequence[TableSpec], warehouse, *,
             f"{c.table_name}: {c.check_name} failed ({c.detail})" for c in failed))
     reports = []
     for spec in specs:
+        masked = apply_policy(frames[spec.table], spec.mask)
+        staged_path = None
         try:
-            staged = stage(apply_policy(frames[spec.table], spec.mask))
+            if hasattr(warehouse, "stage"):
+                staged_path = warehouse.stage(masked, spec.target)
+                staged = warehouse.read_staged(spark, staged_path)
+            else:
+                staged = stage(masked)
         except Exception as exc:
             raise SinkError(spec.table, "source", _scrub(spec, exc)) from None
         seen = Observation(f"lake_{spec.table}")
@@ -129,10 +138,14 @@ def replicate(spark: SparkSession, specs: Sequence[TableSpec], warehouse, *,
             write_csv(staged.observe(seen, F.count(F.lit(1)).alias("rows")), spec.lake_path,
                       profile, staged=True)
         except Exception as exc:
+            if staged_path is not None:
+                files.delete_own_folder(spark, staged_path)
             raise SinkError(spec.table, "lake", _scrub(spec, exc)) from None
         reports.append(SinkReport(spec.table, "lake", int(seen.get["rows"])))
         try:
-            if warehouse_mode == "append":
+            if staged_path is not None:
+                warehouse.publish(spark, spec.target, staged_path, warehouse_mode)
+            elif warehouse_mode == "append":
                 warehouse.append(staged, spec.target)
             else:
                 warehouse.replace(staged, spec.target)

@@ -88,6 +88,29 @@ class CatalogWarehouse:
         df.write.format(self.format).save(path)
         self._publish(spark, table, path, df.schema)
 
+    def stage(self, df: DataFrame, table: str) -> str:
+        """Write rows as a new, unpublished version of ``table``; readers do not see it."""
+        path = self._version_path(table)
+        df.write.format(self.format).save(path)
+        return path
+
+    def read_staged(self, spark: SparkSession, path: str) -> DataFrame:
+        return spark.read.format(self.format).load(path)
+
+    def publish(self, spark: SparkSession, table: str, path: str, mode: str = "append") -> None:
+        """Make a staged version visible.
+
+        ``replace`` (or a table that does not exist yet) points the table at
+        the staged folder in one catalog operation, without copying; ``append``
+        to an existing table adds the staged rows to it.
+        """
+        self.ensure(spark)
+        staged = self.read_staged(spark, path)
+        if mode == "replace" or not self.exists(spark, table):
+            self._publish(spark, table, path, staged.schema)
+        else:
+            self.append(staged, table)
+
     def _publish(self, spark: SparkSession, table: str, path: str, schema) -> None:
         q = self.qualified(table)
         if self.exists(spark, table):

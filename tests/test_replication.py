@@ -17,6 +17,9 @@ class BrokenWarehouse(CatalogWarehouse):
     def append(self, df, table):
         raise OSError("warehouse unavailable")
 
+    def publish(self, spark, table, path, mode="append"):
+        raise OSError("warehouse unavailable")
+
 
 def _wh(root):
     return CatalogWarehouse(database=f"w{abs(hash(root)) % 10**8}", location=f"{root}/wh")
