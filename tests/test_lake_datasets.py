@@ -64,7 +64,9 @@ def test_token_vault_laws(spark):
     assert wh.read(spark, "vault").count() == 3
 
 
-def test_stream_upsert_is_order_independent(spark, small_dir):
+@pytest.mark.parametrize("broadcast_rows", [0, 2_000_000])
+def test_stream_upsert_is_order_independent(spark, small_dir, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(st, "BROADCAST_BATCH_ROWS", broadcast_rows)
     log = load(spark, small_dir, "appointment_changes")
     snap = load(spark, small_dir, "appointments")
     root = tempfile.mkdtemp()
