@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablesync.functions.timeutil import whole_seconds_between
-from tablesync.operators.ordered import prior_max
+from tablesync.operators.ordered import numbered_within, prior_max
 
 VALID_OPS = ("I", "U", "D")
 # Columns the change carries for the target row (its row image after the change).
@@ -114,18 +114,16 @@ def diff_tables(old: DataFrame, new: DataFrame, key: str = "appointment_id",
 def status_history(valid: DataFrame) -> DataFrame:
     """Versions of each appointment in lsn order with validity intervals.
 
-    Replayed copies are dropped inside the partitioning by appointment, so
-    de-duplication and the window share one shuffle.
+    Versions are numbered within lsn range buckets of each appointment, so an
+    appointment with a very long history is not sorted in a single task.
     """
-    w = Window.partitionBy("appointment_id").orderBy("lsn")
-    valid = valid.repartition("appointment_id").dropDuplicates(["appointment_id", "lsn"])
-    return valid.select(
-        "appointment_id",
-        F.row_number().over(w).alias("version_no"),
-        "lsn", "status",
+    distinct = valid.dropDuplicates(["lsn"])
+    numbered = numbered_within(distinct, "appointment_id", "lsn", "commit_ts")
+    return numbered.select(
+        "appointment_id", F.col("_rank").alias("version_no"), "lsn", "status",
         (F.col("op") == "D").alias("is_deleted"),
         F.col("commit_ts").alias("valid_from"),
-        F.lead("commit_ts").over(w).alias("valid_to"))
+        F.col("_next").alias("valid_to"))
 
 
 def late_changes(valid: DataFrame, buckets: int | None = None) -> DataFrame:

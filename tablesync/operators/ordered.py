@@ -55,8 +55,10 @@ def bucket_of(column: str | Column, bounds: list) -> Column:
     if not bounds:
         return F.lit(0)
     if len(bounds) <= INLINE_BOUNDS:
-        arr = F.array(*[F.lit(b) for b in bounds])
-        return F.size(F.filter(arr, lambda b: b <= c))
+        total = F.lit(0)
+        for b in bounds:
+            total = total + (c >= F.lit(b)).cast("int")
+        return F.coalesce(total, F.lit(0))
     return _searchsorted(bounds)(c)
 
 
@@ -139,3 +141,39 @@ def lowest_fraction_max(df: DataFrame, column: str, fraction: float):
         return None
     k = max(1, math.floor(fraction * n + 1e-9))
     return kth_smallest(distinct, column, k)
+
+
+def numbered_within(df: DataFrame, key: str, order_col: str, value_col: str,
+                    buckets: int | None = None) -> DataFrame:
+    """Add ``_rank`` (1, 2, ... by ``order_col`` within ``key``) and ``_next``
+    (``value_col`` of the following row of the same key, NULL for the last).
+
+    A window partitioned by ``key`` alone would sort a key holding a large
+    share of the rows in one task.  Here each key's rows are further split by
+    global range buckets of ``order_col``; ranks and successors are taken
+    inside each (key, bucket), and a summary with at most one row per bucket
+    of a key carries counts and first values across buckets.  ``order_col``
+    must be unique within a key.
+    """
+    n = buckets or default_buckets(df, df.count())
+    bounds = quantile_bounds(df, order_col, n)
+    b = df.withColumn("_sub", bucket_of(order_col, bounds))
+    local = Window.partitionBy(key, "_sub").orderBy(order_col)
+    rows = (b.withColumn("_local_rank", F.row_number().over(local))
+            .withColumn("_local_next", F.lead(value_col).over(local)))
+    summary = b.groupBy(key, "_sub").agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.min(F.struct(F.col(order_col).alias("o"), F.col(value_col).alias("v"))).alias("_m"))
+    summary = summary.select(key, "_sub", "_n", F.col("_m.v").alias("_first"))
+    across = Window.partitionBy(key).orderBy("_sub")
+    summary = summary.select(
+        key, "_sub", "_n",
+        F.coalesce(F.sum("_n").over(across.rowsBetween(Window.unboundedPreceding, -1)),
+                   F.lit(0)).alias("_before"),
+        F.lead("_first").over(across).alias("_next_first"))
+    joined = rows.join(summary, [key, "_sub"])
+    last_in_bucket = F.col("_local_rank") == F.col("_n")
+    return (joined.withColumn("_rank", (F.col("_before") + F.col("_local_rank")).cast("int"))
+            .withColumn("_next", F.when(last_in_bucket, F.col("_next_first"))
+                        .otherwise(F.col("_local_next")))
+            .drop("_sub", "_local_rank", "_local_next", "_n", "_before", "_next_first"))

@@ -84,3 +84,21 @@ def test_many_bounds_use_binary_search(spark):
     want = [0 if v is None else bisect.bisect_right(bounds, v)
             for v in [None, -5, 0, 5, 10, 999, 10**6]]
     assert got == want
+
+
+def test_numbering_within_a_hot_key(spark):
+    from tablesync.operators.ordered import numbered_within
+    rnd = random.Random(4)
+    # One key holds most rows; order values are unique within a key.
+    rows = [(1 if rnd.random() < 0.7 else rnd.randint(2, 30), i, i * 3 + 1) for i in range(3000)]
+    df = spark.createDataFrame(rows, "k long, o long, v long")
+    got = {(r.k, r.o): (r._rank, r._next) for r in
+           numbered_within(df, "k", "o", "v", buckets=6).collect()}
+    by_key = {}
+    for k, o, v in rows:
+        by_key.setdefault(k, []).append((o, v))
+    for k, items in by_key.items():
+        items.sort()
+        for i, (o, v) in enumerate(items):
+            nxt = items[i + 1][1] if i + 1 < len(items) else None
+            assert got[(k, o)] == (i + 1, nxt)
