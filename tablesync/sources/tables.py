@@ -120,3 +120,19 @@ def _read_jdbc(spark: SparkSession, source: Source, table: str,
 
 def read_tables(spark: SparkSession, source: Source, tables: list[str]) -> dict[str, DataFrame]:
     return {t: read_table(spark, source, t) for t in tables}
+
+
+def balanced_split(spark: SparkSession, source: Source, table: str, column: str,
+                   num_partitions: int) -> RangeSplit:
+    """Split points on ``column`` giving ranges of about equal row counts.
+
+    Only the key column is read (in parallel, evenly strided for JDBC), and a
+    quantile sketch picks the points, so gaps and dense stretches of ids do
+    not leave some read tasks with most of the rows.  The result feeds
+    :func:`read_table` as one predicate per range.
+    """
+    from tablesync.operators.ordered import quantile_bounds
+
+    keys = read_table(spark, source, table, RangeSplit(column, num_partitions)).select(column)
+    bounds = quantile_bounds(keys, column, num_partitions)
+    return RangeSplit(column, len(bounds) + 1, tuple(int(b) for b in bounds))

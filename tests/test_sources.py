@@ -29,3 +29,17 @@ def test_split_is_ignored_for_file_sources(spark, small_dir):
     plain = read_table(spark, src, "appointments")
     split = read_table(spark, src, "appointments", RangeSplit("appointment_id", 4))
     assert sorted(plain.collect()) == sorted(split.collect())
+
+
+def test_balanced_split_points(spark, mid_dir):
+    from pyspark.sql import functions as F
+
+    from tablesync.operators.ordered import bucket_of
+    from tablesync.sources.tables import balanced_split
+    src = Source.files("general", mid_dir)
+    split = balanced_split(spark, src, "appointments", "appointment_id", 8)
+    assert list(split.bounds) == sorted(split.bounds) and split.num_partitions == 8
+    df = read_table(spark, src, "appointments")
+    counts = [r[1] for r in df.groupBy(bucket_of("appointment_id", list(split.bounds)))
+              .agg(F.count(F.lit(1))).collect()]
+    assert max(counts) <= 1.1 * df.count() / 8
