@@ -141,18 +141,19 @@ def daily_volumes(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("changes"))
 
 
-def load_volume_anomaly(spark: SparkSession, tables_dir: str, history_days: int = 28,
-                        min_history: int = 14, threshold: float = 3.0) -> DataFrame:
-    """Flag days whose change volume per clinic departs from its trailing baseline.
-
-    Days without changes count as zero (each clinic's calendar is filled in
-    from its first to its last active day).  The baseline is the mean and
-    standard deviation of the previous ``history_days`` days; a day is an
-    anomaly when it lies more than ``threshold`` deviations away, given at
-    least ``min_history`` days of history.  All work is on daily counts, so
-    a busy clinic is one small group.
+def flag_volume_anomalies(vol: DataFrame, history_days: int = 28, min_history: int = 14,
+                          threshold: float = 3.0) -> DataFrame:
+    """Flag days whose count departs from the trailing baseline of its group.
+
+    ``vol`` has table_name, clinic_id, day and changes.  Days without changes
+    count as zero (each group's calendar is filled in from its first to its
+    last active day).  The baseline is robust to earlier spikes: the median of
+    the previous ``history_days`` days, with the interquartile range divided
+    by 1.349 (at least one change) as its scale.  A day is an anomaly when it
+    lies more than ``threshold`` scales from the median, given at least
+    ``min_history`` days of history.  All work is on daily counts, so a busy
+    clinic is one small group.
     """
-    vol = daily_volumes(spark, tables_dir)
     span = vol.groupBy("table_name", "clinic_id").agg(F.min("day").alias("_lo"),
                                                       F.max("day").alias("_hi"))
     days = span.select("table_name", "clinic_id",
@@ -167,18 +168,25 @@ def load_volume_anomaly(spark: SparkSession, tables_dir: str, history_days: int
     day_no = F.datediff("day", F.lit(dt.date(2000, 1, 1)))
     w = (Window.partitionBy("table_name", "clinic_id").orderBy(day_no)
          .rangeBetween(-history_days, -1))
-    out = (dense.withColumn("baseline_mean", F.avg("changes").over(w))
-           .withColumn("baseline_stddev", F.stddev_pop("changes").over(w))
-           .withColumn("history_days", F.count(F.lit(1)).over(w)))
-    z = (F.col("changes") - F.col("baseline_mean")) / F.col("baseline_stddev")
-    return out.withColumn(
-        "z_score", F.when(F.col("baseline_stddev") > 0, z)).withColumn(
+    q = F.percentile_approx("changes", [0.25, 0.5, 0.75], 10000).over(w)
+    out = (dense.withColumn("_q", q)
+           .withColumn("history_days", F.count(F.lit(1)).over(w))
+           .withColumn("baseline_median", F.col("_q")[1].cast("double"))
+           .withColumn("baseline_scale", F.greatest(
+               (F.col("_q")[2] - F.col("_q")[0]) / F.lit(1.349), F.lit(1.0))))
+    z = (F.col("changes") - F.col("baseline_median")) / F.col("baseline_scale")
+    return out.withColumn("z_score", z).withColumn(
         "is_anomaly", F.coalesce((F.col("history_days") >= min_history)
                                  & (F.abs(F.col("z_score")) > threshold), F.lit(False))
-    ).select("table_name", "clinic_id", "day", "changes", "baseline_mean", "baseline_stddev",
+    ).select("table_name", "clinic_id", "day", "changes", "baseline_median", "baseline_scale",
              "z_score", "is_anomaly")
 
 
+def load_volume_anomaly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily replicated change volume per table and clinic, flagged against its baseline."""
+    return flag_volume_anomalies(daily_volumes(spark, tables_dir))
+
+
 def versioned_write(spark: SparkSession, df: DataFrame, dataset, run_id: int) -> bool:
     """Write one version; True if published, False if the write failed."""
     try:
