@@ -168,7 +168,7 @@ def flag_volume_anomalies(vol: DataFrame, history_days: int = 28, min_history: i
     day_no = F.datediff("day", F.lit(dt.date(2000, 1, 1)))
     w = (Window.partitionBy("table_name", "clinic_id").orderBy(day_no)
          .rangeBetween(-history_days, -1))
-    q = F.percentile_approx("changes", [0.25, 0.5, 0.75], 10000).over(w)
+    q = F.percentile("changes", [0.25, 0.5, 0.75]).over(w)
     out = (dense.withColumn("_q", q)
            .withColumn("history_days", F.count(F.lit(1)).over(w))
            .withColumn("baseline_median", F.col("_q")[1].cast("double"))
