@@ -15,8 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablesync.functions.timeutil import whole_seconds_between
 from tablesync.operators.ordered import numbered_within, prior_max
+from tablesync.functions.timeutil import literal, whole_seconds_between
 
 VALID_OPS = ("I", "U", "D")
 # Columns the change carries for the target row (its row image after the change).
@@ -88,7 +88,7 @@ def merge_log(snapshot: DataFrame, log: DataFrame, as_of=None) -> DataFrame:
     """Snapshot merged with the valid log, optionally only changes committed by ``as_of``."""
     valid = valid_rows(log)
     if as_of is not None:
-        valid = valid.where(F.col("commit_ts") <= F.lit(as_of))
+        valid = valid.where(F.col("commit_ts") <= literal(as_of))
     return merge_changes(snapshot, latest_changes(valid))
 
 

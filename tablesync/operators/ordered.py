@@ -18,6 +18,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tablesync.functions.timeutil import literal
+
 # Rows per range bucket that one task sorts comfortably.
 ROWS_PER_BUCKET = 2_000_000
 # Up to this many split points a bucket is found by comparisons in generated code;
@@ -57,7 +59,7 @@ def bucket_of(column: str | Column, bounds: list) -> Column:
     if len(bounds) <= INLINE_BOUNDS:
         total = F.lit(0)
         for b in bounds:
-            total = total + (c >= F.lit(b)).cast("int")
+            total = total + (c >= literal(b)).cast("int")
         return F.coalesce(total, F.lit(0))
     return _searchsorted(bounds)(c)
 

@@ -8,7 +8,6 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tablesync.functions.timeutil import whole_seconds_between
 from tablesync.operators import changes as ch
 from tablesync.operators.ordered import lowest_fraction_max
 from tablesync.operators.quality import small_enough_to_broadcast
@@ -16,6 +15,7 @@ from tablesync.plans.clinic_db import CURSORS, load, mask_policy, new_area
 from tablesync.plans.incremental import run_increment
 from tablesync.sinks.bookmarks import RunLog, bookmarks
 from tablesync.sinks.lake import STRICT, stage, write_csv
+from tablesync.functions.timeutil import literal, whole_seconds_between
 
 DEFAULT_AS_OF = dt.datetime(2025, 6, 30, 23, 59, 59, 999999)
 DEFAULT_AFTER = dt.datetime(2026, 1, 1)
@@ -112,11 +112,11 @@ def lookback_extract(spark: SparkSession, tables_dir: str,
     hi = log.agg(F.max("commit_ts")).first()[0]
     run_id = runs.start(spark, "appointment_changes", "commit_ts", b, hi)
     lo = None if b is None else b - lookback
-    cond = F.col("commit_ts") <= F.lit(hi)
+    cond = F.col("commit_ts") <= literal(hi)
     if lo is not None:
-        cond = cond & (F.col("commit_ts") > F.lit(lo))
+        cond = cond & (F.col("commit_ts") > literal(lo))
     entries = log.where(cond).dropDuplicates(["lsn"])
-    held = F.lit(False) if b is None else (F.col("commit_ts") <= F.lit(b))
+    held = F.lit(False) if b is None else (F.col("commit_ts") <= literal(b))
     slice_ = stage(entries.withColumn("already_held", held))
     sink = "appointment_changes"
     if area.warehouse.exists(spark, sink):
@@ -198,7 +198,7 @@ def source_freshness_report(spark: SparkSession, tables_dir: str,
     out = reduce(lambda a, b: a.unionByName(b), parts)
     return out.select("table_name", "max_cursor",
                       whole_seconds_between(F.col("max_cursor"),
-                                            F.lit(as_of).cast("timestamp_ntz")).alias("lag_seconds"),
+                                            literal(as_of)).alias("lag_seconds"),
                       "null_cursor_rows")
 
 

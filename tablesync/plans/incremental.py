@@ -24,6 +24,7 @@ from tablesync.sinks.bookmarks import RunLog
 from tablesync.sinks.lake import STRICT, CsvProfile, stage, write_csv
 from tablesync.sinks.warehouse import CatalogWarehouse
 from tablesync.specs import MaskPolicy
+from tablesync.functions.timeutil import literal
 
 
 @dataclass(frozen=True)
@@ -37,7 +38,7 @@ class Increment:
 def in_range(df: DataFrame, cursor: str, after, hi) -> DataFrame:
     """Rows with after < cursor <= hi; the comparison reaches the source scan."""
     c = F.col(cursor)
-    cond = c <= F.lit(hi) if after is None else (c > F.lit(after)) & (c <= F.lit(hi))
+    cond = c <= literal(hi) if after is None else (c > literal(after)) & (c <= literal(hi))
     return df.where(cond)
 
 
@@ -63,7 +64,7 @@ def deliver_increment(spark: SparkSession, inc: Increment, table: str, cursor: s
     if warehouse.exists(spark, table):
         lo = inc.lo
         if lo is None:
-            warehouse.replace_where(table, F.coalesce(F.col(cursor) > F.lit(inc.hi), F.lit(True)),
+            warehouse.replace_where(table, F.coalesce(F.col(cursor) > literal(inc.hi), F.lit(True)),
                                     inc.rows)
         else:
             warehouse.replace_range(table, cursor, lo, inc.hi, inc.rows)

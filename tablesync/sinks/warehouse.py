@@ -25,6 +25,7 @@ from tablesync.config import new_run_id
 from tablesync.sinks.lake import stage
 from tablesync.sources.tables import quote_identifier
 from tablesync.specs import Credentials
+from tablesync.functions.timeutil import literal
 
 
 # An increment with at most this many keys is broadcast instead of shuffling the table.
@@ -135,7 +136,7 @@ class CatalogWarehouse:
     def replace_range(self, table: str, column: str, lo, hi, source_rows: DataFrame) -> None:
         """Delete rows with lo < column <= hi and insert the source rows of that range."""
         c = F.col(column)
-        in_range = (c > F.lit(lo)) & (c <= F.lit(hi))
+        in_range = (c > literal(lo)) & (c <= literal(hi))
         self.replace_where(table, ~F.coalesce(in_range, F.lit(False)),
                            source_rows.where(in_range))
 
