@@ -114,7 +114,10 @@ def appointment_verdict() -> F.Column:
 
 
 def quarantine_bad_appointments(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Valid rows to lake and warehouse, the rest to a quarantine table with the reason."""
+    """Valid rows to lake and warehouse, the rest to a quarantine table with the reason.
+
+    A small table with the number of rows per verdict is written beside them.
+    """
     area = new_area(spark, "quarantine")
     checked = stage(load(spark, tables_dir, "appointments").withColumn(
         "verdict", appointment_verdict()))
@@ -122,6 +125,8 @@ def quarantine_bad_appointments(spark: SparkSession, tables_dir: str) -> DataFra
     write_csv(valid, f"{area.lake}/appointments", STRICT, staged=True)
     area.warehouse.replace(valid, "appointments")
     area.warehouse.replace(checked.where(F.col("verdict") != "valid"), "appointments_quarantine")
+    area.warehouse.replace(checked.groupBy("verdict").agg(F.count(F.lit(1)).alias("rows")),
+                           "appointments_verdict_counts")
     return checked.select("appointment_id", "verdict")
 
 
