@@ -38,6 +38,7 @@ def change_log_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def latest_change_per_appointment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The latest valid change of each appointment; latest means largest log position."""
     latest = ch.latest_changes(ch.valid_rows(_log(spark, tables_dir)))
     return latest.select("appointment_id", "lsn", "op", "commit_ts", "status")
 
@@ -60,20 +61,24 @@ def cdc_merge_appointments(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def snapshot_as_of(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """The appointments table as it stood at ``as_of``: snapshot plus changes committed by then."""
     return ch.merge_log(load(spark, tables_dir, "appointments"), _log(spark, tables_dir), as_of)
 
 
 def snapshot_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Appointments inserted, updated or deleted between the snapshot and the merged table."""
     old = load(spark, tables_dir, "appointments")
     new = ch.merge_log(old, _log(spark, tables_dir))
     return ch.diff_tables(old, new)
 
 
 def appointment_status_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Versioned history of each appointment with validity intervals, for the warehouse."""
     return ch.status_history(ch.valid_rows(_log(spark, tables_dir)))
 
 
 def late_change_detect(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid changes committed earlier than a change logged before them (missed by time bookmarks)."""
     return ch.late_changes(ch.valid_changes(_log(spark, tables_dir)))
 
 

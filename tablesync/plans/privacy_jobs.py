@@ -67,6 +67,7 @@ def vault_tokens(spark: SparkSession, tables_dir: str, runs: int = 1) -> DataFra
 
 
 def redact_free_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Appointment notes with e-mail addresses and phone numbers replaced by placeholders."""
     df = pv.redacted_notes(load(spark, tables_dir, "appointments"))
     return df.select("appointment_id", "notes_redacted", "redactions")
 
@@ -110,15 +111,18 @@ def pii_column_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def generalize_quasi_identifiers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Coarse quasi-identifiers per patient for release alongside masked names."""
     return pv.generalized_patients(load(spark, tables_dir, "patient_profiles"),
                                    load(spark, tables_dir, "patient_contacts"))
 
 
 def k_anonymity_check(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
+    """Combinations of generalised quasi-identifiers shared by fewer than ``k`` patients."""
     return pv.small_groups(generalize_quasi_identifiers(spark, tables_dir), k)
 
 
 def hash_collision_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Masked values that stand for more than one distinct clear value (no clear value shown)."""
     values = _union([load(spark, tables_dir, t).select(
         F.lit(f"{t}.{c}").alias("column_name"), F.col(c).alias("value"))
         for t, cols in PRIVATE_TABLES.items() for c in cols])

@@ -23,10 +23,12 @@ VALID_STATUSES = ("booked", "completed", "cancelled", "no_show")
 
 
 def column_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows, NULLs, exact distinct values, min and max of every column of every source table."""
     return q.union_all([q.column_profile(load(spark, tables_dir, t), t) for t in PROFILED_TABLES])
 
 
 def approx_column_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact rows and NULLs with a HyperLogLog distinct estimate per column, in one cheap pass."""
     return q.union_all([q.approx_column_profile(load(spark, tables_dir, t), t)
                         for t in PROFILED_TABLES if t != "sync_runs"])
 
@@ -39,6 +41,7 @@ KEY_COLUMNS = (("clinics", "clinic_id"), ("practitioners", "practitioner_id"),
 
 
 def duplicate_key_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Identifying columns that hold a value twice, and the extra rows those values add."""
     return q.union_all([q.duplicate_keys(load(spark, tables_dir, t), t, c)
                         for t, c in KEY_COLUMNS])
 
@@ -59,6 +62,7 @@ RELATIONS = (
 
 
 def referential_integrity_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """References that point at no row of the referenced table, per relation."""
     out = []
     for ct, cc, pt, pc in RELATIONS:
         out.append(q.orphan_references(load(spark, tables_dir, ct), cc,
@@ -72,6 +76,7 @@ CODE_COLUMNS = (("clinics", "city"), ("practitioners", "specialty"), ("patient_p
 
 
 def categorical_variant_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Code values that differ only by case or surrounding white space."""
     values = q.union_all([load(spark, tables_dir, t).select(
         F.lit(t).alias("table_name"), F.lit(c).alias("column_name"), F.col(c).alias("value"))
         for t, c in CODE_COLUMNS])
@@ -79,6 +84,7 @@ def categorical_variant_report(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def null_rate_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Appointments per creation day with missing patient, practitioner, fee or cursor."""
     df = load(spark, tables_dir, "appointments")
     return df.groupBy(F.to_date("created_at").alias("created_day")).agg(
         F.count(F.lit(1)).alias("row_count"),
@@ -89,6 +95,7 @@ def null_rate_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def date_sanity_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Placeholder, future and inconsistent dates and times, counted per table and check."""
     p = load(spark, tables_dir, "patient_profiles")
     a = load(spark, tables_dir, "appointments")
     s = F.col("scheduled_at")
@@ -173,6 +180,7 @@ def contact_primary_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def dedupe_contacts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Contacts entered twice under different ids collapsed to the smallest id, with duplicates."""
     groups = q.contact_groups(load(spark, tables_dir, "patient_contacts"))
     return groups.select("contact_id", "duplicates")
 
