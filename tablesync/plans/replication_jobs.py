@@ -246,3 +246,40 @@ def register_lake_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
             F.lit(s.table).alias("table_name"), "row_count",
             F.lit(",".join(t.columns)).alias("column_names")))
     return _union(rows)
+
+
+def keyed_full_refresh(spark: SparkSession, tables_dir: str, key: bytes | None = None) -> DataFrame:
+    """Full refresh with keyed HMAC-SHA256 masks; rows, key sums and NULL masks per sink.
+
+    The recommended configuration for personal data: masks depend on a secret
+    key, NULL stays NULL, and equal clear values still join.  A fresh random
+    key is used when none is given.
+    """
+    import os
+
+    from tablesync.specs import MaskPolicy
+
+    secret = key or os.urandom(32)
+    sources = clinic_sources(tables_dir)
+    area = new_area(spark, "keyed-refresh")
+    specs = _general_specs(sources, area.lake) + [
+        TableSpec(t, sources["admin"], f"{area.lake}/data/{t}",
+                  mask=MaskPolicy(cols, method="hmac_sha256", key=secret))
+        for t, cols in PRIVATE_TABLES.items()]
+    replicate(spark, specs[:3], area.warehouse)
+    replicate(spark, specs[3:], area.warehouse)
+    parts = []
+    for s in specs:
+        wh = area.warehouse.read(spark, s.table)
+        lake = read_csv(spark, s.lake_path, wh.schema, PARITY)
+        cols = PRIVATE_TABLES.get(s.table)
+        for sink, df in (("lake", lake), ("warehouse", wh)):
+            nulls = (F.sum(F.col(cols[0]).isNull().cast("long"))
+                     + F.sum(F.col(cols[1]).isNull().cast("long")) if cols
+                     else F.lit(None).cast("long"))
+            parts.append(df.agg(F.count(F.lit(1)).alias("row_count"),
+                                F.sum(F.col(KEYS[s.table]).cast("long")).alias("key_sum"),
+                                nulls.alias("masked_nulls"))
+                         .select(F.lit(s.table).alias("table_name"),
+                                 F.lit(sink).alias("sink"), "*"))
+    return _union(parts)

@@ -149,3 +149,17 @@ REGISTERED_TABLE_COUNTS_SQL = " UNION ALL ".join(
     f"SELECT '{t}' AS table_name, count(*)::BIGINT AS row_count, "
     f"'{','.join(c for c, _ in TABLE_COLUMNS[t])}' AS column_names FROM {t}"
     for t in TABLE_COLUMNS)
+
+
+def _keyed_totals(table: str, sink: str) -> str:
+    if table in MASKED:
+        a, b = MASKED[table]
+        nulls = f"(count(*) - count({a}) + count(*) - count({b}))::BIGINT"
+    else:
+        nulls = "NULL::BIGINT"
+    return (f"SELECT '{table}' AS table_name, '{sink}' AS sink, count(*)::BIGINT AS row_count, "
+            f"sum({KEY[table]})::BIGINT AS key_sum, {nulls} AS masked_nulls FROM {table}")
+
+
+KEYED_REFRESH_TOTALS_SQL = " UNION ALL ".join(
+    _keyed_totals(t, s) for t in TABLE_COLUMNS for s in ("lake", "warehouse"))

@@ -29,6 +29,7 @@ CASES = {
     "replicate_tables": (rep.replicate_tables, rsql.GENERAL_TABLE_TOTALS_SQL),
     "replicate_masked_tables": (rep.replicate_masked_tables, rsql.MASKED_TABLE_ROWS_SQL),
     "full_refresh": (rep.full_refresh, rsql.FULL_REFRESH_TOTALS_SQL),
+    "keyed_full_refresh": (rep.keyed_full_refresh, rsql.KEYED_REFRESH_TOTALS_SQL),
     "preflight_validation": (rep.preflight_validation, rsql.PREFLIGHT_ALL_OK_SQL),
     "idempotent_reload": (rep.idempotent_reload, rsql.WHOLE_APPOINTMENTS_SQL),
     "staged_bulk_load": (rep.staged_bulk_load, rsql.WHOLE_APPOINTMENTS_SQL),
