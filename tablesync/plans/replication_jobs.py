@@ -7,6 +7,7 @@ reads the result back from the sinks (so a broken write shows up in it).
 
 from __future__ import annotations
 
+import os
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,9 +22,10 @@ from tablesync.plans.clinic_db import (GENERAL_TABLES, KEYS, PRIVATE_TABLES,
 from tablesync.plans.replication import (checks_frame, preflight_checks, replicate,
                                          sink_summary)
 from tablesync.sinks import files
+from tablesync.sinks.catalog import register_lake_table, rewrite_registered
 from tablesync.sinks.lake import PARITY, STRICT, read_csv, stage, write_csv
 from tablesync.sources.tables import read_table
-from tablesync.specs import NAME_COLUMNS, PHONE_COLUMNS, RangeSplit, TableSpec
+from tablesync.specs import NAME_COLUMNS, PHONE_COLUMNS, MaskPolicy, RangeSplit, TableSpec
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
@@ -228,8 +230,6 @@ def staged_bulk_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def register_lake_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lake folders registered by name with explicit schemas, rewritten once, queried by name."""
-    from tablesync.sinks.catalog import register_lake_table, rewrite_registered
-
     sources = clinic_sources(tables_dir)
     area = new_area(spark, "register")
     specs = _general_specs(sources, area.lake) + _private_specs(sources, area.lake)
@@ -255,10 +255,6 @@ def keyed_full_refresh(spark: SparkSession, tables_dir: str, key: bytes | None =
     key, NULL stays NULL, and equal clear values still join.  A fresh random
     key is used when none is given.
     """
-    import os
-
-    from tablesync.specs import MaskPolicy
-
     secret = key or os.urandom(32)
     sources = clinic_sources(tables_dir)
     area = new_area(spark, "keyed-refresh")

@@ -9,6 +9,7 @@ import duckdb
 from tablesync.plans import lake_jobs as lj
 from tablesync.plans import privacy_jobs as pj
 from tablesync.plans import quality_jobs as qj
+from tablesync.plans import replication_jobs as rep
 
 
 def test_approx_profile_within_bounds(spark, mid_dir):
@@ -56,9 +57,7 @@ def test_sample_is_repeatable_and_real(spark, mid_dir):
     a = sorted(pj.sample_spot_check(spark, mid_dir, 0.2, seed=5).collect())
     b = sorted(pj.sample_spot_check(spark, mid_dir, 0.2, seed=5).collect())
     assert a == b
-    masked = {r.contact_id: r for r in
-              __import__("tablesync.plans.replication_jobs", fromlist=["x"])
-              .mask_phones(spark, mid_dir).collect()}
+    masked = {r.contact_id: r for r in rep.mask_phones(spark, mid_dir).collect()}
     n = len(masked)
     assert abs(len(a) - n * 0.2) <= 5 * math.sqrt(n * 0.2 * 0.8)
     for r in a:
