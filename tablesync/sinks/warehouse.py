@@ -22,7 +22,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablesync.config import new_run_id
-from tablesync.sinks.lake import stage
 from tablesync.sources.tables import quote_identifier
 from tablesync.specs import Credentials
 from tablesync.functions.timeutil import literal
@@ -32,6 +31,11 @@ from tablesync.functions.timeutil import literal
 BROADCAST_KEYS = 5_000_000
 
 
+def _columns(schema) -> list:
+    """Names and types, ignoring nullability (files always read back nullable)."""
+    return [(f.name, f.dataType.simpleString()) for f in schema.fields]
+
+
 def _bq(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
@@ -114,24 +118,27 @@ class CatalogWarehouse:
 
     def _publish(self, spark: SparkSession, table: str, path: str, schema) -> None:
         q = self.qualified(table)
-        if self.exists(spark, table):
+        if self.exists(spark, table) and _columns(spark.table(q).schema) == _columns(schema):
             spark.sql(f"ALTER TABLE {q} SET LOCATION '{path}'")
             spark.catalog.refreshTable(q)
-        else:
-            spark.catalog.createTable(self.qualified(table), path=path,
-                                      source=self.format, schema=schema)
+            return
+        if self.exists(spark, table):
+            # The columns changed: re-register the external table (metadata only).
+            spark.sql(f"DROP TABLE {q}")
+        spark.catalog.createTable(q, path=path, source=self.format, schema=schema)
 
     def replace_where(self, table: str, keep: Column, new_rows: DataFrame) -> None:
         """Replace the rows failing ``keep`` with ``new_rows``, as one swap.
 
-        The new version is the kept old rows plus ``new_rows``; it is staged in
-        full before the table is pointed at it, so delete and insert become
-        visible together.
+        The new version is the kept old rows plus ``new_rows``, written in full
+        to a fresh folder (the old files stay untouched while it is read)
+        before the table is pointed at it, so delete and insert become visible
+        together.  Filter and union only: no shuffle.
         """
         spark = new_rows.sparkSession
         old = self.read(spark, table)
         merged = old.where(keep).unionByName(new_rows.select(*old.columns))
-        self.replace(stage(merged), table)
+        self.replace(merged, table)
 
     def replace_range(self, table: str, column: str, lo, hi, source_rows: DataFrame) -> None:
         """Delete rows with lo < column <= hi and insert the source rows of that range."""
@@ -149,12 +156,12 @@ class CatalogWarehouse:
         if keys.limit(BROADCAST_KEYS + 1).count() <= BROADCAST_KEYS:
             keys = F.broadcast(keys)
         kept = old.join(keys, on=key, how="left_anti")
-        self.replace(stage(kept.unionByName(inc)), table)
+        self.replace(kept.unionByName(inc), table)
 
     def delete_where(self, spark: SparkSession, table: str, condition: Column) -> None:
         """Remove the rows matching ``condition`` (NULL counts as no match), as one swap."""
         old = self.read(spark, table)
-        self.replace(stage(old.where(~F.coalesce(condition, F.lit(False)))), table)
+        self.replace(old.where(~F.coalesce(condition, F.lit(False))), table)
 
 
 @dataclass(frozen=True)

@@ -59,3 +59,11 @@ def test_delete_where_keeps_null_rows(spark):
     wh.replace(df, "t")
     wh.delete_where(spark, "t", F.col("p") == 7)
     assert sorted(r.k for r in wh.read(spark, "t").collect()) == [2, 3]
+
+
+def test_replace_with_new_columns_updates_the_schema(spark):
+    wh = _wh()
+    wh.replace(spark.range(3), "t")
+    wh.replace(spark.range(2).withColumn("extra", F.lit("x")), "t")
+    back = wh.read(spark, "t")
+    assert back.columns == ["id", "extra"] and back.count() == 2
