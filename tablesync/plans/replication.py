@@ -144,7 +144,8 @@ def replicate(spark: SparkSession, specs: Sequence[TableSpec], warehouse, *,
         reports.append(SinkReport(spec.table, "lake", int(seen.get["rows"])))
         try:
             if staged_path is not None:
-                warehouse.publish(spark, spec.target, staged_path, warehouse_mode)
+                if warehouse.publish(spark, spec.target, staged_path, warehouse_mode):
+                    files.delete_own_folder(spark, staged_path)
             elif warehouse_mode == "append":
                 warehouse.append(staged, spec.target)
             else:

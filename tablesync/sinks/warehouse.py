@@ -102,19 +102,21 @@ class CatalogWarehouse:
     def read_staged(self, spark: SparkSession, path: str) -> DataFrame:
         return spark.read.format(self.format).load(path)
 
-    def publish(self, spark: SparkSession, table: str, path: str, mode: str = "append") -> None:
-        """Make a staged version visible.
+    def publish(self, spark: SparkSession, table: str, path: str, mode: str = "append") -> bool:
+        """Make a staged version visible; True if its rows were copied.
 
         ``replace`` (or a table that does not exist yet) points the table at
         the staged folder in one catalog operation, without copying; ``append``
-        to an existing table adds the staged rows to it.
+        to an existing table adds the staged rows to it, after which the
+        staged folder is no longer needed.
         """
         self.ensure(spark)
         staged = self.read_staged(spark, path)
         if mode == "replace" or not self.exists(spark, table):
             self._publish(spark, table, path, staged.schema)
-        else:
-            self.append(staged, table)
+            return False
+        self.append(staged, table)
+        return True
 
     def _publish(self, spark: SparkSession, table: str, path: str, schema) -> None:
         q = self.qualified(table)

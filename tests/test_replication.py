@@ -17,7 +17,7 @@ class BrokenWarehouse(CatalogWarehouse):
     def append(self, df, table):
         raise OSError("warehouse unavailable")
 
-    def publish(self, spark, table, path, mode="append"):
+    def publish(self, spark, table, path, mode="append") -> bool:
         raise OSError("warehouse unavailable")
 
 
@@ -98,3 +98,16 @@ def test_lake_failure_prevents_warehouse_load(spark, small_dir):
                   profile=unwritable)
     assert err.value.sink == "lake" and err.value.table == "clinics"
     assert not wh.exists(spark, "clinics")
+
+
+def test_append_into_existing_table_keeps_one_copy_of_files(spark, small_dir):
+    src = clinic_sources(small_dir)
+    root = tempfile.mkdtemp()
+    wh = _wh(root)
+    spec = TableSpec("clinics", src["general"], f"{root}/lake/clinics")
+    replicate(spark, [spec], wh)
+    replicate(spark, [spec], wh)
+    assert wh.read(spark, "clinics").count() == 2 * spark.read.parquet(
+        f"{small_dir}/clinics.parquet").count()
+    versions = os.listdir(f"{root}/wh/clinics")
+    assert len(versions) == 1
