@@ -111,3 +111,29 @@ def test_append_into_existing_table_keeps_one_copy_of_files(spark, small_dir):
         f"{small_dir}/clinics.parquet").count()
     versions = os.listdir(f"{root}/wh/clinics")
     assert len(versions) == 1
+
+
+def test_source_change_between_sinks_does_not_split_them(spark):
+    from pyspark.sql import functions as F
+
+    from tablesync.sinks.lake import PARITY, read_csv
+    from tablesync.specs import Source
+
+    root = tempfile.mkdtemp()
+    src_dir = f"{root}/source"
+    spark.range(10).withColumn("v", F.lit("a")).write.parquet(f"{src_dir}/t.parquet")
+
+    class ChangingSource(CatalogWarehouse):
+        def publish(self, spark, table, path, mode="append") -> bool:
+            # Someone writes to the source after the lake write, before the load.
+            spark.range(100, 105).withColumn("v", F.lit("late")).write.mode("append").parquet(
+                f"{src_dir}/t.parquet")
+            return super().publish(spark, table, path, mode)
+
+    wh = ChangingSource(database=f"c{abs(hash(root)) % 10**8}", location=f"{root}/wh")
+    spec = TableSpec("t", Source.files("s", src_dir), f"{root}/lake/t")
+    replicate(spark, [spec], wh)
+    lake = sorted(tuple(r) for r in read_csv(spark, spec.lake_path, "id long, v string",
+                                             PARITY).collect())
+    warehouse = sorted(tuple(r) for r in wh.read(spark, "t").collect())
+    assert lake == warehouse and len(lake) == 10
