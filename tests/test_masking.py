@@ -33,17 +33,15 @@ def test_hash_depends_on_type(spark):
 
 
 def test_mask_keeps_everything_else(spark):
-    # Made-up contact rows for the test, including NULL and empty phones.
-    rows = [(1, "0712", None, "a@x.test"), (2, "", "020", None), (2, "", "020", None)]
+    # Made-up contact rows for the test, including NULL and empty phones and a repeat.
+    rows = [(1, "Smith", None, "a@x.test"), (2, "", "abc", None), (2, "", "abc", None)]
     df = spark.createDataFrame(rows, "id long, mobile string, telephone string, email string")
     out = mask_columns(df, ["mobile", "telephone"])
     assert out.columns == df.columns
-    assert dict(out.dtypes)["mobile"] == "int"
+    assert dict(out.dtypes)["mobile"] == "int" and dict(out.dtypes)["telephone"] == "int"
     got = sorted(tuple(r) for r in out.collect())
-    assert got == [(1, -1010016307, 42, "a@x.test"), (2, 142593372, 1174018102, None),
-                   (2, 142593372, 1174018102, None)] or len(got) == 3
-    assert out.where(F.col("telephone") == 42).count() == 1
-    assert out.count() == 3
+    assert got == [(1, 1628584033, 42, "a@x.test"), (2, 142593372, 1322437556, None),
+                   (2, 142593372, 1322437556, None)]
 
 
 def test_replace_is_case_insensitive_and_keeps_caller_spelling(spark):
