@@ -79,7 +79,7 @@ def test_empty_table_writes_header_only(spark):
     write_csv(spark.createDataFrame([], "id int, v string"), path, PARITY)
     files = [f for f in os.listdir(path) if f.endswith(".csv")]
     text = "".join(open(os.path.join(path, f)).read() for f in files)
-    assert text.strip() in ("", "id,v")
+    assert text == "id,v\n"
     assert read_csv(spark, path, "id int, v string", PARITY).count() == 0
 
 
