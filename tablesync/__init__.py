@@ -11,6 +11,16 @@ filters and projections into the scans; nothing runs on the driver except
 small metadata (schemas, bookmarks, a handful of bounds).
 """
 
-from tablesync.specs import Credentials, MaskPolicy, Source, TableSpec
+from tablesync.operators.masking import mask_columns, replace_columns
+from tablesync.plans.replication import PreflightError, SinkError, replicate
+from tablesync.sinks.lake import PARITY, STRICT, read_csv, strict_profile, write_csv
+from tablesync.sinks.warehouse import CatalogWarehouse, JdbcWarehouse
+from tablesync.sources.tables import balanced_split, read_table
+from tablesync.specs import Credentials, MaskPolicy, RangeSplit, Source, TableSpec
 
-__all__ = ["Credentials", "MaskPolicy", "Source", "TableSpec"]
+__all__ = [
+    "CatalogWarehouse", "Credentials", "JdbcWarehouse", "MaskPolicy", "PARITY",
+    "PreflightError", "RangeSplit", "STRICT", "SinkError", "Source", "TableSpec",
+    "balanced_split", "mask_columns", "read_csv", "read_table", "replace_columns",
+    "replicate", "strict_profile", "write_csv",
+]
