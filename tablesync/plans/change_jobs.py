@@ -78,7 +78,10 @@ def appointment_status_history(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def late_change_detect(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Valid changes committed earlier than a change logged before them (missed by time bookmarks)."""
+    """Valid changes committed earlier than a change logged before them.
+
+    These are the entries a bookmark on commit time would miss.
+    """
     return ch.late_changes(ch.valid_changes(_log(spark, tables_dir)))
 
 

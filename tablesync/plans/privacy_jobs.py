@@ -141,7 +141,8 @@ def masking_leak_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     for s in specs:
         wh = area.warehouse.read(spark, s.table)
         lake = read_csv(spark, s.lake_path, wh.schema, PARITY)
-        cells += [pv.cells_as_text(lake, s.table, "lake"), pv.cells_as_text(wh, s.table, "warehouse")]
+        cells += [pv.cells_as_text(lake, s.table, "lake"),
+                  pv.cells_as_text(wh, s.table, "warehouse")]
         src = load(spark, tables_dir, s.table)
         for c in PRIVATE_TABLES[s.table]:
             clear.append(src.select(F.lit(s.table).alias("table_name"),

@@ -36,7 +36,8 @@ TABLE_COLUMNS = {
 KEY = {"clinics": "clinic_id", "practitioners": "practitioner_id",
        "appointments": "appointment_id", "patient_contacts": "contact_id",
        "patient_profiles": "patient_id"}
-MASKED = {"patient_contacts": ("mobile", "telephone"), "patient_profiles": ("firstname", "lastname")}
+MASKED = {"patient_contacts": ("mobile", "telephone"),
+          "patient_profiles": ("firstname", "lastname")}
 
 
 def parity_string(expr: str) -> str:
