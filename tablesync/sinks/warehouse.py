@@ -193,5 +193,16 @@ class JdbcWarehouse:
         return spark.read.jdbc(self.url, self.qualified(table),
                                properties={**self._props(), "preferTimestampNTZ": "true"})
 
+    def replace(self, df: DataFrame, table: str) -> None:
+        """Not offered: an atomic swap needs the database's own staging-table transaction.
+
+        Spark's JDBC writer can only truncate and insert, which readers would
+        see half done.  Load a staging table with :meth:`append` and swap it in
+        with the database's tools, or use :class:`CatalogWarehouse`.
+        """
+        raise NotImplementedError(
+            "atomic replace is not available over JDBC; append to a staging table and swap "
+            "it in the database, or use CatalogWarehouse")
+
     def __repr__(self) -> str:
         return f"JdbcWarehouse(url={self.url!r}, schema={self.schema!r}, credentials=***)"

@@ -67,3 +67,16 @@ def test_replace_with_new_columns_updates_the_schema(spark):
     wh.replace(spark.range(2).withColumn("extra", F.lit("x")), "t")
     back = wh.read(spark, "t")
     assert back.columns == ["id", "extra"] and back.count() == 2
+
+
+def test_jdbc_warehouse_refuses_a_non_atomic_replace(spark):
+    import pytest
+
+    from tablesync.sinks.warehouse import JdbcWarehouse
+    from tablesync.specs import Credentials
+    # Made-up connection details; nothing is contacted.
+    wh = JdbcWarehouse("jdbc:nosuchdb://localhost/w", "prefix", Credentials("u", "pw-made-up"))
+    with pytest.raises(NotImplementedError):
+        wh.replace(spark.range(1), "t")
+    assert "pw-made-up" not in repr(wh)
+    assert wh.qualified("private-table") == '"prefix"."private-table"'
