@@ -24,6 +24,7 @@ from tablesync.plans.replication import (checks_frame, preflight_checks, replica
 from tablesync.sinks import files
 from tablesync.sinks.catalog import register_lake_table, rewrite_registered
 from tablesync.sinks.lake import PARITY, STRICT, read_csv, stage, write_csv
+from tablesync.sinks.warehouse import version_report
 from tablesync.sources.tables import read_table
 from tablesync.specs import NAME_COLUMNS, PHONE_COLUMNS, MaskPolicy, RangeSplit, TableSpec
 
@@ -279,3 +280,12 @@ def keyed_full_refresh(spark: SparkSession, tables_dir: str, key: bytes | None =
                          .select(F.lit(s.table).alias("table_name"),
                                  F.lit(sink).alias("sink"), "*"))
     return _union(parts)
+
+
+def warehouse_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Version folders left by a reload run twice: which is current, which may be removed."""
+    area = new_area(spark, "versions")
+    df = load(spark, tables_dir, "appointments")
+    for _ in range(2):
+        area.warehouse.replace(df, "appointments")
+    return version_report(spark, area.warehouse, "appointments")

@@ -25,6 +25,7 @@ from tablesync.config import new_run_id
 from tablesync.sources.tables import quote_identifier
 from tablesync.specs import Credentials
 from tablesync.functions.timeutil import literal
+from tablesync.sinks.files import list_files
 
 
 # An increment with at most this many keys is broadcast instead of shuffling the table.
@@ -206,3 +207,32 @@ class JdbcWarehouse:
 
     def __repr__(self) -> str:
         return f"JdbcWarehouse(url={self.url!r}, schema={self.schema!r}, credentials=***)"
+
+
+def table_location(spark: SparkSession, qualified: str) -> str:
+    """The folder a catalog table currently points at."""
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {qualified}").collect()
+    for r in rows:
+        if r["col_name"] == "Location":
+            return r["data_type"].rstrip("/")
+    raise ValueError(f"no location for {qualified}")
+
+
+def version_report(spark: SparkSession, warehouse: CatalogWarehouse, table: str) -> DataFrame:
+    """Version folders of a warehouse table: files, bytes, and which one is current.
+
+    Every version except the current one may be removed by a retention
+    policy; the report only lists them.  Listing runs on executors and reads
+    no file contents.
+    """
+    name = warehouse.table_name(table)
+    root = f"{warehouse.location}/{name}"
+    current = table_location(spark, warehouse.qualified(table))
+    current_version = current.rsplit("/", 1)[-1]
+    files = list_files(spark, root).where(~F.col("path").contains("/_"))
+    version = F.regexp_extract("path", r"/(v-[0-9a-f]+)/", 1)
+    return (files.groupBy(version.alias("version"))
+            .agg(F.count(F.lit(1)).alias("files"), F.sum("length").cast("long").alias("bytes"))
+            .select(F.lit(table).alias("table_name"), "version", "files", "bytes",
+                    (F.col("version") == F.lit(current_version)).alias("is_current"),
+                    (F.col("version") != F.lit(current_version)).alias("deletable")))

@@ -80,3 +80,15 @@ def test_jdbc_warehouse_refuses_a_non_atomic_replace(spark):
         wh.replace(spark.range(1), "t")
     assert "pw-made-up" not in repr(wh)
     assert wh.qualified("private-table") == '"prefix"."private-table"'
+
+
+def test_version_report_marks_the_current_version(spark):
+    from tablesync.sinks.warehouse import version_report
+    wh = _wh()
+    for n in (3, 5):
+        wh.replace(spark.range(n), "t")
+    rows = version_report(spark, wh, "t").collect()
+    assert len(rows) == 2
+    assert sum(r.is_current for r in rows) == 1
+    assert all(r.deletable != r.is_current for r in rows)
+    assert wh.read(spark, "t").count() == 5
