@@ -94,20 +94,26 @@ def small_enough_to_broadcast(df: DataFrame, max_rows: int) -> bool:
     return df.limit(max_rows + 1).count() <= max_rows
 
 
-def orphan_references(child: DataFrame, child_col: str, parent: DataFrame, parent_col: str,
-                      child_name: str, parent_name: str,
-                      broadcast_rows: int = 1_000_000) -> DataFrame:
-    """Child references that match no parent key.
+def parent_keys(parent: DataFrame, parent_col: str,
+                broadcast_rows: int = 1_000_000) -> DataFrame:
+    """Distinct non-NULL keys of a referenced table, marked for broadcast when few.
+
+    The row count is checked (counting stops past the bound) before the keys
+    are broadcast; larger key sets are joined by shuffle.
+    """
+    keys = parent.where(_q(parent_col).isNotNull()).select(_q(parent_col).alias("_k")).distinct()
+    return F.broadcast(keys) if small_enough_to_broadcast(keys, broadcast_rows) else keys
+
+
+def orphan_references(child: DataFrame, child_col: str, keys: DataFrame,
+                      child_name: str, parent_name: str) -> DataFrame:
+    """Child references that match no parent key (``keys`` from :func:`parent_keys`).
 
     Children are first counted per distinct value, so a hot value costs one
-    row; the parent keys are deduplicated and broadcast only when their count
-    is checked to be under ``broadcast_rows``.
+    row per task before the join.
     """
     refs = child.where(_q(child_col).isNotNull()).groupBy(
         _q(child_col).alias("_k")).agg(F.count(F.lit(1)).alias("_n"))
-    keys = parent.where(_q(parent_col).isNotNull()).select(_q(parent_col).alias("_k")).distinct()
-    if small_enough_to_broadcast(keys, broadcast_rows):
-        keys = F.broadcast(keys)
     flagged = refs.join(keys.withColumn("_found", F.lit(True)), "_k", "left")
     orphan = F.col("_found").isNull()
     return flagged.agg(

@@ -63,10 +63,12 @@ RELATIONS = (
 
 def referential_integrity_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """References that point at no row of the referenced table, per relation."""
+    keys = {}
     out = []
     for ct, cc, pt, pc in RELATIONS:
-        out.append(q.orphan_references(load(spark, tables_dir, ct), cc,
-                                       load(spark, tables_dir, pt), pc,
+        if (pt, pc) not in keys:
+            keys[(pt, pc)] = q.parent_keys(load(spark, tables_dir, pt), pc)
+        out.append(q.orphan_references(load(spark, tables_dir, ct), cc, keys[(pt, pc)],
                                        f"{ct}.{cc}", f"{pt}.{pc}"))
     return q.union_all(out)
 
