@@ -137,3 +137,16 @@ def test_source_change_between_sinks_does_not_split_them(spark):
                                              PARITY).collect())
     warehouse = sorted(tuple(r) for r in wh.read(spark, "t").collect())
     assert lake == warehouse and len(lake) == 10
+
+
+def test_run_reports_rows_per_sink(spark, small_dir):
+    src = clinic_sources(small_dir)
+    root = tempfile.mkdtemp()
+    specs = [TableSpec("clinics", src["general"], f"{root}/lake/clinics"),
+             TableSpec("patient_contacts", src["admin"], f"{root}/lake/data/pc",
+                       mask=mask_policy("patient_contacts"))]
+    reports = replicate(spark, specs, _wh(root))
+    n_contacts = spark.read.parquet(f"{small_dir}/patient_contacts.parquet").count()
+    assert [(r.table_name, r.sink, r.rows) for r in reports] == [
+        ("clinics", "lake", 40), ("clinics", "warehouse", 40),
+        ("patient_contacts", "lake", n_contacts), ("patient_contacts", "warehouse", n_contacts)]
