@@ -25,8 +25,8 @@ from tablesync.sinks import files
 from tablesync.sinks.catalog import register_lake_table, rewrite_registered
 from tablesync.sinks.lake import PARITY, STRICT, read_csv, stage, write_csv
 from tablesync.sinks.warehouse import version_report
-from tablesync.sources.tables import read_table
-from tablesync.specs import NAME_COLUMNS, PHONE_COLUMNS, MaskPolicy, RangeSplit, TableSpec
+from tablesync.sources.tables import balanced_split, read_table
+from tablesync.specs import NAME_COLUMNS, PHONE_COLUMNS, MaskPolicy, TableSpec
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
@@ -55,14 +55,16 @@ def mask_names(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def split_scan(spark: SparkSession, tables_dir: str, num_ranges: int = 8) -> DataFrame:
-    """appointments read whole with a split on appointment_id.
+    """appointments read whole with a balanced split on appointment_id.
 
-    Against a JDBC source the split becomes parallel range reads; a file
-    export is already read in parallel byte ranges.  The rows are the same
-    for any number of ranges.
+    Split points come from a quantile sketch of the ids, so each range holds
+    about the same number of rows despite gaps.  Against a JDBC source each
+    range is one parallel read (NULL ids go to the first); a file export is
+    already read in parallel byte ranges.  The rows are the same for any split.
     """
     src = clinic_sources(tables_dir)["general"]
-    return read_table(spark, src, "appointments", RangeSplit("appointment_id", num_ranges))
+    split = balanced_split(spark, src, "appointments", "appointment_id", num_ranges)
+    return read_table(spark, src, "appointments", split)
 
 
 def multi_source_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
