@@ -77,3 +77,13 @@ def phone_count(text: Column) -> Column:
     t = without_emails(text)
     return F.coalesce(F.when(_may_hold_phone(t), F.regexp_count(t, F.lit(PHONE_PATTERN))),
                       F.lit(0))
+
+
+def contains_phone(text: Column) -> Column:
+    """True when the text (after e-mail addresses are taken out) holds a phone number."""
+    t = without_emails(text)
+    return F.coalesce(F.when(_may_hold_phone(t), t.rlike(PHONE_PATTERN)), F.lit(False))
+
+
+def contains_email(text: Column) -> Column:
+    return F.coalesce(F.when(_may_hold_email(text), text.rlike(EMAIL_PATTERN)), F.lit(False))

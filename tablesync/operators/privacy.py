@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablesync.functions.hashing import murmur3
-from tablesync.functions.text import (EMAIL_PATTERN, email_count, phone_count, redact,
-                                      trim_ws, without_emails, PHONE_PATTERN)
+from tablesync.functions.text import (contains_email, contains_phone, email_count,
+                                      phone_count, redact, trim_ws)
 
 OLDEST_BIRTH = dt.date(1901, 1, 1)
 DATA_END = dt.date(2026, 7, 1)
@@ -24,11 +24,11 @@ def redacted_notes(df: DataFrame, text: str = "notes") -> DataFrame:
 
 
 def has_email(c: Column) -> Column:
-    return F.coalesce(c.rlike(EMAIL_PATTERN), F.lit(False))
+    return contains_email(c)
 
 
 def has_phone(c: Column) -> Column:
-    return F.coalesce(without_emails(c).rlike(PHONE_PATTERN), F.lit(False))
+    return contains_phone(c)
 
 
 def birth_decade(birth_date: Column) -> Column:
