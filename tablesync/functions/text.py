@@ -23,7 +23,10 @@ from pyspark.sql import functions as F
 # White space around codes: space, tab, LF, CR, form feed, vertical tab.
 WS = "[ \\t\\n\\r\\f\\x0B]"
 
-EMAIL_PATTERN = "[A-Za-z0-9._%+\\-]+@[A-Za-z0-9.\\-]*\\.[A-Za-z0-9.\\-]*[A-Za-z0-9\\-]"
+# A match can only start where a run of local-part characters starts, or right
+# where the previous match ended; saying so keeps the search linear on long runs.
+EMAIL_PATTERN = ("(?:(?<![A-Za-z0-9._%+\\-])|\\G)"
+                 "[A-Za-z0-9._%+\\-]+@[A-Za-z0-9.\\-]*\\.[A-Za-z0-9.\\-]*[A-Za-z0-9\\-]")
 
 _RUN = "[0-9 ()+\\-]"
 _NON_DIGIT_RUN = "[ ()+\\-]"

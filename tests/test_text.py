@@ -110,3 +110,16 @@ def test_pii_flags_match_rules(spark):
         e = _emails(t)
         p = _phones(_replace(t, e, "[email]"))
         assert got[i] == (bool(p), bool(e)), t
+
+
+def test_long_junk_token_is_handled_in_linear_time(spark):
+    import time
+    # Made-up note: a 60,000-character token with no '@' and an address after it.
+    note = "x" * 60000 + " write to a.b@mail.test or +999 7123 45678."
+    df = spark.createDataFrame([(1, note)], "id int, notes string").cache()
+    df.count()
+    start = time.time()
+    row = redacted_notes(df).first()
+    assert row.notes_redacted.endswith(" write to [email] or [phone].")
+    assert row.redactions == 2
+    assert time.time() - start < 15
