@@ -90,3 +90,23 @@ def contains_phone(text: Column) -> Column:
 
 def contains_email(text: Column) -> Column:
     return F.coalesce(F.when(_may_hold_email(text), text.rlike(EMAIL_PATTERN)), F.lit(False))
+
+
+def redaction_columns(df, text: str, out: str, count: str):
+    """Add ``out`` (the redacted text) and ``count`` (e-mails plus phones replaced).
+
+    The e-mail-free text is computed once as its own column, so the e-mail
+    pattern runs once per value however many results use it.
+    """
+    c = F.col(text)
+    staged = df.withColumn("_no_email", without_emails(c)).withColumn(
+        "_emails", email_count(c))
+    t = F.col("_no_email")
+    phones = F.coalesce(F.when(_may_hold_phone(t), F.regexp_count(t, F.lit(PHONE_PATTERN))),
+                        F.lit(0))
+    redacted = F.when(_may_hold_phone(t), F.regexp_replace(t, PHONE_PATTERN,
+                                                           "$1" + PHONE_PLACEHOLDER)).otherwise(t)
+    return (staged.withColumn(out, redacted)
+            .withColumn(count, F.when(c.isNull(), F.lit(0))
+                        .otherwise(F.col("_emails") + phones).cast("int"))
+            .drop("_no_email", "_emails"))

@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablesync.functions.hashing import murmur3
-from tablesync.functions.text import (contains_email, contains_phone, email_count,
-                                      phone_count, redact, trim_ws)
+from tablesync.functions.text import (contains_email, contains_phone, redaction_columns,
+                                      trim_ws)
 
 OLDEST_BIRTH = dt.date(1901, 1, 1)
 DATA_END = dt.date(2026, 7, 1)
@@ -17,10 +17,7 @@ DATA_END = dt.date(2026, 7, 1)
 
 def redacted_notes(df: DataFrame, text: str = "notes") -> DataFrame:
     """Replace e-mail addresses and phone numbers in ``text``; count replacements."""
-    c = F.col(text)
-    return df.withColumn(f"{text}_redacted", redact(c)).withColumn(
-        "redactions", F.when(c.isNull(), F.lit(0)).otherwise(
-            email_count(c) + phone_count(c)).cast("int"))
+    return redaction_columns(df, text, f"{text}_redacted", "redactions")
 
 
 def has_email(c: Column) -> Column:
