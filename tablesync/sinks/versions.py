@@ -97,3 +97,20 @@ def compact(spark: SparkSession, database: str, table: str, path: str, schema: T
     data.coalesce(n).write.options(**profile.write).csv(new_path)
     register_lake_table(spark, database, table, new_path, schema, profile)
     return new_path
+
+
+def folder_report(spark: SparkSession, parent: str, current: str) -> DataFrame:
+    """Folders directly under ``parent``: files, bytes, and which one is current.
+
+    ``current`` is the folder a catalog table points at; every other folder
+    may be removed by a retention policy.  The report only lists them;
+    listing runs on executors and reads no file contents.
+    """
+    current_name = current.rstrip("/").rsplit("/", 1)[-1]
+    listed = files.list_files(spark, parent).where(~F.col("path").contains("/_"))
+    folder = F.regexp_extract(F.regexp_extract("path", r"^(.*)/[^/]+$", 1), r"([^/]+)$", 1)
+    return (listed.groupBy(folder.alias("folder"))
+            .agg(F.count(F.lit(1)).alias("files"), F.sum("length").cast("long").alias("bytes"))
+            .select("folder", "files", "bytes",
+                    (F.col("folder") == F.lit(current_name)).alias("is_current"),
+                    (F.col("folder") != F.lit(current_name)).alias("deletable")))
