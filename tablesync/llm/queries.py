@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablesync.config import new_dir
-from tablesync.llm import embeddings, mixing, packing, quality, repeats, sharding, simhash, urls, warc
+from tablesync.llm import (embeddings, mixing, packing, quality, repeats, scoring, sharding, simhash, urls,
+                               warc)
 from tablesync.llm.text import saved, word_count
 
 #: Which hosts and paths the crawl may use.
@@ -26,6 +27,12 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     return packing.pack_documents(_table(spark, folder, "documents"))
 
 
+def model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document by a model learned from four of five documents."""
+    fold = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 5
+    return scoring.score(_table(spark, folder, "documents"), fold == 1)
+
+
 def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's SimHash fingerprint and near-duplicate class."""
     found = simhash.near_duplicates(_table(spark, folder, "documents"))
