@@ -116,7 +116,7 @@ class Mixer:
     def __init__(self, code: ByteCode, counts: np.ndarray) -> None:
         """``counts[context, bit]`` holds how often the bit was seen at each slot."""
         self.code = code
-        self.odds = np.log((counts[:, 1] + np.float32(0.4)) / (counts[:, 0] + np.float32(0.4)))
+        self.odds = np.log((counts[:, 1] + np.float32(0.1)) / (counts[:, 0] + np.float32(0.1)))
         self.weights = np.full((CONTEXTS, GATES), 0.4, np.float32)
         self.refined = np.tile(np.linspace(-8, 8, STEPS, dtype=np.float32), GATES)
 

@@ -38,8 +38,11 @@ def test_scores(spark, monkeypatch):
             i % 5 == 1, len(words), sum(counts[w] > 0 for w in words), total)
         assert row.base_score == pytest.approx(base)
         assert row.score < 0
-    held = [rows[i] for i in range(300) if rows[i].held_out]
-    assert sum(r.score for r in held) > sum(r.base_score for r in held)
+    held = [i for i in range(300) if i % 5 == 1]
+    text = "".join(" ".join(w or "" for w in split(texts[i])) for i in held).encode()
+    shares = np.bincount(np.frombuffer(text, np.uint8)) / len(text)
+    plain = -sum(p * math.log10(p) for p in shares if p) * len(text)       # bytes by frequency alone
+    assert -sum(rows[i].score for i in held) < 0.7 * plain
 
 
 def test_code_is_a_prefix_code():
