@@ -1,6 +1,7 @@
 """A logistic mixing model over the bits of a text, computed on whole arrays at once.
 
-Each byte is coded by a fixed prefix code, so a text is a sequence of bits.
+Each byte is coded by a prefix code that depends on the byte before it, so a
+text is a short sequence of bits.
 Several predictors guess the next one, each from hashed counts of the bits that
 followed its own context: the last few bytes, or the word so far.  The guesses
 are added up as log odds.  Their weights are chosen by a gate, namely how far
@@ -37,28 +38,44 @@ def _powers(base: int) -> np.ndarray:
 POWERS, INVERSES = _powers(FACTOR), _powers(INVERSE)
 
 
+def huffman(counts: np.ndarray) -> list[list[tuple[int, int]]]:
+    """The (node, bit) steps to each byte in a Huffman tree."""
+    heap = [(int(count) + 1, byte, byte) for byte, count in enumerate(counts)]
+    heapq.heapify(heap)
+    parent = {}
+    for node in range(256, 511):
+        (a, _, left), (b, _, right) = heapq.heappop(heap), heapq.heappop(heap)
+        parent[left], parent[right] = (node, 0), (node, 1)
+        heapq.heappush(heap, (a + b, node, node))
+    paths = []
+    for at in range(256):
+        path = []
+        while at in parent:
+            path.append(parent[at])
+            at = parent[at][0]
+        paths.append(path[::-1])
+    return paths
+
+
+def pairs_of(data: np.ndarray, at: int, stop: int) -> np.ndarray:
+    """Each byte from ``at`` to ``stop`` together with the one before it (0 before the text)."""
+    pairs = data[at:stop].astype(np.int32)
+    pairs[1:] += data[at:stop - 1].astype(np.int32) << 8
+    if at:
+        pairs[:1] += int(data[at - 1]) << 8
+    return pairs
+
+
 class ByteCode:
-    """A Huffman code for bytes: the tree node and the bit of each step, byte after byte."""
+    """A Huffman code after each byte: the tree node and the bit of each step, pair after pair."""
 
     def __init__(self, counts: np.ndarray) -> None:
-        heap = [(int(count) + 1, byte, byte) for byte, count in enumerate(counts)]
-        heapq.heapify(heap)
-        parent = {}
-        for node in range(256, 511):
-            (a, _, left), (b, _, right) = heapq.heappop(heap), heapq.heappop(heap)
-            parent[left], parent[right] = (node, 0), (node, 1)
-            heapq.heappush(heap, (a + b, node, node))
-        paths = []
-        for byte in range(256):
-            path, at = [], byte
-            while at in parent:
-                path.append(parent[at])
-                at = parent[at][0]
-            paths.append(path[::-1])
+        """``counts[before, byte]`` holds how often the bytes follow each other."""
+        paths = [path for row in counts for path in huffman(row)]
         self.lengths = np.array([len(path) for path in paths])
         self.starts = np.cumsum(self.lengths) - self.lengths
-        self.nodes = np.array([node for path in paths for node, _ in path], np.uint32) * np.uint32(0x85EBCA6B)
-        self.bits = np.array([bit for path in paths for _, bit in path], bool)
+        steps = np.array([step for path in paths for step in path], np.uint32)
+        self.nodes, self.bits = steps[:, 0] * np.uint32(0x85EBCA6B), steps[:, 1].astype(bool)
 
 
 def contexts_of(data: np.ndarray, at: int, stop: int) -> tuple[list[np.ndarray], np.ndarray]:
@@ -94,7 +111,7 @@ def decisions(text: bytes, code: ByteCode) -> Iterator[tuple[list[np.ndarray], n
         stop = min(len(data), at + BYTES_AT_ONCE)
         if stop < len(data):
             stop = text.rfind(b" ", at, stop) + 1 or stop
-        own = data[at:stop]
+        own = pairs_of(data, at, stop)
         lengths = code.lengths[own]
         hashes, places = contexts_of(data, at, stop)
         step = np.repeat(code.starts[own] - np.cumsum(lengths) + lengths, lengths)
@@ -120,6 +137,13 @@ class Mixer:
         self.weights = np.full((CONTEXTS, GATES), 0.4, np.float32)
         self.refined = np.tile(np.linspace(-8, 8, STEPS, dtype=np.float32), GATES)
 
+    def __getstate__(self) -> dict:
+        """Travels with the log odds in half precision, which halves the table."""
+        return self.__dict__ | {"odds": self.odds.astype(np.float16)}
+
+    def __setstate__(self, state: dict) -> None:
+        self.__dict__ |= state | {"odds": state["odds"].astype(np.float32)}
+
     def mix(self, slots: list[np.ndarray], places: np.ndarray) -> tuple:
         """(log odds by context, gates, mixed log odds, cells of the refining table)."""
         odds = [table[slot] for table, slot in zip(self.odds, slots)]
@@ -164,5 +188,5 @@ class Mixer:
             _, _, mixed, cells = self.mix(slots, places)
             odds = (mixed + self.refined[cells]) / 2
             costs.append(np.log2(1 + np.exp(np.where(bits, -odds, odds))))
-        lengths = self.code.lengths[np.frombuffer(text, np.uint8)]
+        lengths = self.code.lengths[pairs_of(np.frombuffer(text, np.uint8), 0, len(text))]
         return np.add.reduceat(np.concatenate(costs).astype(float), np.cumsum(lengths) - lengths)

@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablesync.config import new_dir
-from tablesync.llm.mixer import CONTEXTS, SLOTS, ByteCode, Mixer, decisions
+from tablesync.llm.mixer import CONTEXTS, SLOTS, ByteCode, Mixer, decisions, pairs_of
 from tablesync.llm.text import lower_words_of, saved
 
 BLOCK_BYTES = 12 << 20         # text that is scored with one list of word counts
@@ -41,19 +41,21 @@ def line(text: str | None) -> bytes:
     return b" ".join(lower_words_of(text)) + b"\n"
 
 
-def byte_counts(texts: DataFrame) -> np.ndarray:
-    """How often each byte occurs."""
+def pair_counts(texts: DataFrame) -> np.ndarray:
+    """How often each byte follows each other: [before, byte]."""
     def work(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(256, np.int64)
+        total = np.zeros(1 << 16, np.int64)
         for batch in batches:
             for text in batch.column(0):
-                total += np.bincount(np.frombuffer(line(text.as_py()), np.uint8), minlength=256)
-        yield pa.RecordBatch.from_pydict({"byte": np.arange(256, dtype=np.int32), "n": total})
+                data = np.frombuffer(line(text.as_py()), np.uint8)
+                np.add.at(total, pairs_of(data, 0, len(data)), 1)
+        used = np.flatnonzero(total)
+        yield pa.RecordBatch.from_pydict({"pair": used.astype(np.int32), "n": total[used]})
 
-    counts = np.zeros(256, np.int64)
-    for byte, n in texts.select("text").mapInArrow(work, "byte int, n long").groupBy("byte").sum("n").collect():
-        counts[byte] = n
-    return counts
+    counts = np.zeros(1 << 16, np.int64)
+    for pair, n in texts.select("text").mapInArrow(work, "pair int, n long").groupBy("pair").sum("n").collect():
+        counts[pair] = n
+    return counts.reshape(256, 256)
 
 
 def slot_counts(texts: DataFrame, code: ByteCode, tasks: int) -> np.ndarray:
@@ -107,7 +109,7 @@ def slot_counts(texts: DataFrame, code: ByteCode, tasks: int) -> np.ndarray:
 def fit(texts: DataFrame) -> Mixer:
     """Learn the model from rows of text and teaches (whether the row teaches the weights)."""
     spark = texts.sparkSession
-    seen = byte_counts(texts)
+    seen = pair_counts(texts)
     code = ByteCode(seen)
     tasks = math.ceil(int(seen.sum()) / COUNT_BYTES) or 1
     model = Mixer(code, slot_counts(texts.where("NOT teaches"), code, tasks))
@@ -129,6 +131,7 @@ def fit(texts: DataFrame) -> Mixer:
     if total:
         sums = taught.select(F.posexplode("state")).groupBy("pos").agg(F.sum("col")).orderBy("pos").collect()
         model.restore(np.array([value for _, value in sums]) / total)
+    sent.destroy()
     return model
 
 

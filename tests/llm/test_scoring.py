@@ -46,21 +46,23 @@ def test_scores(spark, monkeypatch):
 
 
 def test_code_is_a_prefix_code():
-    code = ByteCode(np.arange(256) ** 2)
-    paths = {tuple(code.bits[a:a + n]) for a, n in zip(code.starts, code.lengths)}
-    assert len(paths) == 256 and sum(2.0 ** -len(p) for p in paths) == 1
+    code = ByteCode(np.arange(1 << 16).reshape(256, 256) ** 2)
+    for before in (0, 97, 255):
+        own = slice(before << 8, before + 1 << 8)
+        paths = {tuple(code.bits[a:a + n]) for a, n in zip(code.starts[own], code.lengths[own])}
+        assert len(paths) == 256 and sum(2.0 ** -len(p) for p in paths) == 1
 
 
 def test_probabilities_of_all_continuations_add_up_to_one():
     """The bits needed for every possible next byte describe one distribution."""
     rng = np.random.default_rng(1)
-    model = Mixer(ByteCode(np.ones(256)), rng.integers(0, 9, (mixer.CONTEXTS, 2, mixer.SLOTS)).astype(np.uint32))
+    model = Mixer(ByteCode(np.ones((256, 256))), rng.integers(0, 9, (mixer.CONTEXTS, 2, mixer.SLOTS)).astype(np.uint32))
     chances = [2 ** -model.bits_of(b"some text" + bytes([byte]))[-1] for byte in range(256)]
     assert sum(chances) == pytest.approx(1, abs=1e-3)
 
 
 def test_parts_of_long_texts_see_the_same_contexts(monkeypatch):
-    code, text = ByteCode(np.ones(256)), b"a few words, " * 90
+    code, text = ByteCode(np.ones((256, 256))), b"a few words, " * 90
     whole = [np.concatenate(x) for x in zip(*[(*s, g, b) for s, g, b in decisions(text, code)])]
     monkeypatch.setattr(mixer, "BYTES_AT_ONCE", 100)
     parts = [np.concatenate(x) for x in zip(*[(*s, g, b) for s, g, b in decisions(text, code)])]
