@@ -43,13 +43,13 @@ def replace_columns(df: DataFrame,
     resolved = resolve_columns(df, list(replacements))
     exprs = {}
     for name, repl in replacements.items():
-        exprs[name] = repl(F.col(resolved[name])) if callable(repl) else repl
+        exprs[name] = repl(F.col("`" + resolved[name].replace("`", "``") + "`")) if callable(repl) else repl
     # Drop the source spelling first so the output takes the caller's spelling.
     out = []
     replaced = {resolved[n].lower(): n for n in replacements}
     for f in df.schema.fields:
         caller = replaced.get(f.name.lower())
-        out.append(exprs[caller].alias(caller) if caller is not None else F.col(f"`{f.name}`"))
+        out.append(exprs[caller].alias(caller) if caller is not None else F.col("`" + f.name.replace("`", "``") + "`"))
     return df.select(*out)
 
 

@@ -12,19 +12,13 @@ from __future__ import annotations
 
 import math
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tablesync.functions.timeutil import literal
 
 # Rows per range bucket that one task sorts comfortably.
 ROWS_PER_BUCKET = 2_000_000
-# Up to this many split points a bucket is found by comparisons in generated code;
-# beyond it, by a vectorised binary search.
-INLINE_BOUNDS = 64
 
 
 def quantile_bounds(df: DataFrame, column: str, buckets: int,
@@ -56,27 +50,7 @@ def bucket_of(column: str | Column, bounds: list) -> Column:
     c = F.col(column) if isinstance(column, str) else column
     if not bounds:
         return F.lit(0)
-    if len(bounds) <= INLINE_BOUNDS:
-        total = F.lit(0)
-        for b in bounds:
-            total = total + (c >= literal(b)).cast("int")
-        return F.coalesce(total, F.lit(0))
-    return _searchsorted(bounds)(c)
-
-
-def _searchsorted(bounds: list):
-    """Arrow-batched binary search for many split points (numpy, per batch)."""
-    edges = np.asarray(bounds)
-
-    @F.pandas_udf(T.IntegerType())
-    def find(values: pd.Series) -> pd.Series:
-        mask = values.isna()
-        filled = values.fillna(edges[0]).to_numpy()
-        out = np.searchsorted(edges, filled, side="right").astype("int32")
-        out[mask.to_numpy()] = 0
-        return pd.Series(out)
-
-    return find
+    return F.size(F.filter(F.array(*[literal(b) for b in bounds]), lambda bound: bound <= c))
 
 
 def default_buckets(df: DataFrame, rows: int | None = None) -> int:

@@ -89,20 +89,9 @@ def duplicate_keys(df: DataFrame, table: str, column: str) -> DataFrame:
         F.lit(table).alias("table_name"), F.lit(column).alias("column_name"), "*")
 
 
-def small_enough_to_broadcast(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows; stops counting past the bound."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def parent_keys(parent: DataFrame, parent_col: str,
-                broadcast_rows: int = 1_000_000) -> DataFrame:
-    """Distinct non-NULL keys of a referenced table, marked for broadcast when few.
-
-    The row count is checked (counting stops past the bound) before the keys
-    are broadcast; larger key sets are joined by shuffle.
-    """
-    keys = parent.where(_q(parent_col).isNotNull()).select(_q(parent_col).alias("_k")).distinct()
-    return F.broadcast(keys) if small_enough_to_broadcast(keys, broadcast_rows) else keys
+def parent_keys(parent: DataFrame, parent_col: str) -> DataFrame:
+    """Distinct non-NULL keys of a referenced table."""
+    return parent.where(_q(parent_col).isNotNull()).select(_q(parent_col).alias("_k")).distinct()
 
 
 def orphan_references(child: DataFrame, child_col: str, keys: DataFrame,

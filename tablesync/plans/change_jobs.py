@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from tablesync.operators import changes as ch
 from tablesync.operators.ordered import lowest_fraction_max
-from tablesync.operators.quality import small_enough_to_broadcast
 from tablesync.plans.clinic_db import CURSORS, load, mask_policy, new_area
 from tablesync.plans.incremental import run_increment
 from tablesync.sinks.bookmarks import RunLog, bookmarks
@@ -144,13 +143,11 @@ def restart_from_bookmark(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per table in the run log: bookmark, rows still pending, rows with no cursor."""
     runs = load(spark, tables_dir, "sync_runs")
     marks = bookmarks(runs)
-    if not small_enough_to_broadcast(marks, 100_000):
-        raise ValueError("too many tables in the run log")
     named = [r["table_name"] for r in marks.select("table_name").collect()]
     known = [t for t in named if t in CURSORS]
     cursors = reduce(lambda a, b: a.unionByName(b),
                      [_cursor_rows(spark, tables_dir, t) for t in known])
-    counts = (cursors.join(F.broadcast(marks), "table_name")
+    counts = (cursors.join(marks, "table_name")
               .groupBy("table_name").agg(
                   F.sum(F.when(F.col("cursor").isNotNull() & (
                       F.col("bookmark").isNull() | (F.col("cursor") > F.col("bookmark"))),

@@ -76,14 +76,24 @@ def deliver_increment(spark: SparkSession, inc: Increment, table: str, cursor: s
 def run_increment(spark: SparkSession, df: DataFrame, table: str, cursor: str, after,
                   lake_root: str, warehouse: CatalogWarehouse, runs: RunLog,
                   mask: MaskPolicy | None = None) -> Increment:
-    """Pull, deliver to both sinks, then record the run as succeeded."""
-    hi = df.agg(F.max(cursor)).first()[0]
-    run_id = runs.start(spark, table, cursor, after, hi)
-    try:
-        inc = pull_increment(df, cursor, after, mask, hi=hi)
-        deliver_increment(spark, inc, table, cursor, lake_root, warehouse)
-    except Exception:
-        runs.finish(spark, run_id, "failed")
-        raise
-    runs.finish(spark, run_id, "succeeded", inc.count)
+    """Pull, deliver to both sinks, then record the run as succeeded.
+
+    If the last run over this table failed or was cut short, its exact range is
+    repeated first, so that what it wrote is replaced and not added to; rows
+    that came in since then follow as a range of their own.
+    """
+    newest = df.agg(F.max(cursor)).first()[0]
+    begun = runs.unfinished(spark, table, after)
+    ranges = [(after, newest)]
+    if begun is not None and newest is not None and begun < newest:
+        ranges = [(after, begun), (begun, newest)]
+    for lo, hi in ranges:
+        run_id = runs.start(spark, table, cursor, lo, hi)
+        try:
+            inc = pull_increment(df, cursor, lo, mask, hi=hi)
+            deliver_increment(spark, inc, table, cursor, lake_root, warehouse)
+        except Exception:
+            runs.finish(spark, run_id, "failed")
+            raise
+        runs.finish(spark, run_id, "succeeded", inc.count)
     return inc

@@ -19,14 +19,14 @@ from tablesync.sinks.warehouse import CatalogWarehouse
 def partitioned_lake_write(spark: SparkSession, tables_dir: str) -> DataFrame:
     """appointments in one lake folder per scheduled month (strict CSV); rows per month.
 
-    No shuffle: each task writes its own rows of every month it holds, so a
-    busy month or clinic never lands in a single task.
+    Rows are rebalanced by month before the write: a month gets few files, and
+    one with very many rows is split over several tasks.
     """
     df = load(spark, tables_dir, "appointments")
     area = new_area(spark, "by-month")
     path = f"{area.lake}/appointments"
     out = df.withColumn("sched_month", F.date_format("scheduled_at", "yyyy-MM"))
-    write_csv(out, path, STRICT, partition_by=["sched_month"])
+    write_csv(out.hint("rebalance", "sched_month"), path, STRICT, partition_by=["sched_month"])
     schema = T.StructType(df.schema.fields + [T.StructField("sched_month", T.StringType())])
     back = read_csv(spark, path, schema, STRICT)
     return back.groupBy("sched_month").agg(F.count(F.lit(1)).alias("row_count"))
@@ -35,8 +35,8 @@ def partitioned_lake_write(spark: SparkSession, tables_dir: str) -> DataFrame:
 def clinic_partitioned_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each clinic's appointments, notes redacted, in its own folder; rows and redactions.
 
-    Rows are written without repartitioning by clinic, so the clinic that
-    holds a large share of the rows is written by all tasks in parallel.
+    Rows are rebalanced by clinic before the write: a clinic gets few files,
+    and the one that holds a large share of the rows is split over several tasks.
     """
     df = load(spark, tables_dir, "appointments")
     area = new_area(spark, "clinic-export")
@@ -44,7 +44,7 @@ def clinic_partitioned_export(spark: SparkSession, tables_dir: str) -> DataFrame
     red = stage(redacted_notes(df))
     cols = [F.col("notes_redacted").alias("notes") if c == "notes" else F.col(c)
             for c in df.columns]
-    write_csv(red.select(*cols), path, STRICT, staged=True, partition_by=["clinic_id"])
+    write_csv(red.select(*cols).hint("rebalance", "clinic_id"), path, STRICT, staged=True, partition_by=["clinic_id"])
     data_cols = [f for f in df.schema.fields if f.name != "clinic_id"]
     schema = T.StructType(data_cols + [T.StructField("clinic_id", T.LongType())])
     counts = read_csv(spark, path, schema, STRICT).groupBy("clinic_id").agg(
@@ -54,42 +54,45 @@ def clinic_partitioned_export(spark: SparkSession, tables_dir: str) -> DataFrame
         "clinic_id", "row_count", F.coalesce("redactions", F.lit(0)).alias("redactions"))
 
 
-CHUNK_LOG = "chunk_no bigint, finished_at timestamp_ntz"
+CHUNK_LOG = "chunk_no bigint, finished_at timestamp_ntz, first_key bigint"
 
 
 def backfill_in_chunks(df: DataFrame, key: str, width: int, lake_path: str,
                        log: CatalogWarehouse, log_table: str,
-                       max_chunks: int | None = None, max_chunk_count: int = 1_000_000) -> int:
+                       max_chunks: int | None = None) -> int:
     """Copy ``df`` to the lake in id-range chunks, each committed with its own bookmark.
 
-    Chunk c holds keys in [m + c*width, m + (c+1)*width) with m the smallest
-    key; empty chunks are skipped.  Finished chunks (in the log table) are
-    skipped on a rerun; a chunk that was interrupted is written again over
-    its own folder.  ``max_chunks`` limits the chunks done in one call.
-    Returns the number of chunks written.
+    Chunk c holds keys in [m + c*width, m + (c+1)*width), where m was the
+    smallest key when the backfill began.  It is saved in the log before the
+    first chunk, so keys mean the same chunk on every rerun; smaller keys that
+    appear later lie in chunks with negative numbers.  Only chunks that hold
+    rows are visited.  Finished chunks are skipped on a rerun; a chunk that was
+    interrupted is written again over its own folder.  ``max_chunks`` limits
+    the chunks done in one call.  Returns the number of chunks written.
     """
     spark = df.sparkSession
-    lo, hi = df.agg(F.min(key), F.max(key)).first()
-    if lo is None:
-        return 0
-    if (hi - lo) // width + 1 > max_chunk_count:
-        raise ValueError("chunk width too small for the key range")
-    chunk = F.floor((F.col(key) - F.lit(lo)) / F.lit(width)).cast("long")
-    todo = sorted(r[0] for r in df.select(chunk.alias("c")).distinct().collect())
+    done, first = set(), None
     if log.exists(spark, log_table):
-        done = {r[0] for r in log.read(spark, log_table).select("chunk_no").collect()}
-    else:
-        done = set()
+        marks = log.read(spark, log_table).select("chunk_no", "first_key").collect()
+        done = {mark.chunk_no for mark in marks}
+        first = next((mark.first_key for mark in marks if mark.first_key is not None), None)
+    if first is None:
+        first = df.agg(F.min(key)).first()[0]
+        if first is None:
+            return 0
+        log.append(spark.createDataFrame([(None, None, first)], CHUNK_LOG), log_table)
+    chunk = F.floor((F.col(key) - F.lit(first)) / F.lit(width)).cast("long")
+    todo = sorted(row[0] for row in df.where(F.col(key).isNotNull()).select(chunk).distinct().collect())
     written = 0
     for c in todo:
         if c in done:
             continue
         if max_chunks is not None and written >= max_chunks:
             break
-        lo_c, hi_c = lo + c * width, lo + (c + 1) * width
-        part = df.where((F.col(key) >= F.lit(lo_c)) & (F.col(key) < F.lit(hi_c)))
+        lo, hi = first + c * width, first + (c + 1) * width
+        part = df.where((F.col(key) >= F.lit(lo)) & (F.col(key) < F.lit(hi)))
         write_csv(part, f"{lake_path}/chunk_no={c}", STRICT)
-        mark = spark.createDataFrame([(int(c), None)], CHUNK_LOG).withColumn(
+        mark = spark.createDataFrame([(int(c), None, None)], CHUNK_LOG).withColumn(
             "finished_at", F.localtimestamp())
         log.append(mark, log_table)
         written += 1
@@ -101,8 +104,8 @@ def chunked_backfill(spark: SparkSession, tables_dir: str, width: int = 100_000)
     df = load(spark, tables_dir, "appointments")
     area = new_area(spark, "backfill")
     path = f"{area.lake}/appointments"
-    lo, hi = df.agg(F.min("appointment_id"), F.max("appointment_id")).first()
-    first_call = max(1, ((hi - lo) // width + 1) // 2)
+    chunks = df.select(F.floor(F.col("appointment_id") / width)).distinct().count()
+    first_call = max(1, chunks // 2)
     backfill_in_chunks(df, "appointment_id", width, path, area.warehouse, "backfill_chunks",
                        max_chunks=first_call)
     backfill_in_chunks(df, "appointment_id", width, path, area.warehouse, "backfill_chunks")

@@ -27,6 +27,7 @@ from pyspark.sql import types as T
 from tablesync.operators.masking import apply_policy
 from tablesync.sinks import files
 from tablesync.sinks.lake import PARITY, CsvProfile, non_flat_columns, stage, write_csv
+from tablesync.sinks.warehouse import CatalogWarehouse
 from tablesync.sources.tables import read_table
 from tablesync.specs import TableSpec
 
@@ -65,20 +66,25 @@ def _norm(path: str) -> str:
 
 
 def preflight_checks(specs: Sequence[TableSpec],
-                     schemas: dict[str, T.StructType]) -> list[CheckResult]:
-    """Check each spec against its table schema; metadata only, no rows read."""
+                     schemas: Sequence[T.StructType]) -> list[CheckResult]:
+    """Check each spec against its table's schema (in the same order); no rows are read.
+
+    Every pair of specs is compared, so tables of the same name from two
+    sources cannot share a lake folder or a warehouse table.
+    """
     out = []
-    paths = {s.table: _norm(s.lake_path) for s in specs}
-    for spec in specs:
-        schema = schemas[spec.table]
+    paths = [_norm(s.lake_path) for s in specs]
+    targets = [CatalogWarehouse.table_name(s.target).lower() for s in specs]
+    for i, (spec, schema) in enumerate(zip(specs, schemas, strict=True)):
         names = {f.name.lower() for f in schema.fields}
         wanted = list(spec.mask.columns) if spec.mask else []
         missing = [c for c in wanted if c.lower() not in names]
         out.append(CheckResult(spec.table, "mask_columns", not missing,
                                ",".join(missing) if missing else None))
-        mine = paths[spec.table]
-        clashes = [t for t, p in paths.items() if t != spec.table and (
-            p == mine or p.startswith(mine + "/") or mine.startswith(p + "/"))]
+        mine = paths[i]
+        clashes = [specs[k].table for k, p in enumerate(paths) if k != i and (
+            p == mine or p.startswith(mine + "/") or mine.startswith(p + "/")
+            or targets[k] == targets[i])]
         out.append(CheckResult(spec.table, "lake_path", not clashes,
                                ",".join(clashes) if clashes else None))
         nested = non_flat_columns(schema)
@@ -115,15 +121,15 @@ def replicate(spark: SparkSession, specs: Sequence[TableSpec], warehouse, *,
     """
     if warehouse_mode not in ("append", "replace"):
         raise ValueError("warehouse_mode must be 'append' or 'replace'")
-    frames = {s.table: read_table(spark, s.source, s.table, s.split) for s in specs}
-    checks = preflight_checks(specs, {t: df.schema for t, df in frames.items()})
+    frames = [read_table(spark, s.source, s.table, s.split) for s in specs]
+    checks = preflight_checks(specs, [df.schema for df in frames])
     failed = [c for c in checks if not c.ok]
     if failed:
         raise PreflightError("; ".join(
             f"{c.table_name}: {c.check_name} failed ({c.detail})" for c in failed))
     reports = []
-    for spec in specs:
-        masked = apply_policy(frames[spec.table], spec.mask)
+    for spec, frame in zip(specs, frames):
+        masked = apply_policy(frame, spec.mask)
         staged_path = None
         try:
             if hasattr(warehouse, "stage"):

@@ -170,7 +170,7 @@ def run_full_refresh(spark: SparkSession, tables_dir: str, area=None):
     sources = clinic_sources(tables_dir)
     area = area or new_area(spark, "full-refresh")
     specs = _general_specs(sources, area.lake) + _private_specs(sources, area.lake)
-    schemas = {s.table: read_table(spark, s.source, s.table).schema for s in specs}
+    schemas = [read_table(spark, s.source, s.table).schema for s in specs]
     failed = [c for c in preflight_checks(specs, schemas) if not c.ok]
     if failed:
         raise ValueError(f"preflight failed: {failed}")
@@ -203,7 +203,7 @@ def preflight_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     sources = clinic_sources(tables_dir)
     lake = f"{new_dir(spark, 'preflight')}/lake"
     specs = _general_specs(sources, lake) + _private_specs(sources, lake)
-    schemas = {s.table: read_table(spark, s.source, s.table).schema for s in specs}
+    schemas = [read_table(spark, s.source, s.table).schema for s in specs]
     return checks_frame(spark, preflight_checks(specs, schemas))
 
 

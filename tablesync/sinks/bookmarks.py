@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tablesync.functions.timeutil import literal
 from tablesync.sinks.warehouse import CatalogWarehouse
 
 RUNS_SCHEMA = T.StructType([
@@ -66,6 +67,14 @@ class RunLog:
                .agg(F.max("cursor_hi")).first())
         return row[0]
 
+    def unfinished(self, spark: SparkSession, table_name: str, after):
+        """Upper bound of the latest run if it began at ``after`` and did not succeed, else None."""
+        last = (self.runs(spark).where(F.col("table_name") == table_name)
+                .orderBy(F.desc("run_id")).select("status", "cursor_lo", "cursor_hi").first())
+        if last is None or last.status == "succeeded" or last.cursor_lo != after:
+            return None
+        return last.cursor_hi
+
     def start(self, spark: SparkSession, table_name: str, cursor_column: str,
               lo, hi) -> int:
         """Record a running run for the range (lo, hi]; returns its run id."""
@@ -87,8 +96,8 @@ class RunLog:
         cur = runs.where(F.col("run_id") == run_id)
         done = cur.select(
             "run_id", "table_name", "cursor_column", "started_at",
-            F.localtimestamp().alias("finished_at") if status == "succeeded"
-            else F.lit(None).cast("timestamp_ntz").alias("finished_at"),
+            (literal(_now()) if status == "succeeded" else F.lit(None)).cast("timestamp_ntz")
+            .alias("finished_at"),
             F.lit(status).alias("status"), "cursor_lo", "cursor_hi",
             F.lit(rows_read if status == "succeeded" else None).cast("long").alias("rows_read"))
         self.warehouse.upsert(self.table, done, "run_id")

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from tablesync.sinks.lake import PARITY, CsvProfile, write_csv
+from tablesync.sinks.warehouse import columns_of
 
 
 def register_lake_table(spark: SparkSession, database: str, table: str, path: str,
@@ -19,9 +20,11 @@ def register_lake_table(spark: SparkSession, database: str, table: str, path: st
     """Create (or re-point) ``database.table`` over a CSV lake folder."""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
     name = f"`{database}`.`{table}`"
-    if spark.catalog.tableExists(name):
+    if spark.catalog.tableExists(name) and columns_of(spark.table(name).schema) == columns_of(schema):
         spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
     else:
+        # Other columns need a new entry; dropping an external table leaves its files.
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
         spark.catalog.createTable(name, path=path, source="csv",
                                   schema=schema, **profile.read)
     spark.catalog.refreshTable(name)

@@ -28,11 +28,7 @@ from tablesync.functions.timeutil import literal
 from tablesync.sinks.files import list_files
 
 
-# An increment with at most this many keys is broadcast instead of shuffling the table.
-BROADCAST_KEYS = 5_000_000
-
-
-def _columns(schema) -> list:
+def columns_of(schema) -> list:
     """Names and types, ignoring nullability (files always read back nullable)."""
     return [(f.name, f.dataType.simpleString()) for f in schema.fields]
 
@@ -121,7 +117,7 @@ class CatalogWarehouse:
 
     def _publish(self, spark: SparkSession, table: str, path: str, schema) -> None:
         q = self.qualified(table)
-        if self.exists(spark, table) and _columns(spark.table(q).schema) == _columns(schema):
+        if self.exists(spark, table) and columns_of(spark.table(q).schema) == columns_of(schema):
             spark.sql(f"ALTER TABLE {q} SET LOCATION '{path}'")
             spark.catalog.refreshTable(q)
             return
@@ -155,10 +151,7 @@ class CatalogWarehouse:
         spark = increment.sparkSession
         old = self.read(spark, table)
         inc = increment.select(*old.columns)
-        keys = inc.select(key)
-        if keys.limit(BROADCAST_KEYS + 1).count() <= BROADCAST_KEYS:
-            keys = F.broadcast(keys)
-        kept = old.join(keys, on=key, how="left_anti")
+        kept = old.join(inc.select(key), on=key, how="left_anti")
         self.replace(kept.unionByName(inc), table)
 
     def delete_where(self, spark: SparkSession, table: str, condition: Column) -> None:

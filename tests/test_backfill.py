@@ -35,5 +35,18 @@ def test_resume_after_stop_and_unfinished_chunk(spark):
     got = sorted((r.id, r.chunk_no) for r in back.collect())
     assert got == sorted((i, (i - 100) // 10) for i in ids)
     assert backfill_in_chunks(df, "id", 10, path, log, "chunks") == 0
-    done = sorted(r.chunk_no for r in log.read(spark, "chunks").collect())
+    done = sorted(r.chunk_no for r in log.read(spark, "chunks").where("chunk_no IS NOT NULL").collect())
     assert done == [0, 1, 2, 6, 7, 8]
+
+
+def test_far_off_and_newly_added_smaller_ids(spark):
+    # Made-up ids: one lies far from the others, and two smaller ones arrive between the runs.
+    ids = [100, 105, 118, 131, 10**15]
+    frame = lambda values: spark.createDataFrame([(i, f"r{i}") for i in values], "id long, v string")
+    root = tempfile.mkdtemp()
+    log = CatalogWarehouse(database=f"b_{uuid.uuid4().hex[:8]}", location=f"{root}/log")
+    backfill_in_chunks(frame(ids), "id", 10, f"{root}/lake", log, "chunks", max_chunks=2)
+    more = [73, 99, *ids]
+    backfill_in_chunks(frame(more), "id", 10, f"{root}/lake", log, "chunks")
+    got = sorted((r.id, r.chunk_no) for r in _read(spark, f"{root}/lake").collect())
+    assert got == [(i, (i - 100) // 10) for i in more]

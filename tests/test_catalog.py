@@ -25,3 +25,12 @@ def test_registered_table_follows_rewrites_with_explicit_types(spark):
         "phone", F.col("phone"))
     rewrite_registered(spark, name, second, path)
     assert spark.table(name).count() == 3
+
+
+def test_registering_again_takes_over_changed_columns(spark):
+    root, db = tempfile.mkdtemp(), f"lake_{uuid.uuid4().hex[:8]}"
+    for number, frame in enumerate((spark.createDataFrame([("a", 1)], "name string, id long"),
+                                    spark.createDataFrame([(1, "x", "a")], "id long, code string, name string"))):
+        write_csv(frame, f"{root}/{number}", PARITY)
+        name = register_lake_table(spark, db, "people", f"{root}/{number}", frame.schema)
+        assert spark.table(name).collect() == frame.collect()

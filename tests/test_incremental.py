@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tablesync.operators import changes as ch
 from tablesync.plans.incremental import deliver_increment, pull_increment, run_increment
 from tablesync.sinks.bookmarks import RunLog
+from tablesync.sinks.lake import STRICT, read_csv
 from tablesync.sinks.warehouse import CatalogWarehouse
 from tablesync.sources.tables import range_predicates
 
@@ -67,6 +68,38 @@ def test_bookmark_only_after_both_sinks(spark):
     assert [r.status for r in runs.runs(spark).collect()] == ["failed"]
 
 
+def test_a_failed_range_is_repeated_before_new_rows(spark):
+    class Flaky(CatalogWarehouse):
+        def replace(self, df, table):
+            if table == "events" and not up:
+                raise OSError("load failed")
+            super().replace(df, table)
+
+    up, lake = [], tempfile.mkdtemp()
+    wh = Flaky(database=f"f_{uuid.uuid4().hex[:8]}", location=tempfile.mkdtemp())
+    runs, df = RunLog(wh), _events(spark)
+    with pytest.raises(OSError):
+        run_increment(spark, df.where("id < 300"), "events", "updated_at", None, lake, wh, runs)
+    up.append(True)
+    run_increment(spark, df, "events", "updated_at", None, lake, wh, runs)
+    want = sorted(r.id for r in df.where("updated_at IS NOT NULL").collect())
+    stored = read_csv(spark, f"{lake}/events/*", df.schema, STRICT)
+    assert sorted(r.id for r in stored.collect()) == want
+    assert sorted(r.id for r in wh.read(spark, "events").collect()) == want
+
+
+def test_run_times_are_utc_in_any_session_zone(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        runs = RunLog(_wh())
+        runs.finish(spark, runs.start(spark, "events", "updated_at", None, None), "succeeded", 1)
+        row = runs.runs(spark).first()
+        assert row.started_at <= row.finished_at < row.started_at + dt.timedelta(minutes=5)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+
+
 def _log(spark):
     ts = dt.datetime(2025, 1, 1)
     rows = [  # lsn, op, id, commit_ts, status -- made-up change entries for the test

@@ -75,14 +75,15 @@ def test_components_match_union_find(spark):
     assert got == {i: (want[i], sizes[want[i]]) for i in range(n)}
 
 
-def test_many_bounds_use_binary_search(spark):
-    from tablesync.operators.ordered import INLINE_BOUNDS, bucket_of
-    bounds = list(range(0, 10 * (INLINE_BOUNDS + 40), 10))
-    df = spark.createDataFrame([(v,) for v in [None, -5, 0, 5, 10, 999, 10**6]], "v long")
+def test_many_bounds_and_large_ids(spark):
+    from tablesync.operators.ordered import bucket_of
+    bounds = [*range(0, 1040, 10), 2**53, 2**53 + 1]
+    values = [None, -5, 0, 5, 10, 999, 10**6, 2**53, 2**53 + 1]
+    df = spark.createDataFrame([(v,) for v in values], "v long")
     got = [r.b for r in df.select(bucket_of("v", bounds).alias("b")).collect()]
     import bisect
     want = [0 if v is None else bisect.bisect_right(bounds, v)
-            for v in [None, -5, 0, 5, 10, 999, 10**6]]
+            for v in values]
     assert got == want
 
 

@@ -10,7 +10,7 @@ import pytest
 from tablesync.plans.clinic_db import clinic_sources, mask_policy
 from tablesync.plans.replication import PreflightError, SinkError, replicate
 from tablesync.sinks.warehouse import CatalogWarehouse
-from tablesync.specs import MaskPolicy, TableSpec
+from tablesync.specs import MaskPolicy, Source, TableSpec
 
 
 class BrokenWarehouse(CatalogWarehouse):
@@ -150,3 +150,23 @@ def test_run_reports_rows_per_sink(spark, small_dir):
     assert [(r.table_name, r.sink, r.rows) for r in reports] == [
         ("clinics", "lake", 40), ("clinics", "warehouse", 40),
         ("patient_contacts", "lake", n_contacts), ("patient_contacts", "warehouse", n_contacts)]
+
+
+def test_tables_of_one_name_from_two_sources_stay_apart(spark):
+    """Made-up contacts: the admin source's rows must reach every sink masked, and only theirs."""
+    root = tempfile.mkdtemp()
+    for name, phone in (("general", "111"), ("admin", "222")):
+        spark.createDataFrame([(1, phone)], "id long, mobile string").write.parquet(
+            f"{root}/{name}/contacts.parquet")
+    plain, private = (Source.files(name, f"{root}/{name}", "parquet") for name in ("general", "admin"))
+    mask = MaskPolicy(("mobile",))
+    warehouse = _wh(root)
+    specs = [TableSpec("contacts", plain, f"{root}/lake/a", warehouse_table="open-contacts"),
+             TableSpec("contacts", private, f"{root}/lake/b", warehouse_table="private_contacts", mask=mask)]
+    replicate(spark, specs, warehouse)
+    assert [str(r.mobile) for r in warehouse.read(spark, "open-contacts").collect()] == ["111"]
+    assert [str(r.mobile) for r in warehouse.read(spark, "private_contacts").collect()] != ["222"]
+    for path, target in ((f"{root}/lake/a", "x"), (f"{root}/lake/c", "open_contacts")):
+        clash = TableSpec("contacts", private, path, warehouse_table=target, mask=mask)
+        with pytest.raises(PreflightError, match="lake_path"):
+            replicate(spark, [specs[0], clash], warehouse)
