@@ -35,7 +35,7 @@ ANCHOR = 64
 CHUNK = 1 << 17                # window starts that are hashed at a time
 PLACE_BITS = np.uint64(20)
 PLACES = np.uint64((1 << 20) - 1)
-BUCKET = 512                   # regions of an anchor in a bucket, before it is split
+BUCKET = 256                   # regions of an anchor in a bucket, before it is split
 ODD1, ODD2 = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
 SHIFT = np.uint64(29)
 
@@ -120,7 +120,9 @@ def earlier_copies(texts: list[bytes], length: int) -> list[np.ndarray]:
     suffixes = np.lib.stride_tricks.sliding_window_view(data, length)[starts].view(f"V{length}").ravel()
     order = np.argsort(suffixes, kind="stable")
     reaches = np.zeros(len(order) + 1, bool)
-    reaches[1:-1] = suffixes[order[1:]] == suffixes[order[:-1]]
+    for at in range(1, len(order), 4096):                      # in parts, as each side is a copy
+        own = order[at:at + 4096]
+        reaches[at:at + len(own)] = suffixes[own] == suffixes[order[at - 1:at - 1 + len(own)]]
     found = np.empty(len(order), np.int8)
     found[order] = np.where(reaches[:-1], 2, reaches[1:])
     return np.split(found, ends[:-1])
@@ -156,28 +158,32 @@ def repeated_windows(docs: DataFrame, length: int = LENGTH) -> DataFrame:
               .agg(F.collect_list(F.struct("anchor", "_first.start", "windows", "_parts")).alias("_wanted")))
 
     def cut_out(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        width = length - ANCHOR + 1
         for batch in batches:
-            out = {name: [] for name in ("row", "anchor", "part", "start", "bytes")}
-            for row, (text, wanted) in enumerate(zip(batch.column(2), batch.column(3))):
-                text = text.as_py().encode()
-                for item in wanted.as_py():
-                    start, end = item["start"], item["start"] + item["windows"]
-                    own, cuts = text[start:end + length - 1], [(0, 0, item["windows"])]
-                    if item["_parts"] > 1:     # equal windows have their anchor at equal distances
-                        hashes, _ = window_hashes(np.frombuffer(own, np.uint8), ANCHOR, length)
-                        distance = (anchors_of(hashes, width) & PLACES).astype(int) - np.arange(end - start)
-                        cuts = [(part - 1, at, at + size) for at, size, part in
-                                runs(distance * min(width, item["_parts"]) // width + 1)]
-                    for part, a, b in cuts:
-                        for name, value in zip(out, (row, item["anchor"], part, start + a,
-                                                     own[a:b + length - 1])):
-                            out[name].append(value)
-            of = pa.array(out.pop("row"), pa.int64())
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(of), batch.column(1).take(of), pa.array(out["anchor"], pa.int64()),
-                 pa.array(out["part"], pa.int64()), pa.array(out["start"], pa.int64()),
-                 pa.array(out["bytes"], pa.binary())], ["doc_id", "_text", "anchor", "part", "start", "bytes"])
+            for at in range(0, batch.num_rows, 64):            # pieces of a few texts at a time
+                yield pieces_of(batch.slice(at, 64))
+
+    def pieces_of(batch: pa.RecordBatch) -> pa.RecordBatch:
+        width = length - ANCHOR + 1
+        out = {name: [] for name in ("row", "anchor", "part", "start", "bytes")}
+        for row, (text, wanted) in enumerate(zip(batch.column(2), batch.column(3))):
+            text = text.as_py().encode()
+            for item in wanted.as_py():
+                start, end = item["start"], item["start"] + item["windows"]
+                own, cuts = text[start:end + length - 1], [(0, 0, item["windows"])]
+                if item["_parts"] > 1:     # equal windows have their anchor at equal distances
+                    hashes, _ = window_hashes(np.frombuffer(own, np.uint8), ANCHOR, length)
+                    distance = (anchors_of(hashes, width) & PLACES).astype(int) - np.arange(end - start)
+                    cuts = [(part - 1, at, at + size) for at, size, part in
+                            runs(distance * min(width, item["_parts"]) // width + 1)]
+                for part, a, b in cuts:
+                    for name, value in zip(out, (row, item["anchor"], part, start + a,
+                                                 own[a:b + length - 1])):
+                        out[name].append(value)
+        of = pa.array(out.pop("row"), pa.int64())
+        return pa.RecordBatch.from_arrays(
+            [batch.column(0).take(of), batch.column(1).take(of), pa.array(out["anchor"], pa.int64()),
+             pa.array(out["part"], pa.int64()), pa.array(out["start"], pa.int64()),
+             pa.array(out["bytes"], pa.binary())], ["doc_id", "_text", "anchor", "part", "start", "bytes"])
 
     keyed = docs.select("doc_id", F.xxhash64("text").alias("_text"), "text").dropDuplicates(["doc_id", "_text"])
     pieces = (keyed.alias("d").join(wanted.alias("w"), (F.col("d._text") == F.col("w._text"))
@@ -202,7 +208,7 @@ def repeated_windows(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     return whole.unionByName(partly)
 
 
-def whole_buckets(batches: Iterable[pa.RecordBatch], at_once: int = 1 << 18) -> Iterator[list[dict]]:
+def whole_buckets(batches: Iterable[pa.RecordBatch], at_once: int = 1 << 17) -> Iterator[list[dict]]:
     """Rows of whole buckets, until they hold about ``at_once`` bytes."""
     held, size, key = [], 0, None
     for batch in batches:
