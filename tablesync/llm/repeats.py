@@ -5,8 +5,8 @@ position.  Instead, suffixes are dealt into buckets that are sorted apart:
 
 1. Each window of the least length belongs to the rarest-looking 64-byte string
    in it (its anchor, a content-defined minimum).  Equal windows have equal
-   anchors, wherever they occur.  Neighbouring windows with one anchor form a
-   region.
+   anchors at equal distances, wherever they occur.  Neighbouring windows with
+   their anchor at one place form a region, so no window is in a region twice.
 2. Anchors that occur once cannot lie in a repeat, which drops most text.
    Regions with equal digests repeat as a whole and are compared once.
 3. The different regions of an anchor meet in one bucket, where their suffixes
@@ -14,6 +14,8 @@ position.  Instead, suffixes are dealt into buckets that are sorted apart:
    the longer match with the nearest smaller positions before and after it in
    that order.  It reaches the least length exactly when the suffix before it
    agrees that far, as equal suffixes stand in order of position.
+4. An anchor with many regions is split by the distance to it.  Where that would
+   leave single windows, they are sorted by their hash in place of their bytes.
 
 So every repeat is found, and each window knows whether an earlier copy exists.
 """
@@ -36,6 +38,7 @@ CHUNK = 1 << 17                # window starts that are hashed at a time
 PLACE_BITS = np.uint64(20)
 PLACES = np.uint64((1 << 20) - 1)
 BUCKET = 256                   # regions of an anchor in a bucket, before it is split
+SINGLE = -1                    # the part of windows that are sorted by hash
 ODD1, ODD2 = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
 SHIFT = np.uint64(29)
 
@@ -69,24 +72,25 @@ def anchors_of(hashes: np.ndarray, width: int) -> np.ndarray:
 
 
 def regions_of(text: bytes, length: int = LENGTH) -> Iterator[tuple[np.ndarray, ...]]:
-    """(start, windows, anchor, digest, looped) arrays of a text's regions; none if it is too short.
+    """(start, windows, anchor, digest, copies) arrays of a text's regions; none if it is too short.
 
-    A looped region holds its anchor more than once, so it may repeat within itself.
+    Text that repeats with a short period gives equal regions in a row, which count as copies of the first.
     """
     data = np.frombuffer(text, np.uint8)
     for at in range(0, len(data) - length + 1, CHUNK):
         anchors, windows = window_hashes(data[at:at + CHUNK + length - 1], ANCHOR, length)
         places = anchors_of(anchors, length - ANCHOR + 1)
-        least = places >> PLACE_BITS
-        starts = np.flatnonzero(np.concatenate([[True], least[1:] != least[:-1]]))
-        ends = np.append(starts[1:], len(least))
+        starts = np.flatnonzero(np.concatenate([[True], places[1:] != places[:-1]]))
+        ends = np.append(starts[1:], len(places))
         sums = np.concatenate([[np.uint64(0)], np.cumsum((windows ^ windows >> SHIFT) * ODD1)])
-        yield at + starts, ends - starts, least[starts].view(np.int64), (sums[ends] - sums[starts]).view(
-            np.int64), places[starts] != places[ends - 1]
+        found = np.stack([ends - starts, (places[starts] >> PLACE_BITS).view(np.int64),
+                          (sums[ends] - sums[starts]).view(np.int64)])
+        new = np.flatnonzero(np.concatenate([[True], (found[:, 1:] != found[:, :-1]).any(axis=0)]))
+        yield at + starts[new], *found[:, new], np.diff(np.append(new, len(starts)))
 
 
 def text_regions(docs: DataFrame, length: int = LENGTH) -> DataFrame:
-    """doc_id, _text (a hash of the text), start, windows, anchor, digest and looped of all regions."""
+    """doc_id, _text (a hash of the text), start, windows, anchor, digest and copies of all regions."""
     kind = docs.schema["doc_id"].dataType.simpleString()
 
     def work(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -101,11 +105,11 @@ def text_regions(docs: DataFrame, length: int = LENGTH) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).take(of), batch.column(1).take(of),
                      *(pa.array(np.concatenate(part)) for part in zip(*found))],
-                    ["doc_id", "_text", "start", "windows", "anchor", "digest", "looped"])
+                    ["doc_id", "_text", "start", "windows", "anchor", "digest", "copies"])
 
     return docs.select("doc_id", F.xxhash64("text").alias("_text"), "text").mapInArrow(
         work, f"doc_id {kind}, _text long, start long, windows long, anchor long, digest long, "
-        "looped boolean")
+        "copies long")
 
 
 def earlier_copies(texts: list[bytes], length: int) -> list[np.ndarray]:
@@ -140,18 +144,21 @@ def repeated_windows(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """doc_id, _text and start, windows, earlier: all runs of windows that occur more than once."""
     kind = docs.schema["doc_id"].dataType.simpleString()
     regions = text_regions(docs, length)
-    common = (regions.groupBy("anchor").agg(F.count("*").alias("_n"), F.max("looped").alias("_looped"))
-              .where("_n > 1 OR _looped").select("anchor"))
+    common = regions.groupBy("anchor").agg(F.sum("copies").alias("_n")).where("_n > 1").select("anchor")
     regions = saved(regions.join(common, "anchor"))
     place = F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "_text", "start")
     kinds = saved(regions.groupBy("anchor", "digest", "windows")
-                  .agg(F.count("*").alias("_n"), F.min(place).alias("_first"),
-                       F.max("looped").alias("looped")))
+                  .agg(F.sum("copies").alias("_n"), F.min(place).alias("_first")))
+    ahead = F.when(place == F.col("_first"), F.col("windows")).otherwise(0)     # of the first copy of all
     whole = (regions.join(kinds.where("_n > 1"), ["anchor", "digest", "windows"])
-             .select("doc_id", "_text", "start", "windows", (place != F.col("_first")).alias("earlier")))
-
-    several = (kinds.groupBy("anchor").agg(F.count("*").alias("_kinds"), F.max("looped").alias("_looped"))
-               .where("_kinds > 1 OR _looped")
+             .select("doc_id", "_text", F.explode(F.array(
+                 F.struct("start", ahead.alias("windows"), F.lit(False).alias("earlier")),
+                 F.struct((F.col("start") + ahead).alias("start"),
+                          (F.col("windows") * F.col("copies") - ahead).alias("windows"),
+                          F.lit(True).alias("earlier")))).alias("run"))
+             .select("doc_id", "_text", "run.*").where("windows > 0"))
+
+    several = (kinds.groupBy("anchor").agg(F.count("*").alias("_kinds")).where("_kinds > 1")
                .select("anchor", F.ceil(F.col("_kinds") / BUCKET).alias("_parts")))
     wanted = (kinds.join(several, "anchor")
               .groupBy(F.col("_first.doc_id").alias("doc_id"), F.col("_first._text").alias("_text"))
@@ -170,11 +177,16 @@ def repeated_windows(docs: DataFrame, length: int = LENGTH) -> DataFrame:
             for item in wanted.as_py():
                 start, end = item["start"], item["start"] + item["windows"]
                 own, cuts = text[start:end + length - 1], [(0, 0, item["windows"])]
-                if item["_parts"] > 1:     # equal windows have their anchor at equal distances
-                    hashes, _ = window_hashes(np.frombuffer(own, np.uint8), ANCHOR, length)
-                    distance = (anchors_of(hashes, width) & PLACES).astype(int) - np.arange(end - start)
+                if item["_parts"] > 1:
+                    hashes, windows = window_hashes(np.frombuffer(own, np.uint8), ANCHOR, length)
+                    if item["_parts"] > width:
+                        for at, value in enumerate(windows.view(np.int64).tolist()):
+                            for name, value in zip(out, (row, value, SINGLE, start + at, b"")):
+                                out[name].append(value)
+                        continue
+                    distance = int(anchors_of(hashes, width)[0] & PLACES) - np.arange(end - start)
                     cuts = [(part - 1, at, at + size) for at, size, part in
-                            runs(distance * min(width, item["_parts"]) // width + 1)]
+                            runs(distance * item["_parts"] // width + 1)]
                 for part, a, b in cuts:
                     for name, value in zip(out, (row, item["anchor"], part, start + a,
                                                  own[a:b + length - 1])):
@@ -193,7 +205,12 @@ def repeated_windows(docs: DataFrame, length: int = LENGTH) -> DataFrame:
 
     def sort_buckets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in whole_buckets(batches):
-            found = earlier_copies([row["bytes"] for row in rows], length)
+            if rows[0]["part"] == SINGLE:
+                keys = np.array([row["anchor"] for row in rows])
+                same = np.concatenate([[False], keys[1:] == keys[:-1], [False]])
+                found = np.where(same[:-1], 2, same[1:])[:, None]
+            else:
+                found = earlier_copies([row["bytes"] for row in rows], length)
             out = [{"doc_id": row["doc_id"], "_text": row["_text"], "start": row["start"] + at,
                     "windows": size, "earlier": state == 2}
                    for row, states in zip(rows, found) for at, size, state in runs(states)]
@@ -202,23 +219,27 @@ def repeated_windows(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     schema = pa.schema([("doc_id", {"bigint": pa.int64(), "int": pa.int32()}.get(kind, pa.string())),
                         ("_text", pa.int64()), ("start", pa.int64()), ("windows", pa.int64()),
                         ("earlier", pa.bool_())])
-    order = [F.col("anchor"), F.col("part"), F.col("doc_id").asc_nulls_last(), F.col("_text"), F.col("start")]
+    order = [F.col("part") != SINGLE, F.col("anchor"), F.col("part"), F.col("doc_id").asc_nulls_last(), F.col("_text"), F.col("start")]
     partly = (pieces.repartition("anchor", "part").sortWithinPartitions(*order)
               .mapInArrow(sort_buckets, f"doc_id {kind}, _text long, start long, windows long, earlier boolean"))
     return whole.unionByName(partly)
 
 
 def whole_buckets(batches: Iterable[pa.RecordBatch], at_once: int = 1 << 17) -> Iterator[list[dict]]:
-    """Rows of whole buckets, until they hold about ``at_once`` bytes."""
+    """Rows of whole buckets, until they hold about ``at_once`` bytes.
+
+    Windows that are sorted by hash come apart from others and may be cut anywhere: the last
+    one is given again with those that follow it, so every one meets its neighbours.
+    """
     held, size, key = [], 0, None
     for batch in batches:
         for row in batch.to_pylist():
-            now = row["anchor"], row["part"]
-            if size >= at_once and now != key:
+            now, single = (row["anchor"], row["part"]), row["part"] == SINGLE
+            if held and single != (key[1] == SINGLE) or size >= at_once and (single or now != key):
                 yield held
-                held, size = [], 0
+                held, size = held[-1:] if single else [], 0
             held.append(row)
-            size += len(row["bytes"])
+            size += len(row["bytes"]) or 64
             key = now
     if held:
         yield held

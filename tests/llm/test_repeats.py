@@ -4,6 +4,8 @@ import hashlib
 import random
 from collections import Counter
 
+import pytest
+
 import tablesync.llm.repeats as repeats
 from tablesync.llm.repeats import without_repeats
 
@@ -39,6 +41,8 @@ def made_up_texts() -> list[str]:
             inner = random.choice(passages)
             parts.append(inner[random.randrange(20):])
         texts.append("".join(parts))
+    texts += [fresh(60) + passages[2] + fresh(60) for _ in range(60)]
+    texts += [fresh(30) + "one line, again and again. " * n + fresh(30) for n in (3, 9, 30, 31)]
     return texts + texts[10:14]
 
 
@@ -59,10 +63,19 @@ def test_first_copy_stays(spark):
     check(spark, keep_first=True)
 
 
-def test_split_buckets_find_the_same(spark, monkeypatch):
-    monkeypatch.setattr(repeats, "BUCKET", 3)
+@pytest.mark.parametrize("bucket", [1, 3])
+@pytest.mark.parametrize("keep_first", [True, False])
+def test_split_buckets_find_the_same(spark, monkeypatch, bucket, keep_first):
+    monkeypatch.setattr(repeats, "BUCKET", bucket)
     monkeypatch.setattr(repeats, "CHUNK", 130)
-    check(spark, keep_first=True)
+    check(spark, keep_first)
+
+
+def test_regions_stay_short():
+    for text in (b"a" * 5000, b"one line, again and again. " * 300, random.Random(2).randbytes(5000)):
+        parts = list(repeats.regions_of(text, LENGTH))
+        assert all(p[1].max() <= LENGTH - repeats.ANCHOR + 1 for p in parts)
+        assert sum((p[1] * p[4]).sum() for p in parts) == len(text) - LENGTH + 1
 
 
 def test_nulls_repeated_rows_and_empty_tables(spark):
