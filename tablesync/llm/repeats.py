@@ -158,8 +158,8 @@ def repeated_windows(docs: DataFrame, length: int = LENGTH) -> DataFrame:
                           F.lit(True).alias("earlier")))).alias("run"))
              .select("doc_id", "_text", "run.*").where("windows > 0"))
 
-    several = (kinds.groupBy("anchor").agg(F.count("*").alias("_kinds")).where("_kinds > 1")
-               .select("anchor", F.ceil(F.col("_kinds") / BUCKET).alias("_parts")))
+    several = saved(kinds.groupBy("anchor").agg(F.count("*").alias("_kinds")).where("_kinds > 1")
+                    .select("anchor", F.ceil(F.col("_kinds") / BUCKET).alias("_parts")))
     wanted = (kinds.join(several, "anchor")
               .groupBy(F.col("_first.doc_id").alias("doc_id"), F.col("_first._text").alias("_text"))
               .agg(F.collect_list(F.struct("anchor", "_first.start", "windows", "_parts")).alias("_wanted")))
@@ -172,7 +172,10 @@ def repeated_windows(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     def pieces_of(batch: pa.RecordBatch) -> pa.RecordBatch:
         width = length - ANCHOR + 1
         out = {name: [] for name in ("row", "anchor", "part", "start", "bytes")}
+        ids, hashed, before = batch.column(0).to_pylist(), batch.column(1).to_pylist(), None
         for row, (text, wanted) in enumerate(zip(batch.column(2), batch.column(3))):
+            if before == (before := (ids[row], hashed[row])):  # a repeated row; the join puts them side by side
+                continue
             text = text.as_py().encode()
             for item in wanted.as_py():
                 start, end = item["start"], item["start"] + item["windows"]
@@ -197,7 +200,7 @@ def repeated_windows(docs: DataFrame, length: int = LENGTH) -> DataFrame:
              pa.array(out["part"], pa.int64()), pa.array(out["start"], pa.int64()),
              pa.array(out["bytes"], pa.binary())], ["doc_id", "_text", "anchor", "part", "start", "bytes"])
 
-    keyed = docs.select("doc_id", F.xxhash64("text").alias("_text"), "text").dropDuplicates(["doc_id", "_text"])
+    keyed = docs.select("doc_id", F.xxhash64("text").alias("_text"), "text")
     pieces = (keyed.alias("d").join(wanted.alias("w"), (F.col("d._text") == F.col("w._text"))
                                     & F.col("d.doc_id").eqNullSafe(F.col("w.doc_id")))
               .select("d.doc_id", "d._text", "text", "_wanted")
@@ -226,14 +229,16 @@ def repeated_windows(docs: DataFrame, length: int = LENGTH) -> DataFrame:
 
 
 def whole_buckets(batches: Iterable[pa.RecordBatch], at_once: int = 1 << 17) -> Iterator[list[dict]]:
-    """Rows of whole buckets, until they hold about ``at_once`` bytes.
+    """Rows of whole buckets, until they hold about ``at_once`` bytes, each place once.
 
     Windows that are sorted by hash come apart from others and may be cut anywhere: the last
     one is given again with those that follow it, so every one meets its neighbours.
     """
-    held, size, key = [], 0, None
+    held, size, key, place = [], 0, None, None
     for batch in batches:
         for row in batch.to_pylist():
+            if place == (place := tuple(row[name] for name in ("anchor", "part", "doc_id", "_text", "start"))):
+                continue
             now, single = (row["anchor"], row["part"]), row["part"] == SINGLE
             if held and single != (key[1] == SINGLE) or size >= at_once and (single or now != key):
                 yield held

@@ -85,3 +85,12 @@ def test_nulls_repeated_rows_and_empty_tables(spark):
     got = sorted((r.doc.doc_id or 0, r.n_bytes, r.n_removed) for r in without_repeats(docs, False).collect())
     assert got == [(0, 0, 0), (0, 500, 500), (1, 500, 500), (1, 500, 500), (2, 0, 0)]
     assert without_repeats(docs.limit(0)).count() == 0
+
+
+def test_a_repeated_row_is_no_copy_of_itself(spark):
+    fresh = lambda seed, n: "".join(random.Random(seed).choices("abcdefgh", k=n))
+    shared = fresh(1, 450)
+    rows = [(1, fresh(2, 200) + shared + fresh(3, 200))] * 3 + [(2, fresh(4, 200) + shared + fresh(5, 200))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = sorted((r.doc.doc_id, r.n_removed) for r in without_repeats(docs, True).collect())
+    assert got == [(1, 0)] * 3 + [(2, 450)]
