@@ -2,11 +2,15 @@
 
 Every text is cut into its overlapping 4-byte strings, hashed into a fixed
 number of buckets.  Bucket counts over all trusted documents and over the whole
-corpus give two multinomials.  A document's score is the mean logarithm of
-their ratio over all its strings, so long and short texts compare alike, and
-every document is judged by the same fixed threshold.  Short strings follow the
-language rather than single words: ordinary text scores near 0 however rare
-its words are, markup debris and shouting far below.
+corpus give two multinomials.  The trusted one is fitted on all trusted
+documents, or on about MOST_TRUSTED of them if there are more; their ids are
+then few enough to be sent to the texts, which stay where they are.
+
+A document's score is the mean logarithm of their ratio over all its strings,
+so long and short texts compare alike, and every document is judged by the same
+fixed threshold.  Short strings follow the language rather than single words:
+ordinary text scores near 0 however rare its words are, markup debris and
+shouting far below.
 
 Plain rules come first: too few words, or too many words in repeated windows.
 """
@@ -27,6 +31,7 @@ GRAM = 4
 BUCKET_BITS = 16
 PRIOR = 10                     # occurrences that pull a rare bucket's ratio towards 1
 LEAST_SCORE = -0.35            # mean log ratio (natural) of a 4-byte string
+MOST_TRUSTED = 1 << 17         # labelled documents that the trusted counts are fitted on
 LEAST_WORDS = 10
 REPEATED_PERCENT = 20
 WINDOW = 5
@@ -84,12 +89,19 @@ def gram_counts(docs: DataFrame) -> DataFrame:
             .groupBy("bucket").agg(F.sum("trusted").alias("trusted"), F.sum("raw").alias("raw")))
 
 
-def log_ratios(docs: DataFrame, trusted: DataFrame) -> np.ndarray:
+def sampled_ids(trusted: DataFrame, most: int) -> DataFrame:
+    """The distinct doc_id values, or a repeatable sample of about ``most`` if there are more."""
+    ids = trusted.select("doc_id").where("doc_id IS NOT NULL").distinct()
+    share = most / max(most, ids.count())
+    return ids.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 32)) < int(share * (1 << 32)))
+
+
+def log_ratios(docs: DataFrame, trusted: DataFrame, most_trusted: int = MOST_TRUSTED) -> np.ndarray:
     """Log of trusted over raw probability for each bucket, smoothed; the table's size is fixed.
 
     ``trusted`` lists doc_id values.  Without trusted documents all ratios are 0.
     """
-    marks = trusted.select("doc_id").where("doc_id IS NOT NULL").distinct().withColumn("trusted", F.lit(True))
+    marks = F.broadcast(sampled_ids(trusted, most_trusted).withColumn("trusted", F.lit(True)))
     marked = docs.select("doc_id", "text").join(marks, "doc_id", "left").select(
         "text", F.coalesce("trusted", F.lit(False)).alias("trusted"))
     known, raw = np.zeros((2, 1 << BUCKET_BITS))
@@ -106,13 +118,13 @@ MEASURES = ("n_words long, word_chars long, n_symbols long, n_dup_lines long, n_
 
 
 def judge(docs: DataFrame, trusted: DataFrame, carry: Iterable[str] = ("doc_id",),
-          least_score: float = LEAST_SCORE) -> DataFrame:
+          least_score: float = LEAST_SCORE, most_trusted: int = MOST_TRUSTED) -> DataFrame:
     """The carried columns as struct ``doc``, and for each row its measures and verdict.
 
     A NULL or empty text has no words and fails.  Repeated rows are judged
     alike; a text too short for any 4-byte string scores 0.
     """
-    ratios = log_ratios(docs, trusted).astype(np.float32)
+    ratios = log_ratios(docs, trusted, most_trusted).astype(np.float32)
     names = [part.split()[0] for part in MEASURES.split(", ")]
 
     def measure(text: str) -> tuple:

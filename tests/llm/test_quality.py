@@ -3,7 +3,7 @@
 import random
 import re
 
-from tablesync.llm.quality import judge, repeated_words
+from tablesync.llm.quality import judge, repeated_words, sampled_ids
 
 
 def plain_measures(text: str) -> tuple:
@@ -45,3 +45,12 @@ def test_without_documents_or_trusted_text(spark):
     docs = spark.createDataFrame([(1, "some words " * 2 + "that are all different from one another here")], "doc_id long, text string")
     assert [r.kept for r in judge(docs, docs.limit(0)).collect()] == [True]
     assert judge(docs.limit(0), docs).count() == 0
+
+
+def test_sample_of_trusted_documents(spark):
+    ids = spark.range(4000).selectExpr("nullif(id, 7) AS doc_id")
+    ids = ids.union(ids)
+    assert sampled_ids(ids, 4000).count() == 3999
+    some = {r.doc_id for r in sampled_ids(ids, 1000).collect()}
+    assert 850 < len(some) < 1150
+    assert some == {r.doc_id for r in sampled_ids(ids.repartition(3), 1000).collect()}
