@@ -12,6 +12,9 @@ whole log into one task.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -92,23 +95,21 @@ def merge_log(snapshot: DataFrame, log: DataFrame, as_of=None) -> DataFrame:
     return merge_changes(snapshot, latest_changes(valid))
 
 
-def diff_tables(old: DataFrame, new: DataFrame, key: str = "appointment_id",
-                compare=IMAGE_COLUMNS) -> DataFrame:
-    """(key, change_kind) for keys inserted, deleted or updated from ``old`` to ``new``.
+def differences(snapshot: DataFrame, latest: DataFrame) -> DataFrame:
+    """(appointment_id, change_kind) for what merging the latest changes would alter.
 
-    NULL equals NULL; a change that rewrites the same values is not an update.
+    Only changed appointments can differ, so the snapshot is joined to them
+    once.  NULL equals NULL; a change that rewrites the same values is no update.
     """
-    o = old.select(key, F.lit(True).alias("_in_old"), *[F.col(c).alias(f"_o_{c}") for c in compare])
-    n = new.select(key, F.lit(True).alias("_in_new"), *[F.col(c).alias(f"_n_{c}") for c in compare])
-    j = o.join(n, key, "full_outer")
-    same = None
-    for c in compare:
-        e = F.col(f"_o_{c}").eqNullSafe(F.col(f"_n_{c}"))
-        same = e if same is None else (same & e)
-    kind = (F.when(F.col("_in_old").isNull(), F.lit("inserted"))
-            .when(F.col("_in_new").isNull(), F.lit("deleted"))
+    old = snapshot.select("appointment_id", F.lit(True).alias("_held"),
+                          *[F.col(c).alias(f"_o_{c}") for c in IMAGE_COLUMNS])
+    same = reduce(and_, [F.col(c).eqNullSafe(F.col(f"_o_{c}")) for c in IMAGE_COLUMNS])
+    kind = (F.when(F.col("op") == "D", F.when(F.col("_held"), F.lit("deleted")))
+            .when(F.col("_held").isNull(), F.lit("inserted"))
             .when(~same, F.lit("updated")))
-    return j.select(key, kind.alias("change_kind")).where(F.col("change_kind").isNotNull())
+    return (latest.join(old, "appointment_id", "left")
+            .select("appointment_id", kind.alias("change_kind"))
+            .where(F.col("change_kind").isNotNull()).distinct())
 
 
 def status_history(valid: DataFrame) -> DataFrame:

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from tablesync.operators import changes as ch
 from tablesync.operators.ordered import lowest_fraction_max
-from tablesync.plans.clinic_db import CURSORS, load, mask_policy, new_area
-from tablesync.plans.incremental import run_increment
+from tablesync.plans.clinic_db import CURSORS, RunArea, load, mask_policy, new_area
+from tablesync.plans.incremental import in_range, run_increment
 from tablesync.sinks.bookmarks import RunLog, bookmarks
 from tablesync.sinks.lake import STRICT, stage, write_csv
 from tablesync.functions.timeutil import literal, whole_seconds_between
@@ -54,7 +54,7 @@ def cdc_merge_appointments(spark: SparkSession, tables_dir: str) -> DataFrame:
     valid = checked.where(F.col("verdict") == "valid").drop("copies", "verdict")
     current = area.warehouse.read(spark, "appointments")
     merged = stage(ch.merge_changes(current, ch.latest_changes(valid)))
-    write_csv(merged, f"{area.lake}/appointments", STRICT, staged=True)
+    write_csv(merged, f"{area.lake}/appointments", STRICT)
     area.warehouse.replace(merged, "appointments")
     return area.warehouse.read(spark, "appointments")
 
@@ -66,9 +66,8 @@ def snapshot_as_of(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) ->
 
 def snapshot_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Appointments inserted, updated or deleted between the snapshot and the merged table."""
-    old = load(spark, tables_dir, "appointments")
-    new = ch.merge_log(old, _log(spark, tables_dir))
-    return ch.diff_tables(old, new)
+    latest = ch.latest_changes(ch.valid_rows(_log(spark, tables_dir)))
+    return ch.differences(load(spark, tables_dir, "appointments"), latest)
 
 
 def appointment_status_history(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -84,33 +83,58 @@ def late_change_detect(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ch.late_changes(ch.valid_changes(_log(spark, tables_dir)))
 
 
-def change_log_increment(spark: SparkSession, tables_dir: str, after=None) -> DataFrame:
-    """Next slice of the log by position: after < lsn <= hi, copies as logged.
+def pull_log(spark: SparkSession, log: DataFrame, table: str, area: RunArea, after=None) -> None:
+    """Deliver the entries after the saved position to both sinks; save the new position last.
 
-    The slice replaces its range in the warehouse copy of the log, is written
-    to its own lake folder, and the position ``hi`` is saved last.
+    The first run starts after position ``after``.  Each run notes how far it
+    will read before it writes.  If it is cut short, the next run repeats that
+    range, which replaces what was written, and then goes on from there.
     """
+    wh, positions = area.warehouse, "log_positions"
+
+    def save(position: int, begun: int) -> None:
+        row = spark.createDataFrame([(table, position, begun)],
+                                    "table_name string, position long, begun long")
+        if wh.exists(spark, positions):
+            wh.upsert(positions, row, "table_name")
+        else:
+            wh.replace(row, positions)
+
+    begun = after
+    if wh.exists(spark, positions):
+        saved = wh.read(spark, positions).where(F.col("table_name") == table).first()
+        if saved:
+            after, begun = saved.position, saved.begun
+    newest = log.agg(F.max("lsn")).first()[0]
+    if not wh.exists(spark, table):
+        wh.replace(log.limit(0), table)
+    for lo, hi in ((after, begun), (begun, newest)):
+        if hi is None or lo >= hi:
+            continue
+        save(lo, hi)
+        rows = stage(in_range(log, "lsn", lo, hi))
+        write_csv(rows, f"{area.lake}/{table}/lsn={lo}_{hi}", STRICT)
+        wh.replace_range(table, "lsn", lo, hi, rows)
+        save(hi, hi)
+
+
+def change_log_increment(spark: SparkSession, tables_dir: str, after=None) -> DataFrame:
+    """Next slice of the log by position, copies as logged, delivered to both sinks."""
     log = _log(spark, tables_dir)
     if after is None:
         after = lowest_fraction_max(log, "lsn", 0.6)
-    hi = log.agg(F.max("lsn")).first()[0]
     area = new_area(spark, "log-increment")
-    rows = stage(log.where((F.col("lsn") > F.lit(after)) & (F.col("lsn") <= F.lit(hi))))
-    write_csv(rows, f"{area.lake}/appointment_changes/lsn={after}_{hi}", STRICT, staged=True)
-    wh = area.warehouse
-    if wh.exists(spark, "appointment_changes"):
-        wh.replace_range("appointment_changes", "lsn", after, hi, rows)
-    else:
-        wh.replace(rows, "appointment_changes")
-    positions = spark.createDataFrame([("appointment_changes", int(hi))],
-                                      "table_name string, position bigint")
-    wh.replace(positions, "log_positions")
-    return wh.read(spark, "appointment_changes").select("lsn", "appointment_id", "commit_ts")
+    pull_log(spark, log, "appointment_changes", area, after)
+    return area.warehouse.read(spark, "appointment_changes").select(
+        "lsn", "appointment_id", "commit_ts")
 
 
 def lookback_extract(spark: SparkSession, tables_dir: str,
                      lookback=dt.timedelta(days=3)) -> DataFrame:
-    """Re-read a trailing window behind the time bookmark; merge into the sink on lsn."""
+    """Re-read a trailing window behind the time bookmark; merge into the sink on lsn.
+
+    A new sink is first filled with all entries up to the bookmark.
+    """
     area = new_area(spark, "lookback")
     runs = RunLog(area.warehouse)
     runs.seed(load(spark, tables_dir, "sync_runs"))
@@ -126,10 +150,9 @@ def lookback_extract(spark: SparkSession, tables_dir: str,
     held = F.lit(False) if b is None else (F.col("commit_ts") <= literal(b))
     slice_ = stage(entries.withColumn("already_held", held))
     sink = "appointment_changes"
-    if area.warehouse.exists(spark, sink):
-        area.warehouse.upsert(sink, slice_.drop("already_held"), "lsn")
-    else:
-        area.warehouse.replace(slice_.drop("already_held"), sink)
+    earlier = F.lit(False) if b is None else F.col("commit_ts") <= literal(b)
+    area.warehouse.replace(log.where(earlier).dropDuplicates(["lsn"]), sink)
+    area.warehouse.upsert(sink, slice_.drop("already_held"), "lsn")
     runs.finish(spark, run_id, "succeeded", slice_.count())
     return slice_.select("lsn", "appointment_id", "commit_ts", "already_held")
 
@@ -140,23 +163,33 @@ def _cursor_rows(spark, tables_dir, table: str) -> DataFrame:
 
 
 def restart_from_bookmark(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per table in the run log: bookmark, rows still pending, rows with no cursor."""
-    runs = load(spark, tables_dir, "sync_runs")
-    marks = bookmarks(runs)
-    named = [r["table_name"] for r in marks.select("table_name").collect()]
-    known = [t for t in named if t in CURSORS]
+    """Per table in the run log: bookmark, rows pending at the start, rows with no cursor.
+
+    The pending rows are delivered to both sinks, masked where required, as a
+    logged run of each table that begins at its bookmark.
+    """
+    area = new_area(spark, "restart")
+    runs = RunLog(area.warehouse)
+    runs.seed(load(spark, tables_dir, "sync_runs"))
+    marks = bookmarks(runs.runs(spark))
     cursors = reduce(lambda a, b: a.unionByName(b),
-                     [_cursor_rows(spark, tables_dir, t) for t in known])
+                     [_cursor_rows(spark, tables_dir, t) for t in CURSORS])
     counts = (cursors.join(marks, "table_name")
               .groupBy("table_name").agg(
                   F.sum(F.when(F.col("cursor").isNotNull() & (
                       F.col("bookmark").isNull() | (F.col("cursor") > F.col("bookmark"))),
                       1).otherwise(0)).cast("long").alias("rows_pending"),
                   F.sum(F.col("cursor").isNull().cast("long")).alias("rows_null_cursor")))
-    return marks.join(counts, "table_name", "left").select(
+    report = stage(marks.join(counts, "table_name", "left").select(
         "table_name", "bookmark",
         F.coalesce("rows_pending", F.lit(0)).cast("long").alias("rows_pending"),
-        F.coalesce("rows_null_cursor", F.lit(0)).cast("long").alias("rows_null_cursor"))
+        F.coalesce("rows_null_cursor", F.lit(0)).cast("long").alias("rows_null_cursor")))
+    for t, column in CURSORS.items():
+        row = report.where((F.col("table_name") == t) & (F.col("rows_pending") > 0)).first()
+        if row:
+            run_increment(spark, load(spark, tables_dir, t), t, column, row.bookmark, area.lake,
+                          area.warehouse, runs, mask=mask_policy(t))
+    return report
 
 
 def sync_run_audit(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -60,7 +60,7 @@ def deliver_increment(spark: SparkSession, inc: Increment, table: str, cursor: s
                       profile: CsvProfile = STRICT) -> str:
     """Write the range to its lake folder and replace it in the warehouse table."""
     path = f"{lake_root}/{table}/range={_label(inc.lo)}_{_label(inc.hi)}"
-    write_csv(inc.rows, path, profile, staged=True)
+    write_csv(inc.rows, path, profile)
     if warehouse.exists(spark, table):
         lo = inc.lo
         if lo is None:

@@ -44,7 +44,7 @@ def clinic_partitioned_export(spark: SparkSession, tables_dir: str) -> DataFrame
     red = stage(redacted_notes(df))
     cols = [F.col("notes_redacted").alias("notes") if c == "notes" else F.col(c)
             for c in df.columns]
-    write_csv(red.select(*cols).hint("rebalance", "clinic_id"), path, STRICT, staged=True, partition_by=["clinic_id"])
+    write_csv(red.select(*cols).hint("rebalance", "clinic_id"), path, STRICT, partition_by=["clinic_id"])
     data_cols = [f for f in df.schema.fields if f.name != "clinic_id"]
     schema = T.StructType(data_cols + [T.StructField("clinic_id", T.LongType())])
     counts = read_csv(spark, path, schema, STRICT).groupBy("clinic_id").agg(

@@ -131,7 +131,7 @@ def quarantine_bad_appointments(spark: SparkSession, tables_dir: str) -> DataFra
     checked = stage(load(spark, tables_dir, "appointments").withColumn(
         "verdict", appointment_verdict()))
     valid = checked.where(F.col("verdict") == "valid").drop("verdict")
-    write_csv(valid, f"{area.lake}/appointments", STRICT, staged=True)
+    write_csv(valid, f"{area.lake}/appointments", STRICT)
     area.warehouse.replace(valid, "appointments")
     area.warehouse.replace(checked.where(F.col("verdict") != "valid"), "appointments_quarantine")
     area.warehouse.replace(checked.groupBy("verdict").agg(F.count(F.lit(1)).alias("rows")),

@@ -142,7 +142,7 @@ def replicate(spark: SparkSession, specs: Sequence[TableSpec], warehouse, *,
         seen = Observation(f"lake_{spec.table}")
         try:
             write_csv(staged.observe(seen, F.count(F.lit(1)).alias("rows")), spec.lake_path,
-                      profile, staged=True)
+                      profile)
         except Exception as exc:
             if staged_path is not None:
                 files.delete_own_folder(spark, staged_path)

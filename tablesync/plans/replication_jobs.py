@@ -241,7 +241,7 @@ def register_lake_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     for s in specs:
         df = stage(mask_columns(read_table(spark, s.source, s.table), s.mask.columns)
                    if s.mask else read_table(spark, s.source, s.table))
-        write_csv(df, s.lake_path, PARITY, staged=True)
+        write_csv(df, s.lake_path, PARITY)
         name = register_lake_table(spark, lake_db, s.table, s.lake_path, df.schema)
         rewrite_registered(spark, name, df, s.lake_path)
         t = spark.table(name)

@@ -28,6 +28,15 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a folder; missing parents of the target are made."""
+    fs, p = _fs(spark, source)
+    _, t = _fs(spark, target)
+    fs.mkdirs(t.getParent())
+    if not fs.rename(p, t):
+        raise OSError(f"cannot rename {source} to {target}")
+
+
 def delete_own_folder(spark: SparkSession, path: str) -> None:
     """Delete a folder this job created in the same run (staging copies)."""
     fs, p = _fs(spark, path)

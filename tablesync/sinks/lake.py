@@ -14,21 +14,24 @@ Two write profiles are offered:
 Read-back always uses the table's own schema (never inference) and
 multi-line records, so quoted line breaks stay inside their value.
 
-A replace first materialises the new rows (``DataFrame.checkpoint`` into the
-shared checkpoint folder), so a failing source or expression can never leave
-the folder without data; only then is the folder overwritten.  The overwrite
-itself is not atomic: readers that must never see a half-written folder go
-through a catalog table (see :mod:`tablesync.sinks.versions`).
+A replace writes the new snapshot beside the folder and switches the two by
+renaming once it is complete, so a write that fails leaves the old rows
+readable.  The replaced snapshot is kept under ``_replaced`` next to the folder,
+where readers do not see it, until a retention policy removes it.  Readers that
+must not see the moment between the two renames go through a catalog table (see
+:mod:`tablesync.sinks.versions`).
 """
 
 from __future__ import annotations
 
+import posixpath
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from tablesync.config import ensure_checkpoint_dir
+from tablesync.config import ensure_checkpoint_dir, new_run_id
+from tablesync.sinks.files import exists, move
 
 
 @dataclass(frozen=True)
@@ -82,17 +85,29 @@ def stage(df: DataFrame) -> DataFrame:
 
 
 def write_csv(df: DataFrame, path: str, profile: CsvProfile = PARITY, *,
-              staged: bool = False, partition_by: list[str] | None = None,
-              mode: str = "overwrite") -> None:
-    """Replace (or append to) the folder ``path`` with a CSV snapshot of ``df``."""
+              partition_by: list[str] | None = None, mode: str = "overwrite",
+              keep_replaced: bool = True) -> None:
+    """Replace (or append to) the folder ``path`` with a CSV snapshot of ``df``.
+
+    With ``keep_replaced=False`` the old files are overwritten in place; the
+    rows must then not be read from ``path``.
+    """
     bad = non_flat_columns(df.schema)
     if bad:
         raise TypeError(f"CSV cannot hold nested columns: {bad}")
-    data = df if staged or mode != "overwrite" else stage(df)
-    writer = data.write.mode(mode).options(**profile.write)
+    spark, target = df.sparkSession, path
+    switch = mode == "overwrite" and keep_replaced and exists(spark, path)
+    if switch:
+        folder, name = posixpath.split(path.rstrip("/"))
+        old = posixpath.join(folder, "_replaced", f".{name}-{new_run_id()}")
+        target = f"{old}-next"
+    writer = df.write.mode(mode).options(**profile.write)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.csv(path)
+    writer.csv(target)
+    if switch:
+        move(spark, path, old)
+        move(spark, target, path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType,

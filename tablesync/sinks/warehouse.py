@@ -16,7 +16,7 @@ writer (batched inserts, one connection per partition).
 from __future__ import annotations
 
 import re
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +25,7 @@ from tablesync.config import new_run_id
 from tablesync.sources.tables import quote_identifier
 from tablesync.specs import Credentials
 from tablesync.functions.timeutil import literal
-from tablesync.sinks.files import list_files
+from tablesync.sinks.files import delete_own_folder, list_files
 
 
 def columns_of(schema) -> list:
@@ -44,6 +44,7 @@ class CatalogWarehouse:
     database: str
     location: str
     format: str = "parquet"
+    written: set[str] = field(default_factory=set, compare=False, repr=False)
 
     @staticmethod
     def table_name(table: str) -> str:
@@ -69,7 +70,24 @@ class CatalogWarehouse:
         return spark.table(self.qualified(table))
 
     def _version_path(self, table: str) -> str:
-        return f"{self.location}/{self.table_name(table)}/v-{new_run_id()}"
+        path = f"{self.location}/{self.table_name(table)}/v-{new_run_id()}"
+        self.written.add(path)
+        return path
+
+    def read_all_versions(self, spark: SparkSession, table: str) -> DataFrame:
+        """The rows of every version folder on disk, superseded ones included."""
+        schema = self.read(spark, table).schema
+        return (spark.read.format(self.format).schema(schema)
+                .load(f"{self.location}/{self.table_name(table)}/v-*"))
+
+    def drop_superseded(self, spark: SparkSession, table: str) -> None:
+        """Delete superseded versions that this object wrote; others are left to their owner."""
+        current = table_location(spark, self.qualified(table)).rsplit("/", 1)[-1]
+        own = f"{self.location}/{self.table_name(table)}/"
+        for path in sorted(self.written):
+            if path.startswith(own) and path != own + current:
+                delete_own_folder(spark, path)
+                self.written.remove(path)
 
     def append(self, df: DataFrame, table: str) -> None:
         """Append all rows; columns are matched by name."""

@@ -38,3 +38,7 @@ def test_other_rows_stay_unchanged_and_once(spark, small_dir):
         assert report[(s.table, "lake")] == (removed, 0)
         assert report[(s.table, "warehouse")] == (removed, 0)
     assert report[("appointments", "warehouse")][0] > 1
+    for s in specs:                      # superseded versions are gone too
+        assert wh.read_all_versions(spark, s.target).where(F.col("patient_id") == pid).count() == 0
+        assert sorted(wh.read_all_versions(spark, s.target).collect()) == sorted(
+            wh.read(spark, s.target).collect())

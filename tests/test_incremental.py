@@ -10,6 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablesync.operators import changes as ch
+from tablesync.plans.change_jobs import lookback_extract, pull_log, restart_from_bookmark
+from tablesync.plans.clinic_db import RunArea
 from tablesync.plans.incremental import deliver_increment, pull_increment, run_increment
 from tablesync.sinks.bookmarks import RunLog
 from tablesync.sinks.lake import STRICT, read_csv
@@ -88,6 +90,56 @@ def test_a_failed_range_is_repeated_before_new_rows(spark):
     assert sorted(r.id for r in wh.read(spark, "events").collect()) == want
 
 
+def test_a_cut_short_log_pull_is_repeated_and_continued(spark):
+    class Flaky(CatalogWarehouse):
+        def replace_range(self, table, *rest):
+            if not up:
+                raise OSError("load failed")
+            super().replace_range(table, *rest)
+
+    # Made-up log positions for the test; position 40 is held twice.
+    log = spark.range(100).selectExpr("id AS lsn").union(spark.range(40, 41))
+    up, root = [], tempfile.mkdtemp()
+    area = RunArea(root, f"{root}/lake", Flaky(f"p_{uuid.uuid4().hex[:8]}", f"{root}/wh"))
+    with pytest.raises(OSError):
+        pull_log(spark, log.where("lsn < 50"), "log", area, after=9)
+    up.append(True)
+    for _ in range(2):
+        pull_log(spark, log, "log", area, after=9)
+    want = sorted([*range(10, 100), 40])
+    assert sorted(r.lsn for r in area.warehouse.read(spark, "log").collect()) == want
+    stored = read_csv(spark, f"{area.lake}/log/*", log.schema, STRICT)
+    assert sorted(r.lsn for r in stored.collect()) == want
+
+
+def _new_warehouse(spark, before):
+    (name,) = {d.name for d in spark.catalog.listDatabases()} - before
+    return name
+
+
+def test_lookback_merges_into_a_filled_sink(spark, small_dir):
+    before = {d.name for d in spark.catalog.listDatabases()}
+    slice_ = lookback_extract(spark, small_dir)
+    held = spark.table(f"{_new_warehouse(spark, before)}.appointment_changes")
+    log = spark.read.parquet(f"{small_dir}/appointment_changes.parquet").where("commit_ts IS NOT NULL")
+    assert sorted(r.lsn for r in held.collect()) == sorted(r.lsn for r in log.select("lsn").distinct().collect())
+    assert 0 < slice_.count() < held.count()
+
+
+def test_restart_delivers_what_is_pending(spark, small_dir):
+    before = {d.name for d in spark.catalog.listDatabases()}
+    report = restart_from_bookmark(spark, small_dir).collect()
+    name = _new_warehouse(spark, before)
+    for row in report:
+        if row.rows_pending:
+            assert spark.table(f"{name}.{row.table_name}").count() == row.rows_pending
+    runs = spark.table(f"{name}.sync_runs")
+    earlier = spark.read.parquet(f"{small_dir}/sync_runs.parquet").count()
+    pending = sum(1 for row in report if row.rows_pending)
+    assert runs.where("status = 'succeeded'").orderBy(F.desc("run_id")).limit(pending).count() == pending > 0
+    assert runs.count() >= earlier + pending
+
+
 def test_run_times_are_utc_in_any_session_zone(spark):
     zone = spark.conf.get("spark.sql.session.timeZone")
     spark.conf.set("spark.sql.session.timeZone", "America/New_York")

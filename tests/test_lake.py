@@ -74,6 +74,14 @@ def test_failed_source_leaves_old_data(spark):
     assert back.count() == 5 and {r.v for r in back.collect()} == {"old"}
 
 
+def test_a_folder_can_be_rewritten_from_its_own_rows(spark):
+    root = tempfile.mkdtemp()
+    write_csv(spark.range(9), f"{root}/t", PARITY)
+    write_csv(read_csv(spark, f"{root}/t", "id long", PARITY).where("id > 5"), f"{root}/t/", PARITY)
+    assert read_csv(spark, f"{root}/t", "id long", PARITY).count() == 3
+    assert read_csv(spark, f"{root}/*", "id long", PARITY).count() == 3       # the old copy is hidden
+
+
 def test_empty_table_writes_header_only(spark):
     path = tempfile.mkdtemp() + "/t"
     write_csv(spark.createDataFrame([], "id int, v string"), path, PARITY)
