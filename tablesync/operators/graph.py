@@ -8,6 +8,8 @@ to the entities, and then shortcuts labels (each label jumps to its own
 label's label), which halves long chains.  Rounds repeat until no label
 changes; there is no cap on rounds or on component size.  The label table is
 checkpointed each round so the plan does not grow with the number of rounds.
+The minima are checkpointed before they are joined back: with no aggregation
+between shuffle and join, Spark can split the rows of a very common value.
 """
 
 from __future__ import annotations
@@ -31,7 +33,7 @@ def linked_components(entities: DataFrame, links: DataFrame, entity: str = "id",
     labels = (entities.select(F.col(entity).alias("_e")).where(F.col("_e").isNotNull())
               .distinct().withColumn("_c", F.col("_e")).checkpoint())
     while True:
-        per_link = edges.join(labels, "_e").groupBy("_l").agg(F.min("_c").alias("_lc"))
+        per_link = edges.join(labels, "_e").groupBy("_l").agg(F.min("_c").alias("_lc")).checkpoint()
         back = edges.join(per_link, "_l").groupBy("_e").agg(F.min("_lc").alias("_nc"))
         step = (labels.join(back, "_e", "left")
                 .select("_e", F.least("_c", F.coalesce("_nc", "_c")).alias("_c")))
@@ -48,6 +50,7 @@ def linked_components(entities: DataFrame, links: DataFrame, entity: str = "id",
 
 
 def component_sizes(components: DataFrame, entity: str = "id") -> DataFrame:
-    """Add ``component_size``; a join on the component id (AQE splits a giant one)."""
-    sizes = components.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
+    """Add ``component_size``; a join on the component id, split like the one above."""
+    ensure_checkpoint_dir(components.sparkSession)
+    sizes = components.groupBy("component").agg(F.count(F.lit(1)).alias("component_size")).checkpoint()
     return components.join(sizes, "component")

@@ -190,15 +190,6 @@ def load_volume_anomaly(spark: SparkSession, tables_dir: str) -> DataFrame:
     return flag_volume_anomalies(daily_volumes(spark, tables_dir))
 
 
-def versioned_write(spark: SparkSession, df: DataFrame, dataset, run_id: int) -> bool:
-    """Write one version; True if published, False if the write failed."""
-    try:
-        dataset.write(df, run_id)
-        return True
-    except Exception:
-        return False
-
-
 def version_report(spark: SparkSession, dataset, schema: T.StructType) -> DataFrame:
     """run_id, rows read back from its folder and whether it is current, per kept version."""
     current = dataset.current_run(spark)

@@ -203,15 +203,19 @@ def patient_erasure(spark: SparkSession, tables_dir: str,
 
 def sample_spot_check(spark: SparkSession, tables_dir: str, fraction: float = 0.01,
                       seed: int = 17) -> DataFrame:
-    """A repeatable sample of masked contacts, drawn by key from the warehouse copy."""
+    """A repeatable sample of masked contacts, drawn by key from both sinks.
+
+    Equal copies give one row; a contact that the sinks hold differently shows twice.
+    """
     area = new_area(spark, "spot-check")
     sources = clinic_sources(tables_dir)
     spec = TableSpec("patient_contacts", sources["admin"], f"{area.lake}/data/patient_contacts",
                      mask=mask_policy("patient_contacts"))
     replicate(spark, [spec], area.warehouse)
     wh = area.warehouse.read(spark, "patient_contacts")
-    return pv.key_sample(wh, "contact_id", fraction, seed).select(
-        "contact_id", "mobile", "telephone")
+    lake = read_csv(spark, spec.lake_path, wh.schema, PARITY)
+    return _union([pv.key_sample(copy, "contact_id", fraction, seed).select(
+        "contact_id", "mobile", "telephone") for copy in (wh, lake)]).distinct()
 
 
 def fee_quantiles_approx(spark: SparkSession, tables_dir: str, accuracy: int = 1000) -> DataFrame:
