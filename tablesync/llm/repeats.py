@@ -250,6 +250,26 @@ def whole_buckets(batches: Iterable[pa.RecordBatch], at_once: int = 1 << 17) ->
         yield held
 
 
+def whole_words(text: bytes, start: int, end: int) -> int:
+    """Number of words that lie between two places of a text; a word cut in half there does not count."""
+    halved = sum(0 < at < len(text) and not (text[at - 1:at].isspace() or text[at:at + 1].isspace())
+                 for at in (start, end))
+    return len(text[start:end].split()) - halved
+
+
+def wordy(text: bytes, starts: list[int], windows: list[int], length: int,
+          words: int) -> tuple[list[int], list[int]]:
+    """The window runs, joined where they follow each other, whose bytes hold at least ``words`` words."""
+    joined: list[list[int]] = []
+    for start, count in sorted(zip(starts, windows)):
+        if joined and start <= joined[-1][1]:
+            joined[-1][1] = max(joined[-1][1], start + count)
+        else:
+            joined.append([start, start + count])
+    found = [(a, b - a) for a, b in joined if whole_words(text, a, b + length - 1) >= words]
+    return [start for start, _ in found], [count for _, count in found]
+
+
 def kept_parts(text: bytes, starts: list[int], windows: list[int], length: int) -> tuple[list[bytes], int]:
     """What is left of a text without the bytes of the given window runs, and the number of gaps."""
     kept, at, gaps, end = [], 0, 0, -1
@@ -263,14 +283,16 @@ def kept_parts(text: bytes, starts: list[int], windows: list[int], length: int)
     return kept, gaps
 
 
-def without_repeats(docs: DataFrame, keep_first: bool = True, length: int = LENGTH) -> DataFrame:
+def without_repeats(docs: DataFrame, keep_first: bool = True, length: int = LENGTH,
+                    words: int = 0) -> DataFrame:
     """Every row with its text freed of repeats, and n_bytes, n_removed, n_spans, kept_sha256.
 
     Texts are judged as UTF-8 bytes; NULL is empty, and matches never cross
     documents.  With ``keep_first`` the first copy (by doc_id, NULL last, then
     place) stays, otherwise all copies go.  A character cut in half at the edge
     of a repeat is dropped from ``kept``; the digest covers the exact bytes.
-    Rows with equal doc_id and text are alike in the result.
+    Rows with equal doc_id and text are alike in the result.  Repeats of fewer
+    than ``words`` words stay.
     """
     found = repeated_windows(docs, length)
     found = (found.where("earlier") if keep_first else found).groupBy("doc_id", "_text").agg(
@@ -281,7 +303,10 @@ def without_repeats(docs: DataFrame, keep_first: bool = True, length: int = LENG
             out = {name: [] for name in ("kept", "n_bytes", "n_removed", "n_spans", "kept_sha256")}
             for text, cuts in zip(batch.column(1), batch.column(2)):
                 text, cuts = (text.as_py() or "").encode(), cuts.as_py() or []
-                parts, gaps = kept_parts(text, [c["start"] for c in cuts], [c["windows"] for c in cuts], length)
+                starts, windows = [c["start"] for c in cuts], [c["windows"] for c in cuts]
+                if words:
+                    starts, windows = wordy(text, starts, windows, length, words)
+                parts, gaps = kept_parts(text, starts, windows, length)
                 kept = b"".join(parts)
                 readable = b"".join(parts).decode("utf-8", "ignore") if gaps else text.decode()
                 for name, value in zip(out, (readable, len(text), len(text) - len(kept), gaps,

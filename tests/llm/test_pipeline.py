@@ -31,3 +31,17 @@ def test_stages_keep_clean_documents_once(spark, tmp_path):
     assert all(row.n_chars == len(row.text) for row in cut.values()) and set(mixed) <= set(cut)
     packed = corpus_pipeline.run(spark, str(tmp_path))
     assert {row.doc_id for row in packed.collect()} == set(mixed)
+
+
+def test_repeated_passages_are_cut_from_51_words_on(spark, tmp_path):
+    """However short the words are; 50 words stay, even where letters beside them agree as well."""
+    random.seed(21)
+    fresh = lambda n, size: " ".join("".join(random.choices("etaoinshrdlu", k=size)) for _ in range(n))
+    for size in (1, 2, 5, 12):
+        long, short = fresh(51, size), fresh(50, size)
+        texts = [f"{fresh(30, 9)}{a} {passage} {b}{fresh(30, 9)}" for passage in (long, short)
+                 for a, b in (("xy", "yx"), ("zy", "yz"))]
+        docs = spark.createDataFrame([(i, t, len(t)) for i, t in enumerate(texts)],
+                                     "doc_id long, text string, n_chars long")
+        kept = {row.doc_id: row.text for row in corpus_pipeline.repeated_passages(spark, docs, str(tmp_path)).collect()}
+        assert [long in kept[0], long in kept[1], short in kept[2], short in kept[3]] == [True, False, True, True]
