@@ -44,8 +44,11 @@ def source_mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Place every document's tokens in training sequences."""
-    return packing.pack_documents(docs)
+    """Place every document's tokens in training sequences that keep the order of the stored rows."""
+    part = F.regexp_extract("_metadata.file_name", r"^part-(\d+)", 1).try_cast("long")
+    place = F.struct(part.alias("part"), F.col("_metadata.file_name").alias("file"),
+                     F.col("_metadata.row_index").alias("row"))
+    return packing.pack_in_order(docs, place)
 
 
 STAGES = [

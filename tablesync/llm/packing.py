@@ -13,12 +13,12 @@ from __future__ import annotations
 import base64
 import os
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablesync.llm.text import saved
@@ -26,6 +26,7 @@ from tablesync.llm.text import saved
 SEQUENCE_TOKENS = 2048
 OPEN_SEQUENCES = 1024
 PIECES_PER_TASK = 100_000
+STRETCH_PIECES = 1000          # pieces of a given order that may share sequences
 SEPARATOR = b"\0\0\0\0"
 
 #: The public split pattern of the byte-level vocabulary.
@@ -130,31 +131,56 @@ class OpenSequences:
             self.count += 1
         return sequence, self.capacity - space
 
+    def close(self) -> None:
+        """Let no later piece into the sequences that are open now."""
+        self.by_space.clear()
+        self.spaces = self.count = 0
+
 
 def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, open_limit: int = OPEN_SEQUENCES,
-         pieces_per_task: int = PIECES_PER_TASK) -> DataFrame:
+         pieces_per_task: int = PIECES_PER_TASK, order: Sequence[str] = (),
+         stretch: int = STRETCH_PIECES) -> DataFrame:
     """Add sequence_id and offset to pieces; offsets in a sequence are gapless from 0.
 
     ``pieces`` must give the same rows when read again (see ``saved``).  They
     are dealt round-robin, so no repeated key can fill one task, and sorted by
     a hash: a retried task packs them alike.
+
+    Columns named in ``order`` give the pieces a place each instead.  Every
+    ``stretch`` pieces in a row are then packed by themselves, and the
+    sequences of a later stretch have higher ids.
     """
     def packed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first = TaskContext.get().partitionId() << 32
-        sequences = OpenSequences(capacity, open_limit)
+        sequences, placed = OpenSequences(capacity, open_limit), 0
         for batch in batches:
-            places = [sequences.place(length) for length in batch.column("length").to_pylist()]
+            places = []
+            for length in batch.column("length").to_pylist():
+                if order and placed % stretch == 0:
+                    sequences.close()
+                places.append(sequences.place(length))
+                placed += 1
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns, pa.array([first + s for s, _ in places], pa.int64()),
                  pa.array([at for _, at in places], pa.int64())], [*batch.schema.names, "sequence_id", "offset"])
 
     tasks = -(-pieces.count() // pieces_per_task) or 1
-    order = F.xxhash64("doc_id", "piece", "ids_crc32")
+    if order:
+        dealt = pieces.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
+    else:
+        mixed = F.xxhash64("doc_id", "piece", "ids_crc32")
+        dealt = pieces.repartition(tasks).sortWithinPartitions(mixed, "doc_id", "piece", "length")
     kinds = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in pieces.schema)
-    return (pieces.repartition(tasks).sortWithinPartitions(order, "doc_id", "piece", "length")
-            .mapInArrow(packed, f"{kinds}, sequence_id long, offset long"))
+    return dealt.mapInArrow(packed, f"{kinds}, sequence_id long, offset long")
 
 
 def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Tokenise and pack all documents; one row for each piece.  No documents, no rows."""
     return pack(saved(token_pieces(docs, tokenizer_dir)))
+
+
+def pack_in_order(docs: DataFrame, place: Column, tokenizer_dir: str | None = None) -> DataFrame:
+    """Like ``pack_documents``, but sequences follow the order of ``place``, which differs for all rows."""
+    placed = docs.select(F.struct(place.alias("place"), "doc_id").alias("doc_id"), "text")
+    pieces = saved(token_pieces(placed, tokenizer_dir)).select("doc_id.*", "piece", "start", "length", "ids_crc32")
+    return pack(pieces, order=["place", "piece"]).drop("place")

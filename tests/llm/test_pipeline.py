@@ -45,3 +45,13 @@ def test_repeated_passages_are_cut_from_51_words_on(spark, tmp_path):
                                      "doc_id long, text string, n_chars long")
         kept = {row.doc_id: row.text for row in corpus_pipeline.repeated_passages(spark, docs, str(tmp_path)).collect()}
         assert [long in kept[0], long in kept[1], short in kept[2], short in kept[3]] == [True, False, True, True]
+
+
+def test_sequences_follow_the_training_order(spark, tmp_path):
+    order = random.Random(4).sample(range(3000), 3000)
+    spark.createDataFrame([(i, "some words " * (i % 50)) for i in order], "doc_id long, text string") \
+        .coalesce(3).write.parquet(f"{tmp_path}/ordered")
+    docs = spark.read.parquet(f"{tmp_path}/ordered")
+    packed = {row.doc_id: row.sequence_id for row in corpus_pipeline.packed_sequences(spark, docs, "").collect()}
+    thirds = [[packed[i] for i in order[at:at + 1000]] for at in (0, 1000, 2000)]
+    assert max(thirds[0]) < min(thirds[1]) and max(thirds[1]) < min(thirds[2])
