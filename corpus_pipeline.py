@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tablesync.config import new_dir
 from tablesync.llm import mixing, packing, quality, repeats, simhash
-from tablesync.llm.text import word_count
+from tablesync.llm.text import saved, word_count
 
 #: Passages of at least this many words are cut when they repeat.
 PASSAGE_WORDS = 51
@@ -24,9 +24,14 @@ def quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each near-duplicate class; those without a doc_id stay."""
-    kept = simhash.near_duplicates(docs).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").unionByName(docs.where("doc_id IS NULL"))
+    """Keep one row of each near-duplicate class: the least doc_id, NULL last, and of repeated rows any one."""
+    row = F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", F.xxhash64(*docs.columns).alias("hash"))
+    keyed = docs.withColumn("_row", row)
+    found = simhash.near_duplicates(keyed.select(F.col("_row").alias("doc_id"), "text"))
+    kept = saved(found.where("doc_id = component_id").groupBy(F.col("doc_id").alias("_row")).count())
+    single = keyed.join(kept.where("count = 1"), "_row", "left_semi")
+    repeated = keyed.join(kept.where("count > 1"), "_row", "left_semi").dropDuplicates(["_row"])
+    return single.unionByName(repeated).drop("_row")
 
 
 def repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

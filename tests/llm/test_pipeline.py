@@ -55,3 +55,17 @@ def test_sequences_follow_the_training_order(spark, tmp_path):
     packed = {row.doc_id: row.sequence_id for row in corpus_pipeline.packed_sequences(spark, docs, "").collect()}
     thirds = [[packed[i] for i in order[at:at + 1000]] for at in (0, 1000, 2000)]
     assert max(thirds[0]) < min(thirds[1]) and max(thirds[1]) < min(thirds[2])
+
+
+def test_one_row_of_each_near_duplicate_class_stays(spark, tmp_path):
+    """Also if rows are repeated, differ in their source only, or have no doc_id."""
+    random.seed(8)
+    texts = [" ".join("".join(random.choices("etaoinshrdlu", k=5)) for _ in range(80)) for _ in range(6)]
+    rows = [(1, texts[0], "a")] * 3 + [(2, texts[1], "a"), (2, texts[1], "b"), (3, texts[1], "a")]
+    rows += [(None, texts[2], "a")] * 2 + [(None, texts[2], None), (None, texts[3], "a"), (None, texts[4], "a")]
+    rows += [(4, texts[4], "a"), (5, texts[5], None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    found = corpus_pipeline.near_duplicates(spark, docs, str(tmp_path))
+    assert found.columns == docs.columns
+    kept = sorted((texts.index(row.text), row.doc_id) for row in found.collect())
+    assert kept == [(0, 1), (1, 2), (2, None), (3, None), (4, 4), (5, 5)]
