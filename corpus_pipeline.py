@@ -15,6 +15,8 @@ from tablesync.llm.text import saved, word_count
 
 #: Passages of at least this many words are cut when they repeat.
 PASSAGE_WORDS = 51
+#: Most passages of so many words have at least this many bytes; the few others are searched for apart.
+PASSAGE_BYTES = 200
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -36,8 +38,7 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 def repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cut later copies of long passages; a document of which nothing is left goes."""
-    shortest = 2 * PASSAGE_WORDS - 1                               # bytes: one-letter words and the spaces between
-    cut = repeats.without_repeats(docs, keep_first=True, length=shortest, words=PASSAGE_WORDS)
+    cut = repeats.without_repeats(docs, keep_first=True, length=PASSAGE_BYTES, words=PASSAGE_WORDS)
     cut = cut.where("n_removed < n_bytes OR n_bytes = 0")
     fresh = {"text": F.col("kept").alias("text"), "n_chars": F.length("kept").cast("long").alias("n_chars")}
     return cut.select(*[fresh.get(name, F.col("doc").getField(name).alias(name)) for name in docs.columns])

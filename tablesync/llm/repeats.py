@@ -257,28 +257,34 @@ def whole_words(text: bytes, start: int, end: int) -> int:
     return len(text[start:end].split()) - halved
 
 
-def wordy(text: bytes, starts: list[int], windows: list[int], length: int,
-          words: int) -> tuple[list[int], list[int]]:
-    """The window runs, joined where they follow each other, whose bytes hold at least ``words`` words."""
-    joined: list[list[int]] = []
+def passages(starts: list[int], windows: list[int], length: int) -> list[tuple[int, int]]:
+    """(start, end) of the bytes under window runs; runs that follow each other are one passage."""
+    joined: list[tuple[int, int]] = []
     for start, count in sorted(zip(starts, windows)):
         if joined and start <= joined[-1][1]:
-            joined[-1][1] = max(joined[-1][1], start + count)
+            joined[-1] = joined[-1][0], max(joined[-1][1], start + count)
         else:
-            joined.append([start, start + count])
-    found = [(a, b - a) for a, b in joined if whole_words(text, a, b + length - 1) >= words]
-    return [start for start, _ in found], [count for _, count in found]
+            joined.append((start, start + count))
+    return [(start, end + length - 1) for start, end in joined]
 
 
-def kept_parts(text: bytes, starts: list[int], windows: list[int], length: int) -> tuple[list[bytes], int]:
-    """What is left of a text without the bytes of the given window runs, and the number of gaps."""
-    kept, at, gaps, end = [], 0, 0, -1
-    for start, count in sorted(zip(starts, windows)):
-        if start > end:
+def has_short_words(text: bytes, words: int, length: int) -> bool:
+    """Whether any ``words`` words in a row take fewer than ``length`` bytes."""
+    data = np.frombuffer(b" " + text + b" ", np.uint8)
+    space = (data == 32) | (data >= 9) & (data <= 13)
+    edges = np.flatnonzero(space[1:] != space[:-1])
+    starts, ends = edges[::2], edges[1::2]
+    return bool((ends[words - 1:] - starts[:max(0, len(starts) - words + 1)] < length).any())
+
+
+def kept_parts(text: bytes, cuts: list[tuple[int, int]]) -> tuple[list[bytes], int]:
+    """What is left of a text without the bytes from each start to its end, and the number of gaps."""
+    kept, at, gaps, last = [], 0, 0, -1
+    for start, end in sorted(cuts):
+        if start > last:
             kept.append(text[at:start])
             gaps += 1
-        end = max(end, start + count + length - 1)
-        at = end
+        at = last = max(last, end)
     kept.append(text[at:])
     return kept, gaps
 
@@ -291,22 +297,37 @@ def without_repeats(docs: DataFrame, keep_first: bool = True, length: int = LENG
     documents.  With ``keep_first`` the first copy (by doc_id, NULL last, then
     place) stays, otherwise all copies go.  A character cut in half at the edge
     of a repeat is dropped from ``kept``; the digest covers the exact bytes.
-    Rows with equal doc_id and text are alike in the result.  Repeats of fewer
-    than ``words`` words stay.
+    Rows with equal doc_id and text are alike in the result.
+
+    With ``words`` a repeat goes if it has that many words, in however few
+    bytes.  Repeats below ``length`` are then searched for only among texts
+    whose words are short enough somewhere, as shorter windows cost more.
     """
-    found = repeated_windows(docs, length)
+    found = repeated_windows(docs, length).withColumn("length", F.lit(length))
+    least = 2 * words - 1                                      # bytes of one-letter words and the spaces between
+    if 0 < least < length:
+        @F.arrow_udf("boolean")
+        def short_words(texts: pa.Array) -> pa.Array:
+            return pa.array([has_short_words((text.as_py() or "").encode(), words, length) for text in texts],
+                            pa.bool_())
+
+        some = repeated_windows(docs.where(short_words("text")), least)
+        found = found.unionByName(some.withColumn("length", F.lit(least)))
     found = (found.where("earlier") if keep_first else found).groupBy("doc_id", "_text").agg(
-        F.collect_list(F.struct("start", "windows")).alias("_cuts"))
+        F.collect_list(F.struct("start", "windows", "length")).alias("_cuts"))
 
     def work(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = {name: [] for name in ("kept", "n_bytes", "n_removed", "n_spans", "kept_sha256")}
             for text, cuts in zip(batch.column(1), batch.column(2)):
                 text, cuts = (text.as_py() or "").encode(), cuts.as_py() or []
-                starts, windows = [c["start"] for c in cuts], [c["windows"] for c in cuts]
+                gone = []
+                for size in {c["length"] for c in cuts}:
+                    own = [c for c in cuts if c["length"] == size]
+                    gone += passages([c["start"] for c in own], [c["windows"] for c in own], size)
                 if words:
-                    starts, windows = wordy(text, starts, windows, length, words)
-                parts, gaps = kept_parts(text, starts, windows, length)
+                    gone = [(start, end) for start, end in gone if whole_words(text, start, end) >= words]
+                parts, gaps = kept_parts(text, gone)
                 kept = b"".join(parts)
                 readable = b"".join(parts).decode("utf-8", "ignore") if gaps else text.decode()
                 for name, value in zip(out, (readable, len(text), len(text) - len(kept), gaps,
