@@ -133,10 +133,14 @@ class Mixer:
     def __init__(self, code: ByteCode, counts: np.ndarray) -> None:
         """``counts[context, bit]`` holds how often the bit was seen at each slot."""
         self.code = code
-        self.odds = np.log((counts[:, 1] + np.float32(0.1)) / (counts[:, 0] + np.float32(0.1)))
+        self.know(counts)
         self.weights = np.full((CONTEXTS, GATES), 0.4, np.float32)
         self.refined = np.tile(np.linspace(-8, 8, STEPS, dtype=np.float32), GATES)
 
+    def know(self, counts: np.ndarray) -> None:
+        """Take the log odds from other counts; what was learned about trusting them stays."""
+        self.odds = np.log((counts[:, 1] + np.float32(0.1)) / (counts[:, 0] + np.float32(0.1)))
+
     def __getstate__(self) -> dict:
         """Travels with the log odds in half precision, which halves the table."""
         return self.__dict__ | {"odds": self.odds.astype(np.float16)}

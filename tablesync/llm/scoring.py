@@ -3,8 +3,9 @@
 The model (see ``mixer``) is learned from every training document.  Three parts
 of four feed the predictors' hashed counts, which tasks add up on their own
 stretch of the corpus and Spark sums by slot; the fourth part teaches how far
-to trust them, task by task, and the tasks' weights are averaged.  The model's
-size is fixed, so it can be sent to all tasks.
+to trust them, task by task, and the tasks' weights are averaged.  Then its own
+counts are added, so that scores rest on all training text.  The model's size
+is fixed, so it can be sent to all tasks.
 
 Word frequencies have no such bound.  Documents are dealt into blocks; each
 block asks for the corpus counts of the words that it holds, and is scored
@@ -112,7 +113,8 @@ def fit(texts: DataFrame) -> Mixer:
     seen = pair_counts(texts)
     code = ByteCode(seen)
     tasks = math.ceil(int(seen.sum()) / COUNT_BYTES) or 1
-    model = Mixer(code, slot_counts(texts.where("NOT teaches"), code, tasks))
+    counts = slot_counts(texts.where("NOT teaches"), code, tasks)
+    model = Mixer(code, counts)
     sent = spark.sparkContext.broadcast(model)
 
     def learn(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -131,6 +133,8 @@ def fit(texts: DataFrame) -> Mixer:
     if total:
         sums = taught.select(F.posexplode("state")).groupBy("pos").agg(F.sum("col")).orderBy("pos").collect()
         model.restore(np.array([value for _, value in sums]) / total)
+        counts += slot_counts(texts.where("teaches"), code, tasks)
+        model.know(counts)
     sent.destroy()
     return model
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tablesync.llm import mixer
 from tablesync.llm.mixer import ByteCode, Mixer, decisions
-from tablesync.llm.scoring import score
+from tablesync.llm.scoring import fit, score
 
 
 def made_up_texts() -> list:
@@ -69,5 +69,15 @@ def test_parts_of_long_texts_see_the_same_contexts(monkeypatch):
     assert all((a == b).all() for a, b in zip(whole, parts))
 
 
+def test_text_that_teaches_the_weights_is_known_too(spark):
+    random.seed(5)
+    fresh = lambda: " ".join("".join(random.choices("etaoinshrdlu", k=6)) for _ in range(300))
+    seen, unseen = fresh(), fresh()
+    rows = [(fresh(), False) for _ in range(30)] + [(seen, True)] * 20
+    model = fit(spark.createDataFrame(rows, "text string, teaches boolean"))
+    needed = [model.bits_of(text.encode()).sum() for text in (seen, unseen)]
+    assert needed[0] < 0.7 * needed[1]
+
+
 def test_no_documents(spark):
     assert score(spark.createDataFrame([], "doc_id long, text string"), F.lit(False)).count() == 0
