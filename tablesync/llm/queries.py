@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablesync.config import new_dir
-from tablesync.llm import (embeddings, mixing, packing, quality, repeats, scoring, sharding, simhash, urls,
-                               warc)
+from tablesync.llm import (embeddings, lines, mixing, packing, quality, repeats, scoring, sharding, simhash,
+                           urls, warc)
 from tablesync.llm.text import saved, word_count
 
 #: Which hosts and paths the crawl may use.
@@ -88,3 +88,9 @@ def embedding_classes(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate links and class of every embedding; one vector of a class is kept."""
     found = embeddings.near_vectors(_table(spark, folder, "embeddings"))
     return found.withColumn("kept", F.coalesce(F.col("vec_id") == F.col("component_id"), F.lit(False)))
+
+
+def shared_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """What remains of each document without the lines that three or more documents share."""
+    kept = lines.without_shared_lines(_table(spark, folder, "documents"))
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
