@@ -40,6 +40,17 @@ def literal(value) -> Column:
     return F.lit(value)
 
 
+def sql_literal(value) -> str:
+    """SQL text of a number, string, date or datetime (as TIMESTAMP_NTZ), whatever the session zone."""
+    if isinstance(value, dt.datetime):
+        return f"TIMESTAMP_NTZ '{value.replace(tzinfo=None).isoformat(sep=' ')}'"
+    if isinstance(value, dt.date):
+        return f"DATE '{value.isoformat()}'"
+    if isinstance(value, str):
+        return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    return str(value)
+
+
 def wall_time_as_instant(ts: Column) -> Column:
     """A TIMESTAMP_NTZ read as a UTC instant (TIMESTAMP), whatever the session zone.
 

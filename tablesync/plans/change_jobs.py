@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tablesync.operators import changes as ch
 from tablesync.operators.ordered import lowest_fraction_max
-from tablesync.plans.clinic_db import CURSORS, RunArea, load, mask_policy, new_area
+from tablesync.plans.clinic_db import CURSORS, KEYS, RunArea, load, mask_policy, new_area
 from tablesync.plans.incremental import in_range, run_increment
 from tablesync.sinks.bookmarks import RunLog, bookmarks
 from tablesync.sinks.lake import STRICT, stage, write_csv
@@ -95,10 +95,7 @@ def pull_log(spark: SparkSession, log: DataFrame, table: str, area: RunArea, aft
     def save(position: int, begun: int) -> None:
         row = spark.createDataFrame([(table, position, begun)],
                                     "table_name string, position long, begun long")
-        if wh.exists(spark, positions):
-            wh.upsert(positions, row, "table_name")
-        else:
-            wh.replace(row, positions)
+        wh.update_small(positions, row, "table_name")
 
     begun = after
     if wh.exists(spark, positions):
@@ -187,8 +184,8 @@ def restart_from_bookmark(spark: SparkSession, tables_dir: str) -> DataFrame:
     for t, column in CURSORS.items():
         row = report.where((F.col("table_name") == t) & (F.col("rows_pending") > 0)).first()
         if row:
-            run_increment(spark, load(spark, tables_dir, t), t, column, row.bookmark, area.lake,
-                          area.warehouse, runs, mask=mask_policy(t))
+            run_increment(spark, load(spark, tables_dir, t), t, column, row.bookmark,
+                          area.lake_tables, area.warehouse, runs, mask=mask_policy(t), key=KEYS[t])
     return report
 
 
@@ -245,8 +242,8 @@ def incremental_extract(spark: SparkSession, tables_dir: str, after=DEFAULT_AFTE
     area = new_area(spark, "increment")
     runs = RunLog(area.warehouse)
     df = load(spark, tables_dir, "appointments")
-    run_increment(spark, df, "appointments", "updated_at", after, area.lake, area.warehouse,
-                  runs)
+    run_increment(spark, df, "appointments", "updated_at", after, area.lake_tables, area.warehouse,
+                  runs, key="appointment_id")
     return area.warehouse.read(spark, "appointments").select("appointment_id", "updated_at")
 
 
@@ -257,7 +254,7 @@ def incremental_masked_extract(spark: SparkSession, tables_dir: str) -> DataFram
     runs.seed(load(spark, tables_dir, "sync_runs"))
     after = runs.bookmark(spark, "patient_contacts")
     df = load(spark, tables_dir, "patient_contacts")
-    run_increment(spark, df, "patient_contacts", "updated_at", after, area.lake,
-                  area.warehouse, runs, mask=mask_policy("patient_contacts"))
+    run_increment(spark, df, "patient_contacts", "updated_at", after, area.lake_tables,
+                  area.warehouse, runs, mask=mask_policy("patient_contacts"), key="contact_id")
     return area.warehouse.read(spark, "patient_contacts").select(
         "contact_id", "updated_at", "mobile", "telephone")

@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from tablesync.config import new_dir, new_run_id
+from tablesync.sinks.catalog import lake_tables
 from tablesync.sinks.warehouse import CatalogWarehouse
 from tablesync.sources.tables import read_table
 from tablesync.specs import NAME_COLUMNS, PHONE_COLUMNS, MaskPolicy, Source
@@ -78,6 +79,11 @@ class RunArea:
     lake: str
     warehouse: CatalogWarehouse
 
+    @property
+    def lake_tables(self) -> CatalogWarehouse:
+        """Lake tables that take changes: strict CSV files, read by name."""
+        return lake_tables(f"{self.warehouse.database}_lake", f"{self.lake}/tables")
+
 
 def new_area(spark: SparkSession, label: str, prefix: str = "prefix") -> RunArea:
     root = new_dir(spark, label)

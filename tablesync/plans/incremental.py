@@ -3,9 +3,10 @@
 The upper bound ``hi`` is fixed (one aggregate) before any row is read, so
 rows arriving during the run wait for the next one.  Rows are filtered by the
 cursor before masking, so the range predicate reaches the source scan.  The
-slice is staged once and written to both sinks so that a rerun of the same
-range replaces it: the lake gets one folder per range, the warehouse replaces
-the rows of that range in one swap.  The bookmark is saved last.
+slice is staged once and written to both sinks.  There it replaces the rows of
+its cursor range, so that a rerun doubles nothing, and earlier copies of its
+keys, as an updated row comes again with a later cursor.  Only the slice is
+written, whatever the size of the table.  The bookmark is saved last.
 
 Rows with a NULL cursor are never picked up, and rows that commit late with a
 cursor at or below the bookmark are missed; pulls by log position or with a
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 
 from tablesync.operators.masking import apply_policy
 from tablesync.sinks.bookmarks import RunLog
-from tablesync.sinks.lake import STRICT, CsvProfile, stage, write_csv
+from tablesync.sinks.lake import stage
 from tablesync.sinks.warehouse import CatalogWarehouse
 from tablesync.specs import MaskPolicy
 from tablesync.functions.timeutil import literal
@@ -51,47 +52,39 @@ def pull_increment(df: DataFrame, cursor: str, after, mask: MaskPolicy | None =
     return Increment(rows=rows, lo=after, hi=hi, count=rows.count())
 
 
-def _label(v) -> str:
-    return "start" if v is None else str(v).replace(" ", "T").replace(":", "")
-
-
 def deliver_increment(spark: SparkSession, inc: Increment, table: str, cursor: str,
-                      lake_root: str, warehouse: CatalogWarehouse,
-                      profile: CsvProfile = STRICT) -> str:
-    """Write the range to its lake folder and replace it in the warehouse table."""
-    path = f"{lake_root}/{table}/range={_label(inc.lo)}_{_label(inc.hi)}"
-    write_csv(inc.rows, path, profile)
-    if warehouse.exists(spark, table):
-        lo = inc.lo
-        if lo is None:
-            warehouse.replace_where(table, F.coalesce(F.col(cursor) > literal(inc.hi), F.lit(True)),
-                                    inc.rows)
-        else:
-            warehouse.replace_range(table, cursor, lo, inc.hi, inc.rows)
-    else:
-        warehouse.replace(inc.rows, table)
-    return path
+                      lake: CatalogWarehouse, warehouse: CatalogWarehouse, key: str | None = None) -> None:
+    """Replace the range, and earlier copies of its keys, in the lake and then in the warehouse."""
+    for sink in (lake, warehouse):
+        if not sink.exists(spark, table):
+            sink.replace(inc.rows, table)
+        elif inc.hi is not None:
+            sink.replace_range(table, cursor, inc.lo, inc.hi, inc.rows, key)
 
 
 def run_increment(spark: SparkSession, df: DataFrame, table: str, cursor: str, after,
-                  lake_root: str, warehouse: CatalogWarehouse, runs: RunLog,
-                  mask: MaskPolicy | None = None) -> Increment:
+                  lake: CatalogWarehouse, warehouse: CatalogWarehouse, runs: RunLog,
+                  mask: MaskPolicy | None = None, key: str | None = None, newest=None) -> Increment:
     """Pull, deliver to both sinks, then record the run as succeeded.
 
     If the last run over this table failed or was cut short, its exact range is
     repeated first, so that what it wrote is replaced and not added to; rows
-    that came in since then follow as a range of their own.
+    that came in since then follow as a range of their own.  ``newest`` is the
+    source's largest cursor, if the caller has asked for it.
     """
-    newest = df.agg(F.max(cursor)).first()[0]
+    if newest is None:
+        newest = df.agg(F.max(cursor)).first()[0]
     begun = runs.unfinished(spark, table, after)
     ranges = [(after, newest)]
-    if begun is not None and newest is not None and begun < newest:
-        ranges = [(after, begun), (begun, newest)]
+    if begun is not None:
+        ranges = [(after, begun)]
+        if newest is not None and newest > begun:
+            ranges.append((begun, newest))
     for lo, hi in ranges:
         run_id = runs.start(spark, table, cursor, lo, hi)
         try:
             inc = pull_increment(df, cursor, lo, mask, hi=hi)
-            deliver_increment(spark, inc, table, cursor, lake_root, warehouse)
+            deliver_increment(spark, inc, table, cursor, lake, warehouse, key)
         except Exception:
             runs.finish(spark, run_id, "failed")
             raise

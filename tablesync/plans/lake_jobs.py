@@ -80,8 +80,9 @@ def backfill_in_chunks(df: DataFrame, key: str, width: int, lake_path: str,
         first = df.agg(F.min(key)).first()[0]
         if first is None:
             return 0
-        log.append(spark.createDataFrame([(None, None, first)], CHUNK_LOG), log_table)
-    chunk = F.floor((F.col(key) - F.lit(first)) / F.lit(width)).cast("long")
+        log.update_small(log_table, spark.createDataFrame([(None, None, first)], CHUNK_LOG), "chunk_no")
+    offset = F.col(key).cast("long") - F.lit(first)
+    chunk = F.call_function("div", offset - F.pmod(offset, F.lit(width)), F.lit(width))
     todo = sorted(row[0] for row in df.where(F.col(key).isNotNull()).select(chunk).distinct().collect())
     written = 0
     for c in todo:
@@ -94,7 +95,7 @@ def backfill_in_chunks(df: DataFrame, key: str, width: int, lake_path: str,
         write_csv(part, f"{lake_path}/chunk_no={c}", STRICT)
         mark = spark.createDataFrame([(int(c), None, None)], CHUNK_LOG).withColumn(
             "finished_at", F.localtimestamp())
-        log.append(mark, log_table)
+        log.update_small(log_table, mark, "chunk_no")
         written += 1
     return written
 

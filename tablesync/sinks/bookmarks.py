@@ -82,11 +82,7 @@ class RunLog:
         last = runs.agg(F.max("run_id")).first()[0]
         run_id = (last or 0) + 1
         row = (run_id, table_name, cursor_column, _now(), None, "running", lo, hi, None)
-        new = spark.createDataFrame([row], RUNS_SCHEMA)
-        if self.warehouse.exists(spark, self.table):
-            self.warehouse.append(new, self.table)
-        else:
-            self.warehouse.replace(new, self.table)
+        self.warehouse.update_small(self.table, spark.createDataFrame([row], RUNS_SCHEMA), "run_id")
         return run_id
 
     def finish(self, spark: SparkSession, run_id: int, status: str,
@@ -100,4 +96,4 @@ class RunLog:
             .alias("finished_at"),
             F.lit(status).alias("status"), "cursor_lo", "cursor_hi",
             F.lit(rows_read if status == "succeeded" else None).cast("long").alias("rows_read"))
-        self.warehouse.upsert(self.table, done, "run_id")
+        self.warehouse.update_small(self.table, done, "run_id")

@@ -1,13 +1,15 @@
 """Warehouse tables.
 
-:class:`CatalogWarehouse` keeps each table as a Spark catalog table
-``<database>.<table>`` over files under its own location.  Every load that
-replaces rows writes a complete new version into a fresh folder and then
-points the table at it with one catalog operation
-(``ALTER TABLE ... SET LOCATION``).  Readers therefore see either the old or
-the new contents, never an empty or half-loaded table, and a retried load
-leaves exactly one copy of each row.  Older version folders are left for the
-operator's retention policy.
+:class:`CatalogWarehouse` keeps each table as a few parts, the first of which
+usually holds most rows.  A later part adds rows and may say which earlier rows
+it replaces: those with certain keys, those that meet a condition, or both.
+Readers query the view ``<database>.<table>``, which combines the parts.  A load
+first writes its part in full and then redefines the view in one catalog
+operation, so readers see either the old or the new contents, and what an
+upsert writes grows with the change and not with the table.  :meth:`fold`
+rewrites the parts as one, which keeps reading fast; run it from time to time,
+as after every ten or twenty loads.  One job at a time may load a table.  Parts
+that are no longer in use are left for the operator's retention policy.
 
 :class:`JdbcWarehouse` appends to a database table through Spark's JDBC
 writer (batched inserts, one connection per partition).
@@ -15,17 +17,22 @@ writer (batched inserts, one connection per partition).
 
 from __future__ import annotations
 
+import json
 import re
-from dataclasses import dataclass, field
+from collections.abc import Mapping
+from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tablesync.config import new_run_id
+from tablesync.functions.timeutil import sql_literal
+from tablesync.sinks.files import delete_own_folder, list_files
 from tablesync.sources.tables import quote_identifier
 from tablesync.specs import Credentials
-from tablesync.functions.timeutil import literal
-from tablesync.sinks.files import delete_own_folder, list_files
+
+PARTS = "tablesync.parts"
 
 
 def columns_of(schema) -> list:
@@ -37,13 +44,43 @@ def _bq(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def between(column: str, lo, hi) -> str:
+    """SQL condition lo < column <= hi; a bound of None is open."""
+    name = _bq(column)
+    bounds = [f"{name} > {sql_literal(lo)}"] if lo is not None else []
+    bounds += [f"{name} <= {sql_literal(hi)}"] if hi is not None else []
+    return " AND ".join(bounds) or f"{name} IS NOT NULL"
+
+
+@dataclass(frozen=True)
+class Part:
+    """Rows of one load, and which rows of earlier parts they replace.
+
+    ``rows`` and ``keys`` name folders.  With ``key`` set, earlier rows go whose
+    key is in ``keys`` or, without that, among the part's own rows.
+    ``replaces`` is an SQL condition on earlier rows.  ``load`` is the caller's
+    name of the load.
+    """
+
+    rows: str | None = None
+    keys: str | None = None
+    key: str | None = None
+    replaces: str | None = None
+    load: str | None = None
+
+
 @dataclass(frozen=True)
 class CatalogWarehouse:
-    """Warehouse tables in the Spark catalog, one database per warehouse."""
+    """Warehouse tables in the Spark catalog, one database per warehouse.
+
+    ``format`` and ``options`` are those of any file source of Spark that can
+    be written and read with a given schema.
+    """
 
     database: str
     location: str
     format: str = "parquet"
+    options: Mapping[str, str] = field(default_factory=dict, compare=False)
     written: set[str] = field(default_factory=set, compare=False, repr=False)
 
     @staticmethod
@@ -58,124 +95,185 @@ class CatalogWarehouse:
     def qualified(self, table: str) -> str:
         return f"{_bq(self.database)}.{_bq(self.table_name(table))}"
 
+    def _part_table(self, table: str, folder: str) -> str:
+        name = f"{self.table_name(table)}_{folder.replace('-', '_')}"
+        return f"{_bq(self.database + '__parts')}.{_bq(name)}"
+
     def ensure(self, spark: SparkSession) -> None:
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {_bq(self.database)} "
-                  f"LOCATION '{self.location}'")
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {_bq(self.database)} LOCATION '{self.location}'")
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {_bq(self.database + '__parts')} "
+                  f"LOCATION '{self.location}/_parts'")
 
     def exists(self, spark: SparkSession, table: str) -> bool:
         return spark.catalog.tableExists(self.qualified(table))
 
     def read(self, spark: SparkSession, table: str) -> DataFrame:
-        spark.catalog.refreshTable(self.qualified(table))
         return spark.table(self.qualified(table))
 
-    def _version_path(self, table: str) -> str:
-        path = f"{self.location}/{self.table_name(table)}/v-{new_run_id()}"
-        self.written.add(path)
-        return path
+    def parts(self, spark: SparkSession, table: str) -> list[Part]:
+        """The parts that readers see now, oldest first."""
+        if not self.exists(spark, table):
+            return []
+        found = spark.sql(f"SHOW TBLPROPERTIES {self.qualified(table)}").where(F.col("key") == PARTS).first()
+        return [Part(**part) for part in json.loads(found["value"])]
 
-    def read_all_versions(self, spark: SparkSession, table: str) -> DataFrame:
-        """The rows of every version folder on disk, superseded ones included."""
-        schema = self.read(spark, table).schema
-        return (spark.read.format(self.format).schema(schema)
-                .load(f"{self.location}/{self.table_name(table)}/v-*"))
+    def folder(self, table: str, name: str) -> str:
+        return f"{self.location}/{self.table_name(table)}/{name}"
 
-    def drop_superseded(self, spark: SparkSession, table: str) -> None:
-        """Delete superseded versions that this object wrote; others are left to their owner."""
-        current = table_location(spark, self.qualified(table)).rsplit("/", 1)[-1]
-        own = f"{self.location}/{self.table_name(table)}/"
-        for path in sorted(self.written):
-            if path.startswith(own) and path != own + current:
-                delete_own_folder(spark, path)
-                self.written.remove(path)
+    def _write(self, df: DataFrame, table: str, kind: str = "v") -> str:
+        """Write rows (v) or keys (k) to a folder of their own, which no reader sees yet."""
+        name = f"{kind}-{new_run_id()}"
+        path = self.folder(table, name)
+        self.written.add(path)
+        df.write.format(self.format).options(**self.options).save(path)
+        return name
 
-    def append(self, df: DataFrame, table: str) -> None:
-        """Append all rows; columns are matched by name."""
-        spark = df.sparkSession
+    def _register(self, spark: SparkSession, table: str, name: str, schema: T.StructType) -> None:
+        part = self._part_table(table, name)
+        if not spark.catalog.tableExists(part):
+            spark.catalog.createTable(part, path=self.folder(table, name), source=self.format, schema=schema,
+                                      **self.options)
+
+    def _publish(self, spark: SparkSession, table: str, parts: list[Part], schema: T.StructType) -> None:
+        """Let readers see exactly these parts (one catalog operation)."""
         self.ensure(spark)
+        for part in parts[-1:]:
+            if part.rows:
+                self._register(spark, table, part.rows, schema)
+            if part.keys:
+                self._register(spark, table, part.keys, T.StructType([schema[part.key]]))
+        self.define(spark, table, parts, self.combined(table, parts, schema))
+
+    def define(self, spark: SparkSession, table: str, parts: list[Part], query: str) -> None:
+        listed = json.dumps([{k: v for k, v in asdict(part).items() if v is not None} for part in parts])
+        spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(table)} TBLPROPERTIES ({sql_literal(PARTS)} = {sql_literal(listed)}) "
+                  f"AS {query}")
+
+    def combined(self, table: str, parts: list[Part], schema: T.StructType) -> str:
+        """SQL that reads the rows of all parts which no later part replaces."""
+        columns = ", ".join(_bq(name) for name in schema.names)
+        keyed = [(at, part) for at, part in enumerate(parts) if part.key]
+        rows = []
+        for at, part in enumerate(parts):
+            if part.rows:
+                gone = [f"NOT coalesce({later.replaces}, false)" for later in parts[at + 1:] if later.replaces]
+                number = f", {at} AS `_part`" if keyed else ""
+                rows.append(f"SELECT {columns}{number} FROM {self._part_table(table, part.rows)}"
+                            + (" WHERE " + " AND ".join(gone) if gone else ""))
+        query = " UNION ALL ".join(rows)
+        for key in sorted({part.key for _, part in keyed}):
+            lists = " UNION ALL ".join(
+                f"SELECT {_bq(key)} AS `_key`, {at} AS `_later` FROM {self._part_table(table, part.keys or part.rows)}"
+                for at, part in keyed if part.key == key)
+            query = (f"SELECT r.* FROM ({query}) r LEFT ANTI JOIN ({lists}) k "
+                     f"ON r.{_bq(key)} = k.`_key` AND r.`_part` < k.`_later`")
+        return f"SELECT {columns} FROM ({query})" if keyed else query
+
+    def _add(self, spark: SparkSession, table: str, part: Part) -> None:
+        self._publish(spark, table, [*self.parts(spark, table), part], self.read(spark, table).schema)
+
+    def _conform(self, df: DataFrame, table: str) -> DataFrame:
+        """The table's columns, by name and with its types."""
+        schema = self.read(df.sparkSession, table).schema
+        return df.select(*[F.col(_bq(f.name)).cast(f.dataType).alias(f.name) for f in schema])
+
+    def has_load(self, spark: SparkSession, table: str, load: str) -> bool:
+        return any(part.load == load for part in self.parts(spark, table))
+
+    def append(self, df: DataFrame, table: str, load: str | None = None) -> None:
+        """Append all rows; columns are matched by name.  A ``load`` that is already there is not added again."""
+        spark = df.sparkSession
         if not self.exists(spark, table):
-            (df.write.format(self.format).option("path", self._version_path(table))
-             .saveAsTable(self.qualified(table)))
-            return
-        df.write.mode("append").format(self.format).saveAsTable(self.qualified(table))
-        spark.catalog.refreshTable(self.qualified(table))
+            self._publish(spark, table, [Part(self._write(df, table), load=load)], df.schema)
+        elif load is None or not self.has_load(spark, table, load):
+            self._add(spark, table, Part(self._write(self._conform(df, table), table), load=load))
 
     def replace(self, df: DataFrame, table: str) -> None:
-        """Swap in ``df`` as the table's whole contents in one catalog operation."""
-        spark = df.sparkSession
-        self.ensure(spark)
-        path = self._version_path(table)
-        df.write.format(self.format).save(path)
-        self._publish(spark, table, path, df.schema)
+        """Make ``df`` the table's whole contents."""
+        self._publish(df.sparkSession, table, [Part(self._write(df, table))], df.schema)
 
     def stage(self, df: DataFrame, table: str) -> str:
-        """Write rows as a new, unpublished version of ``table``; readers do not see it."""
-        path = self._version_path(table)
-        df.write.format(self.format).save(path)
-        return path
-
-    def read_staged(self, spark: SparkSession, path: str) -> DataFrame:
-        return spark.read.format(self.format).load(path)
+        """Write rows as a new part that readers do not see yet; returns its folder."""
+        return self.folder(table, self._write(df, table))
+
+    def read_staged(self, spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+        reader = spark.read.format(self.format).options(**self.options)
+        return (reader.schema(schema) if schema else reader).load(path)
+
+    def publish(self, spark: SparkSession, table: str, path: str, mode: str = "append") -> None:
+        """Make a staged part visible, beside the table's rows or (``replace``) in their place; nothing is copied."""
+        staged = Part(path.rsplit("/", 1)[-1])
+        schema = self.read_staged(spark, path).schema
+        held = [] if mode == "replace" else self.parts(spark, table)
+        if held and columns_of(schema) != columns_of(self.read(spark, table).schema):
+            self.append(self.read_staged(spark, path), table)
+            return
+        self._publish(spark, table, [*held, staged], schema)
 
-    def publish(self, spark: SparkSession, table: str, path: str, mode: str = "append") -> bool:
-        """Make a staged version visible; True if its rows were copied.
+    def replace_range(self, table: str, column: str, lo, hi, source_rows: DataFrame, key: str | None = None) -> None:
+        """Delete rows with lo < column <= hi and insert the source rows of that range.
 
-        ``replace`` (or a table that does not exist yet) points the table at
-        the staged folder in one catalog operation, without copying; ``append``
-        to an existing table adds the staged rows to it, after which the
-        staged folder is no longer needed.
-        """
-        self.ensure(spark)
-        staged = self.read_staged(spark, path)
-        if mode == "replace" or not self.exists(spark, table):
-            self._publish(spark, table, path, staged.schema)
-            return False
-        self.append(staged, table)
-        return True
-
-    def _publish(self, spark: SparkSession, table: str, path: str, schema) -> None:
-        q = self.qualified(table)
-        if self.exists(spark, table) and columns_of(spark.table(q).schema) == columns_of(schema):
-            spark.sql(f"ALTER TABLE {q} SET LOCATION '{path}'")
-            spark.catalog.refreshTable(q)
-            return
-        if self.exists(spark, table):
-            # The columns changed: re-register the external table (metadata only).
-            spark.sql(f"DROP TABLE {q}")
-        spark.catalog.createTable(q, path=path, source=self.format, schema=schema)
-
-    def replace_where(self, table: str, keep: Column, new_rows: DataFrame) -> None:
-        """Replace the rows failing ``keep`` with ``new_rows``, as one swap.
-
-        The new version is the kept old rows plus ``new_rows``, written in full
-        to a fresh folder (the old files stay untouched while it is read)
-        before the table is pointed at it, so delete and insert become visible
-        together.  Filter and union only: no shuffle.
+        With ``key``, rows outside of the range go too if an inserted row has their key.
         """
-        spark = new_rows.sparkSession
-        old = self.read(spark, table)
-        merged = old.where(keep).unionByName(new_rows.select(*old.columns))
-        self.replace(merged, table)
-
-    def replace_range(self, table: str, column: str, lo, hi, source_rows: DataFrame) -> None:
-        """Delete rows with lo < column <= hi and insert the source rows of that range."""
-        c = F.col(column)
-        in_range = (c > literal(lo)) & (c <= literal(hi))
-        self.replace_where(table, ~F.coalesce(in_range, F.lit(False)),
-                           source_rows.where(in_range))
-
-    def upsert(self, table: str, increment: DataFrame, key: str) -> None:
+        held = between(column, lo, hi)
+        rows = self._write(self._conform(source_rows.where(held), table), table)
+        self._add(source_rows.sparkSession, table, Part(rows, key=key, replaces=held))
+
+    def upsert(self, table: str, increment: DataFrame, key: str, load: str | None = None) -> None:
         """Update rows whose key is in ``increment``, insert the others."""
-        spark = increment.sparkSession
-        old = self.read(spark, table)
-        inc = increment.select(*old.columns)
-        kept = old.join(inc.select(key), on=key, how="left_anti")
-        self.replace(kept.unionByName(inc), table)
+        rows = self._write(self._conform(increment, table), table)
+        self._add(increment.sparkSession, table, Part(rows, key=key, load=load))
+
+    def update_small(self, table: str, rows: DataFrame, key: str) -> None:
+        """Upsert into a small table, such as a log of runs, by writing it anew as one part."""
+        if self.exists(rows.sparkSession, table):
+            held = self.read(rows.sparkSession, table)
+            rows = held.join(rows.select(key), key, "left_anti").unionByName(self._conform(rows, table)).coalesce(1)
+        self.replace(rows, table)
+
+    def delete_keys(self, table: str, keys: DataFrame, key: str) -> None:
+        """Remove the rows whose key is in ``keys``; only the keys are written."""
+        gone = self._write(self._conform_key(keys, table, key), table, "k")
+        self._add(keys.sparkSession, table, Part(keys=gone, key=key))
+
+    def change(self, table: str, upserts: DataFrame, deleted: DataFrame, key: str) -> None:
+        """Upsert some rows and delete the rows of other keys, as one change."""
+        rows = self._write(self._conform(upserts, table), table)
+        touched = self._conform_key(deleted, table, key).unionByName(self._conform_key(upserts, table, key))
+        self._add(upserts.sparkSession, table, Part(rows, self._write(touched, table, "k"), key))
+
+    def _conform_key(self, df: DataFrame, table: str, key: str) -> DataFrame:
+        kind = self.read(df.sparkSession, table).schema[key].dataType
+        return df.select(F.col(_bq(key)).cast(kind).alias(key))
 
     def delete_where(self, spark: SparkSession, table: str, condition: Column) -> None:
-        """Remove the rows matching ``condition`` (NULL counts as no match), as one swap."""
-        old = self.read(spark, table)
-        self.replace(old.where(~F.coalesce(condition, F.lit(False))), table)
+        """Rewrite the table without the rows matching ``condition`` (NULL counts as no match)."""
+        self.replace(self.read(spark, table).where(~F.coalesce(condition, F.lit(False))), table)
+
+    def fold(self, spark: SparkSession, table: str) -> None:
+        """Rewrite all parts as one, without replaced rows.  The last load's name is kept."""
+        held = self.parts(spark, table)
+        if len(held) > 1:
+            rows = self.read(spark, table)
+            loads = [part.load for part in held if part.load]
+            whole = Part(self._write(rows, table), load=loads[-1] if loads else None)
+            self._publish(spark, table, [whole], rows.schema)
+
+    def read_all_versions(self, spark: SparkSession, table: str) -> DataFrame:
+        """The rows of every part on disk, those no longer in use included."""
+        schema = self.read(spark, table).schema
+        return self.read_staged(spark, self.folder(table, "v-*"), schema)
+
+    def drop_superseded(self, spark: SparkSession, table: str) -> None:
+        """Delete folders that this object wrote and no reader needs; others are left to their owner."""
+        used = {self.folder(table, name) for part in self.parts(spark, table)
+                for name in (part.rows, part.keys) if name}
+        own = self.folder(table, "")
+        for path in sorted(self.written):
+            if path.startswith(own) and path not in used:
+                spark.sql(f"DROP TABLE IF EXISTS {self._part_table(table, path[len(own):])}")
+                delete_own_folder(spark, path)
+                self.written.remove(path)
 
 
 @dataclass(frozen=True)
@@ -220,30 +318,17 @@ class JdbcWarehouse:
         return f"JdbcWarehouse(url={self.url!r}, schema={self.schema!r}, credentials=***)"
 
 
-def table_location(spark: SparkSession, qualified: str) -> str:
-    """The folder a catalog table currently points at."""
-    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {qualified}").collect()
-    for r in rows:
-        if r["col_name"] == "Location":
-            return r["data_type"].rstrip("/")
-    raise ValueError(f"no location for {qualified}")
-
-
 def version_report(spark: SparkSession, warehouse: CatalogWarehouse, table: str) -> DataFrame:
-    """Version folders of a warehouse table: files, bytes, and which one is current.
+    """Part folders of a warehouse table: files, bytes, and whether readers use them.
 
-    Every version except the current one may be removed by a retention
-    policy; the report only lists them.  Listing runs on executors and reads
-    no file contents.
+    A folder that is not current may be removed by a retention policy; the
+    report only lists them.  Listing runs on executors and reads no file contents.
     """
-    name = warehouse.table_name(table)
-    root = f"{warehouse.location}/{name}"
-    current = table_location(spark, warehouse.qualified(table))
-    current_version = current.rsplit("/", 1)[-1]
-    files = list_files(spark, root).where(~F.col("path").contains("/_"))
-    version = F.regexp_extract("path", r"/(v-[0-9a-f]+)/", 1)
+    used = [name for part in warehouse.parts(spark, table) for name in (part.rows, part.keys) if name]
+    files = list_files(spark, warehouse.folder(table, "")).where(~F.col("path").contains("/_"))
+    version = F.regexp_extract("path", r"/([vk]-[0-9a-f]+)/", 1)
+    current = F.col("version").isin(used)
     return (files.groupBy(version.alias("version"))
             .agg(F.count(F.lit(1)).alias("files"), F.sum("length").cast("long").alias("bytes"))
             .select(F.lit(table).alias("table_name"), "version", "files", "bytes",
-                    (F.col("version") == F.lit(current_version)).alias("is_current"),
-                    (F.col("version") != F.lit(current_version)).alias("deletable")))
+                    current.alias("is_current"), (~current).alias("deletable")))

@@ -50,3 +50,16 @@ def test_far_off_and_newly_added_smaller_ids(spark):
     backfill_in_chunks(frame(more), "id", 10, f"{root}/lake", log, "chunks")
     got = sorted((r.id, r.chunk_no) for r in _read(spark, f"{root}/lake").collect())
     assert got == [(i, (i - 100) // 10) for i in more]
+
+
+def test_large_ids_keep_their_chunk(spark):
+    # Made-up ids so large that floating-point division would move them to the next chunk.
+    first = 10**17
+    ids = [first, first + 99_999, first + 100_000, first + 299_999, first - 1]
+    df = spark.createDataFrame([(i, "r") for i in ids[:4]], "id long, v string")
+    root = tempfile.mkdtemp()
+    log = CatalogWarehouse(database=f"b_{uuid.uuid4().hex[:8]}", location=f"{root}/log")
+    backfill_in_chunks(df, "id", 100_000, f"{root}/lake", log, "chunks")
+    backfill_in_chunks(spark.createDataFrame([(ids[4], "r")], df.schema), "id", 100_000, f"{root}/lake", log, "chunks")
+    got = sorted((r.id, r.chunk_no) for r in _read(spark, f"{root}/lake").collect())
+    assert got == sorted((i, (i - first) // 100_000) for i in ids)

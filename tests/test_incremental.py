@@ -14,6 +14,7 @@ from tablesync.plans.change_jobs import lookback_extract, pull_log, restart_from
 from tablesync.plans.clinic_db import RunArea
 from tablesync.plans.incremental import deliver_increment, pull_increment, run_increment
 from tablesync.sinks.bookmarks import RunLog
+from tablesync.sinks.catalog import lake_tables
 from tablesync.sinks.lake import STRICT, read_csv
 from tablesync.sinks.warehouse import CatalogWarehouse
 from tablesync.sources.tables import range_predicates
@@ -24,6 +25,10 @@ def _wh():
                             location=tempfile.mkdtemp(prefix="inc-"))
 
 
+def _lake():
+    return lake_tables(f"lake_{uuid.uuid4().hex[:8]}", tempfile.mkdtemp(prefix="lake-"))
+
+
 def _events(spark, n=500):
     base = dt.datetime(2025, 1, 1)
     rows = [(i, None if i % 50 == 0 else base + dt.timedelta(hours=i)) for i in range(n)]
@@ -32,7 +37,7 @@ def _events(spark, n=500):
 
 def test_successive_increments_add_up(spark):
     df = _events(spark)
-    wh, lake = _wh(), tempfile.mkdtemp()
+    wh, lake = _wh(), _lake()
     cuts = [None, dt.datetime(2025, 1, 5), dt.datetime(2025, 1, 12), dt.datetime(2025, 2, 1)]
     ids = []
     for lo, hi in zip(cuts, cuts[1:]):
@@ -46,7 +51,7 @@ def test_successive_increments_add_up(spark):
 
 def test_rerun_of_a_range_leaves_no_duplicates(spark):
     df = _events(spark)
-    wh, lake = _wh(), tempfile.mkdtemp()
+    wh, lake = _wh(), _lake()
     inc = pull_increment(df, "updated_at", dt.datetime(2025, 1, 3))
     for _ in range(2):
         deliver_increment(spark, inc, "events", "updated_at", lake, wh)
@@ -65,7 +70,7 @@ def test_bookmark_only_after_both_sinks(spark):
     wh = Broken(database=f"b_{uuid.uuid4().hex[:8]}", location=tempfile.mkdtemp())
     runs = RunLog(wh)
     with pytest.raises(OSError):
-        run_increment(spark, df, "events", "updated_at", None, tempfile.mkdtemp(), wh, runs)
+        run_increment(spark, df, "events", "updated_at", None, _lake(), wh, runs)
     assert runs.bookmark(spark, "events") is None
     assert [r.status for r in runs.runs(spark).collect()] == ["failed"]
 
@@ -77,7 +82,7 @@ def test_a_failed_range_is_repeated_before_new_rows(spark):
                 raise OSError("load failed")
             super().replace(df, table)
 
-    up, lake = [], tempfile.mkdtemp()
+    up, lake = [], _lake()
     wh = Flaky(database=f"f_{uuid.uuid4().hex[:8]}", location=tempfile.mkdtemp())
     runs, df = RunLog(wh), _events(spark)
     with pytest.raises(OSError):
@@ -85,11 +90,46 @@ def test_a_failed_range_is_repeated_before_new_rows(spark):
     up.append(True)
     run_increment(spark, df, "events", "updated_at", None, lake, wh, runs)
     want = sorted(r.id for r in df.where("updated_at IS NOT NULL").collect())
-    stored = read_csv(spark, f"{lake}/events/*", df.schema, STRICT)
-    assert sorted(r.id for r in stored.collect()) == want
+    assert sorted(r.id for r in lake.read(spark, "events").collect()) == want
     assert sorted(r.id for r in wh.read(spark, "events").collect()) == want
 
 
+def test_an_updated_row_replaces_its_earlier_copy(spark):
+    wh, lake = _wh(), _lake()
+    runs, day = RunLog(wh), lambda n: dt.datetime(2025, 1, n)
+    frame = lambda rows: spark.createDataFrame(rows, "id long, updated_at timestamp_ntz, v string")
+    run_increment(spark, frame([(1, day(1), "a"), (2, day(2), "b"), (3, day(2), "c")]), "t", "updated_at", None,
+                  lake, wh, runs, key="id")
+    later = frame([(1, day(5), "A"), (2, day(2), "b"), (3, day(2), "c"), (4, day(6), "d")])
+    run_increment(spark, later, "t", "updated_at", day(2), lake, wh, runs, key="id")
+    for sink in (lake, wh):
+        assert sorted(tuple(r) for r in sink.read(spark, "t").collect()) == sorted(tuple(r) for r in later.collect())
+
+
+def test_a_retry_repeats_the_saved_range_after_its_newest_row_was_deleted(spark):
+    class Flaky(CatalogWarehouse):
+        def replace_range(self, *rest):
+            if not up:
+                raise OSError("load failed")
+            super().replace_range(*rest)
+
+    up, lake = [], _lake()
+    wh = Flaky(database=f"d_{uuid.uuid4().hex[:8]}", location=tempfile.mkdtemp())
+    runs, df = RunLog(wh), _events(spark)
+    first = dt.datetime(2025, 1, 10)
+    run_increment(spark, df.where(F.col("updated_at") <= F.lit(str(first)).cast("timestamp_ntz")), "events",
+                  "updated_at", None, lake, wh, runs, key="id")
+    after = runs.bookmark(spark, "events")
+    with pytest.raises(OSError):
+        run_increment(spark, df, "events", "updated_at", after, lake, wh, runs, key="id")
+    up.append(True)
+    left = df.where("id < 480")
+    run_increment(spark, left, "events", "updated_at", after, lake, wh, runs, key="id")
+    want = sorted(r.id for r in left.where("updated_at IS NOT NULL").collect())
+    for sink in (lake, wh):
+        assert sorted(r.id for r in sink.read(spark, "events").collect()) == want
+
+
 def test_a_cut_short_log_pull_is_repeated_and_continued(spark):
     class Flaky(CatalogWarehouse):
         def replace_range(self, table, *rest):
@@ -113,7 +153,8 @@ def test_a_cut_short_log_pull_is_repeated_and_continued(spark):
 
 
 def _new_warehouse(spark, before):
-    (name,) = {d.name for d in spark.catalog.listDatabases()} - before
+    new = {d.name for d in spark.catalog.listDatabases()} - before
+    (name,) = {name for name in new if not name.endswith(("__parts", "_lake"))}
     return name
 
 

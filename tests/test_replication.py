@@ -109,8 +109,8 @@ def test_append_into_existing_table_keeps_one_copy_of_files(spark, small_dir):
     replicate(spark, [spec], wh)
     assert wh.read(spark, "clinics").count() == 2 * spark.read.parquet(
         f"{small_dir}/clinics.parquet").count()
-    versions = os.listdir(f"{root}/wh/clinics")
-    assert len(versions) == 1
+    assert wh.read_all_versions(spark, "clinics").count() == wh.read(spark, "clinics").count()
+    assert len(os.listdir(f"{root}/wh/clinics")) == 2          # one folder a load
 
 
 def test_source_change_between_sinks_does_not_split_them(spark):

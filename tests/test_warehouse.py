@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
 
+import pytest
 from pyspark.sql import functions as F
 
+from tablesync.sinks.catalog import lake_tables
 from tablesync.sinks.warehouse import CatalogWarehouse
 
 
@@ -70,8 +73,6 @@ def test_replace_with_new_columns_updates_the_schema(spark):
 
 
 def test_jdbc_warehouse_refuses_a_non_atomic_replace(spark):
-    import pytest
-
     from tablesync.sinks.warehouse import JdbcWarehouse
     from tablesync.specs import Credentials
     # Made-up connection details; nothing is contacted.
@@ -92,3 +93,49 @@ def test_version_report_marks_the_current_version(spark):
     assert sum(r.is_current for r in rows) == 1
     assert all(r.deletable != r.is_current for r in rows)
     assert wh.read(spark, "t").count() == 5
+
+
+def _bytes(wh, table):
+    root = f"{wh.location}/{table}"
+    return sum(os.path.getsize(os.path.join(d, f)) for d, _, names in os.walk(root) for f in names)
+
+
+def test_changes_write_in_proportion_to_the_change(spark):
+    """Upserts, range replacements and deletions of a few rows leave the large part alone; folding joins all."""
+    for wh in (_wh(), lake_tables(f"l_{uuid.uuid4().hex[:8]}", tempfile.mkdtemp()),
+               CatalogWarehouse(f"o_{uuid.uuid4().hex[:8]}", tempfile.mkdtemp(), "orc")):
+        rows = {i: (i, i % 1000, f"value {i * 7919 % 100_003}, padded ") for i in range(50_000)}
+        frame = lambda held: spark.createDataFrame(list(held), "id long, c int, v string")
+        wh.replace(frame(rows.values()), "t")
+        base = _bytes(wh, "t")
+        new = {5: (5, 5, None), 70_000: (70_000, 1, "")}
+        wh.upsert("t", frame(new.values()), "id")
+        rows |= new
+        wh.replace_range("t", "c", 997, 998, frame([(9, 998, "one"), (9, 3, "outside")]), key="id")
+        rows = {i: r for i, r in rows.items() if r[1] != 998} | {9: (9, 998, "one")}
+        wh.delete_keys("t", spark.createDataFrame([(7,), (9,)], "id long"), "id")
+        wh.change("t", frame([(7, 7, "again")]), spark.createDataFrame([(11,)], "id int"), "id")
+        rows = {i: r for i, r in rows.items() if i not in (9, 11)} | {7: (7, 7, "again")}
+        assert _bytes(wh, "t") - base < base / 20
+        for _ in range(2):
+            assert sorted(map(tuple, wh.read(spark, "t").collect())) == sorted(rows.values())
+            wh.fold(spark, "t")
+        assert len(wh.parts(spark, "t")) == 1
+
+
+def test_a_named_load_is_added_once(spark):
+    wh = _wh()
+    for load in ("batch 0", "batch 1", "batch 1"):
+        wh.append(spark.range(3), "t", load=load)
+    wh.fold(spark, "t")
+    wh.append(spark.range(3), "t", load="batch 1")
+    assert wh.read(spark, "t").count() == 6
+
+
+def test_rows_of_a_failed_load_are_not_seen(spark):
+    wh = _wh()
+    wh.replace(spark.range(3), "t")
+    with pytest.raises(Exception, match="cut short"):
+        wh.upsert("t", spark.range(9).withColumn("id", F.when(F.col("id") < 8, F.col("id")).otherwise(
+            F.raise_error(F.lit("cut short")))), "id")
+    assert sorted(r.id for r in wh.read(spark, "t").collect()) == [0, 1, 2]
