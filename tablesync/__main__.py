@@ -2,8 +2,10 @@
 
     spark-submit --py-files tablesync.zip tablesync/__main__.py JOB TABLES_DIR [--output PATH]
     python -m tablesync JOB TABLES_DIR [--output PATH] [--show N]
+    python -m tablesync sync CONFIG.json
 
-The session comes from ``SparkSession.builder.getOrCreate()``, so master,
+``sync`` takes a configuration file in place of the folder of tables (see
+:mod:`tablesync.plans.configured`).  The session comes from ``SparkSession.builder.getOrCreate()``, so master,
 memory and ``spark.checkpoint.dir`` are taken from spark-submit or the
 defaults of the installation.  The result is written as Parquet to
 ``--output`` when given, otherwise its first rows are printed.
@@ -16,14 +18,16 @@ import inspect
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tablesync.plans import change_jobs, lake_jobs, privacy_jobs, quality_jobs, replication_jobs
+from tablesync.plans import (change_jobs, lake_jobs, privacy_jobs, quality_jobs, replication_jobs,
+                             upkeep_jobs)
+from tablesync.plans.configured import sync_from_file
 
-MODULES = (replication_jobs, change_jobs, quality_jobs, privacy_jobs, lake_jobs)
+MODULES = (replication_jobs, change_jobs, quality_jobs, privacy_jobs, lake_jobs, upkeep_jobs)
 
 
 def available_jobs() -> dict:
     """Public job functions of the job modules, by name."""
-    jobs = {}
+    jobs = {"sync": sync_from_file}
     for mod in MODULES:
         for name in getattr(mod, "__dict__", {}):
             fn = getattr(mod, name)
@@ -38,7 +42,7 @@ def main(argv=None) -> None:
     jobs = available_jobs()
     parser = argparse.ArgumentParser(prog="tablesync", description="Run one replication job.")
     parser.add_argument("job", choices=sorted(jobs))
-    parser.add_argument("tables_dir", help="folder with one Parquet file per source table")
+    parser.add_argument("tables_dir", help="folder with one Parquet file per source table; for sync, the file")
     parser.add_argument("--output", help="write the result here as Parquet")
     parser.add_argument("--show", type=int, default=20, help="rows to print without --output")
     args = parser.parse_args(argv)

@@ -15,13 +15,17 @@ look-back window (see the change-log jobs) cover those cases.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablesync.config import new_run_id
 from tablesync.operators.masking import apply_policy
 from tablesync.sinks.bookmarks import RunLog
+from tablesync.sinks.files import delete_own_folder
 from tablesync.sinks.lake import stage
 from tablesync.sinks.warehouse import CatalogWarehouse
 from tablesync.specs import MaskPolicy
@@ -43,6 +47,20 @@ def in_range(df: DataFrame, cursor: str, after, hi) -> DataFrame:
     return df.where(cond)
 
 
+@contextmanager
+def staged_in(rows: DataFrame, folder: str | None) -> Iterator[DataFrame]:
+    """The rows, stored once for all sinks: in a folder of their own that goes afterwards, or as a checkpoint."""
+    if folder is None:
+        yield stage(rows)
+        return
+    path = f"{folder.rstrip('/')}/{new_run_id()}"
+    try:
+        rows.write.parquet(path)
+        yield rows.sparkSession.read.schema(rows.schema).parquet(path)
+    finally:
+        delete_own_folder(rows.sparkSession, path)
+
+
 def pull_increment(df: DataFrame, cursor: str, after, mask: MaskPolicy | None = None,
                    hi=None) -> Increment:
     """Rows with after < cursor <= hi, masked and staged."""
@@ -64,13 +82,15 @@ def deliver_increment(spark: SparkSession, inc: Increment, table: str, cursor: s
 
 def run_increment(spark: SparkSession, df: DataFrame, table: str, cursor: str, after,
                   lake: CatalogWarehouse, warehouse: CatalogWarehouse, runs: RunLog,
-                  mask: MaskPolicy | None = None, key: str | None = None, newest=None) -> Increment:
+                  mask: MaskPolicy | None = None, key: str | None = None, newest=None,
+                  staging: str | None = None) -> list[Increment]:
     """Pull, deliver to both sinks, then record the run as succeeded.
 
     If the last run over this table failed or was cut short, its exact range is
     repeated first, so that what it wrote is replaced and not added to; rows
     that came in since then follow as a range of their own.  ``newest`` is the
-    source's largest cursor, if the caller has asked for it.
+    source's largest cursor, if the caller has asked for it.  The rows are stored
+    in ``staging`` until both sinks hold them, or as a checkpoint.
     """
     if newest is None:
         newest = df.agg(F.max(cursor)).first()[0]
@@ -80,13 +100,16 @@ def run_increment(spark: SparkSession, df: DataFrame, table: str, cursor: str, a
         ranges = [(after, begun)]
         if newest is not None and newest > begun:
             ranges.append((begun, newest))
+    done = []
     for lo, hi in ranges:
         run_id = runs.start(spark, table, cursor, lo, hi)
         try:
-            inc = pull_increment(df, cursor, lo, mask, hi=hi)
-            deliver_increment(spark, inc, table, cursor, lake, warehouse, key)
+            with staged_in(apply_policy(in_range(df, cursor, lo, hi), mask), staging) as rows:
+                inc = Increment(rows=rows, lo=lo, hi=hi, count=rows.count())
+                deliver_increment(spark, inc, table, cursor, lake, warehouse, key)
         except Exception:
             runs.finish(spark, run_id, "failed")
             raise
         runs.finish(spark, run_id, "succeeded", inc.count)
-    return inc
+        done.append(inc)
+    return done

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablesync.config import new_run_id
+
 
 def list_files(spark: SparkSession, path: str) -> DataFrame:
     """(path, length) of every data file under ``path``; contents are not read."""
@@ -37,6 +39,27 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"cannot rename {source} to {target}")
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small file that must not exist yet; it appears complete or not at all."""
+    folder, name = path.rsplit("/", 1)
+    draft = f"{folder}/.{name}-{new_run_id()}"
+    fs, p = _fs(spark, draft)
+    out = fs.create(p)
+    out.write(bytearray(text.encode("utf-8")))
+    out.close()
+    move(spark, draft, path)
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    return spark.read.option("wholetext", "true").text(path).first()[0]
+
+
+def names_in(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders in a small folder; none if it does not exist."""
+    fs, p = _fs(spark, path)
+    return [f.getPath().getName() for f in fs.listStatus(p)] if fs.exists(p) else []
+
+
 def delete_own_folder(spark: SparkSession, path: str) -> None:
     """Delete a folder this job created in the same run (staging copies)."""
     fs, p = _fs(spark, path)

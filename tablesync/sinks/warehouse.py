@@ -9,7 +9,9 @@ operation, so readers see either the old or the new contents, and what an
 upsert writes grows with the change and not with the table.  :meth:`fold`
 rewrites the parts as one, which keeps reading fast; run it from time to time,
 as after every ten or twenty loads.  One job at a time may load a table.  Parts
-that are no longer in use are left for the operator's retention policy.
+that are no longer in use are left for the operator's retention policy.  A list
+of the parts also lies beside them, from which a session with an empty catalog
+defines the view again.
 
 :class:`JdbcWarehouse` appends to a database table through Spark's JDBC
 writer (batched inserts, one connection per partition).
@@ -28,11 +30,11 @@ from pyspark.sql import types as T
 
 from tablesync.config import new_run_id
 from tablesync.functions.timeutil import sql_literal
-from tablesync.sinks.files import delete_own_folder, list_files
+from tablesync.sinks import files
 from tablesync.sources.tables import quote_identifier
 from tablesync.specs import Credentials
 
-PARTS = "tablesync.parts"
+PARTS, NOTES = "tablesync.parts", "tablesync.notes"
 
 
 def columns_of(schema) -> list:
@@ -59,7 +61,8 @@ class Part:
     ``rows`` and ``keys`` name folders.  With ``key`` set, earlier rows go whose
     key is in ``keys`` or, without that, among the part's own rows.
     ``replaces`` is an SQL condition on earlier rows.  ``load`` is the caller's
-    name of the load.
+    name of the load.  ``refresh`` is an SQL condition under which readers see the
+    part at all (see :mod:`tablesync.sinks.together`).
     """
 
     rows: str | None = None
@@ -67,6 +70,7 @@ class Part:
     key: str | None = None
     replaces: str | None = None
     load: str | None = None
+    refresh: str | None = None
 
 
 @dataclass(frozen=True)
@@ -105,17 +109,38 @@ class CatalogWarehouse:
                   f"LOCATION '{self.location}/_parts'")
 
     def exists(self, spark: SparkSession, table: str) -> bool:
-        return spark.catalog.tableExists(self.qualified(table))
+        return spark.catalog.tableExists(self.qualified(table)) or self._recall(spark, table)
+
+    def _recall(self, spark: SparkSession, table: str) -> bool:
+        """Define the view again from the latest list of parts, if there is one."""
+        lists = sorted(name for name in files.names_in(spark, self.folder(table, "_parts")) if name[0] != ".")
+        if not lists:
+            return False
+        saved = json.loads(files.read_text(spark, self.folder(table, f"_parts/{lists[-1]}")))
+        schema, parts = T.StructType.fromJson(saved["schema"]), [Part(**part) for part in saved["parts"]]
+        self.ensure(spark)
+        for part in parts:
+            self._register(spark, table, part, schema)
+        self._define(spark, table, parts, schema, saved["notes"])
+        return True
 
     def read(self, spark: SparkSession, table: str) -> DataFrame:
+        self.exists(spark, table)
         return spark.table(self.qualified(table))
 
-    def parts(self, spark: SparkSession, table: str) -> list[Part]:
-        """The parts that readers see now, oldest first."""
+    def _property(self, spark: SparkSession, table: str, name: str) -> list:
         if not self.exists(spark, table):
             return []
-        found = spark.sql(f"SHOW TBLPROPERTIES {self.qualified(table)}").where(F.col("key") == PARTS).first()
-        return [Part(**part) for part in json.loads(found["value"])]
+        found = spark.sql(f"SHOW TBLPROPERTIES {self.qualified(table)}").where(F.col("key") == name).first()
+        return json.loads(found["value"]) if found else []
+
+    def notes(self, spark: SparkSession, table: str) -> list[str]:
+        """What jobs have noted about the table's present contents, such as columns masked later."""
+        return self._property(spark, table, NOTES)
+
+    def parts(self, spark: SparkSession, table: str) -> list[Part]:
+        """The parts that readers see now, oldest first."""
+        return [Part(**part) for part in self._property(spark, table, PARTS)]
 
     def folder(self, table: str, name: str) -> str:
         return f"{self.location}/{self.table_name(table)}/{name}"
@@ -128,26 +153,33 @@ class CatalogWarehouse:
         df.write.format(self.format).options(**self.options).save(path)
         return name
 
-    def _register(self, spark: SparkSession, table: str, name: str, schema: T.StructType) -> None:
-        part = self._part_table(table, name)
-        if not spark.catalog.tableExists(part):
-            spark.catalog.createTable(part, path=self.folder(table, name), source=self.format, schema=schema,
-                                      **self.options)
+    def _register(self, spark: SparkSession, table: str, part: Part, schema: T.StructType) -> None:
+        for name, columns in ((part.rows, schema), (part.keys, part.keys and T.StructType([schema[part.key]]))):
+            if name and not spark.catalog.tableExists(self._part_table(table, name)):
+                spark.catalog.createTable(self._part_table(table, name), path=self.folder(table, name),
+                                          source=self.format, schema=columns, **self.options)
 
-    def _publish(self, spark: SparkSession, table: str, parts: list[Part], schema: T.StructType) -> None:
+    def list_parts(self, spark: SparkSession, table: str, parts: list[Part], schema: T.StructType,
+                 notes: list[str] | None = None) -> None:
         """Let readers see exactly these parts (one catalog operation)."""
         self.ensure(spark)
-        for part in parts[-1:]:
-            if part.rows:
-                self._register(spark, table, part.rows, schema)
-            if part.keys:
-                self._register(spark, table, part.keys, T.StructType([schema[part.key]]))
-        self.define(spark, table, parts, self.combined(table, parts, schema))
+        notes = self.notes(spark, table) if notes is None else notes
+        self._register(spark, table, parts[-1], schema)
+        self._define(spark, table, parts, schema, notes)
+        number = len(files.names_in(spark, self.folder(table, "_parts")))
+        files.write_text(spark, self.folder(table, f"_parts/{number:09d}.json"), json.dumps(
+            {"schema": schema.jsonValue(), "parts": self._listed(parts), "notes": notes}))
 
-    def define(self, spark: SparkSession, table: str, parts: list[Part], query: str) -> None:
-        listed = json.dumps([{k: v for k, v in asdict(part).items() if v is not None} for part in parts])
-        spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(table)} TBLPROPERTIES ({sql_literal(PARTS)} = {sql_literal(listed)}) "
-                  f"AS {query}")
+    @staticmethod
+    def _listed(parts: list[Part]) -> list[dict]:
+        return [{k: v for k, v in asdict(part).items() if v is not None} for part in parts]
+
+    def _define(self, spark: SparkSession, table: str, parts: list[Part], schema: T.StructType,
+                notes: list[str]) -> None:
+        held = {PARTS: self._listed(parts), NOTES: notes}
+        properties = ", ".join(f"'{name}' = {sql_literal(json.dumps(value))}" for name, value in held.items())
+        spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(table)} TBLPROPERTIES ({properties}) "
+                  f"AS {self.combined(table, parts, schema)}")
 
     def combined(self, table: str, parts: list[Part], schema: T.StructType) -> str:
         """SQL that reads the rows of all parts which no later part replaces."""
@@ -157,6 +189,7 @@ class CatalogWarehouse:
         for at, part in enumerate(parts):
             if part.rows:
                 gone = [f"NOT coalesce({later.replaces}, false)" for later in parts[at + 1:] if later.replaces]
+                gone += [part.refresh] if part.refresh else []
                 number = f", {at} AS `_part`" if keyed else ""
                 rows.append(f"SELECT {columns}{number} FROM {self._part_table(table, part.rows)}"
                             + (" WHERE " + " AND ".join(gone) if gone else ""))
@@ -170,7 +203,7 @@ class CatalogWarehouse:
         return f"SELECT {columns} FROM ({query})" if keyed else query
 
     def _add(self, spark: SparkSession, table: str, part: Part) -> None:
-        self._publish(spark, table, [*self.parts(spark, table), part], self.read(spark, table).schema)
+        self.list_parts(spark, table, [*self.parts(spark, table), part], self.read(spark, table).schema)
 
     def _conform(self, df: DataFrame, table: str) -> DataFrame:
         """The table's columns, by name and with its types."""
@@ -184,13 +217,13 @@ class CatalogWarehouse:
         """Append all rows; columns are matched by name.  A ``load`` that is already there is not added again."""
         spark = df.sparkSession
         if not self.exists(spark, table):
-            self._publish(spark, table, [Part(self._write(df, table), load=load)], df.schema)
+            self.list_parts(spark, table, [Part(self._write(df, table), load=load)], df.schema)
         elif load is None or not self.has_load(spark, table, load):
             self._add(spark, table, Part(self._write(self._conform(df, table), table), load=load))
 
-    def replace(self, df: DataFrame, table: str) -> None:
-        """Make ``df`` the table's whole contents."""
-        self._publish(df.sparkSession, table, [Part(self._write(df, table))], df.schema)
+    def replace(self, df: DataFrame, table: str, notes: tuple[str, ...] = ()) -> None:
+        """Make ``df`` the table's whole contents, and ``notes`` all that is noted about them."""
+        self.list_parts(df.sparkSession, table, [Part(self._write(df, table))], df.schema, list(notes))
 
     def stage(self, df: DataFrame, table: str) -> str:
         """Write rows as a new part that readers do not see yet; returns its folder."""
@@ -208,7 +241,7 @@ class CatalogWarehouse:
         if held and columns_of(schema) != columns_of(self.read(spark, table).schema):
             self.append(self.read_staged(spark, path), table)
             return
-        self._publish(spark, table, [*held, staged], schema)
+        self.list_parts(spark, table, [*held, staged], schema)
 
     def replace_range(self, table: str, column: str, lo, hi, source_rows: DataFrame, key: str | None = None) -> None:
         """Delete rows with lo < column <= hi and insert the source rows of that range.
@@ -257,7 +290,7 @@ class CatalogWarehouse:
             rows = self.read(spark, table)
             loads = [part.load for part in held if part.load]
             whole = Part(self._write(rows, table), load=loads[-1] if loads else None)
-            self._publish(spark, table, [whole], rows.schema)
+            self.list_parts(spark, table, [whole], rows.schema)
 
     def read_all_versions(self, spark: SparkSession, table: str) -> DataFrame:
         """The rows of every part on disk, those no longer in use included."""
@@ -272,7 +305,7 @@ class CatalogWarehouse:
         for path in sorted(self.written):
             if path.startswith(own) and path not in used:
                 spark.sql(f"DROP TABLE IF EXISTS {self._part_table(table, path[len(own):])}")
-                delete_own_folder(spark, path)
+                files.delete_own_folder(spark, path)
                 self.written.remove(path)
 
 
@@ -325,10 +358,10 @@ def version_report(spark: SparkSession, warehouse: CatalogWarehouse, table: str)
     report only lists them.  Listing runs on executors and reads no file contents.
     """
     used = [name for part in warehouse.parts(spark, table) for name in (part.rows, part.keys) if name]
-    files = list_files(spark, warehouse.folder(table, "")).where(~F.col("path").contains("/_"))
+    listed = files.list_files(spark, warehouse.folder(table, "")).where(~F.col("path").contains("/_"))
     version = F.regexp_extract("path", r"/([vk]-[0-9a-f]+)/", 1)
     current = F.col("version").isin(used)
-    return (files.groupBy(version.alias("version"))
+    return (listed.groupBy(version.alias("version"))
             .agg(F.count(F.lit(1)).alias("files"), F.sum("length").cast("long").alias("bytes"))
             .select(F.lit(table).alias("table_name"), "version", "files", "bytes",
                     current.alias("is_current"), (~current).alias("deletable")))

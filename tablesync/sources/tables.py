@@ -5,13 +5,16 @@ table through one connection; that is the main scaling problem of a naive
 replication job.  :func:`read_table` turns a :class:`RangeSplit` into Spark's
 ``partitionColumn``/``lowerBound``/``upperBound``/``numPartitions`` options, or
 into one ``predicates`` entry per range when explicit (balanced) split points
-are given.  File sources are already split by Spark into byte ranges, so a
-split is not needed there and is ignored.
+are given.  File sources are already split by Spark into byte ranges and ignore
+a split, but :func:`read_ranges` reads any source range by range.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tablesync.operators.ordered import quantile_bounds
 from tablesync.specs import RangeSplit, Source
@@ -63,6 +66,13 @@ def jdbc_bounds(spark: SparkSession, source: Source, table: str, column: str) ->
     return row[0], row[1]
 
 
+def newest_value(spark: SparkSession, source: Source, table: str, column: str):
+    """The largest value of ``column`` that the source shows now; a database works it out itself."""
+    if source.format == "jdbc":
+        return jdbc_bounds(spark, source, table, column)[1]
+    return read_table(spark, source, table).agg(F.max(column)).first()[0]
+
+
 def range_predicates(column: str, bounds: tuple[int, ...], quote: str = '"') -> list[str]:
     """One WHERE clause per range; NULL keys go to the first range.
 
@@ -119,6 +129,19 @@ def _read_jdbc(spark: SparkSession, source: Source, table: str,
             .option("numPartitions", str(max(1, split.num_partitions))).load())
 
 
+def read_ranges(spark: SparkSession, source: Source, table: str, split: RangeSplit) -> DataFrame:
+    """All rows, read as the half-open ranges between ``split.bounds``, each by its own condition.
+
+    The first range has no lower and the last no upper bound, and rows without
+    a key belong to the first, so each row is read exactly once.
+    """
+    if source.format == "jdbc":
+        return read_table(spark, source, table, split)
+    whole = read_table(spark, source, table)
+    ranges = [whole.where(condition) for condition in range_predicates(split.column, split.bounds or (), "`")]
+    return reduce(DataFrame.unionAll, ranges)
+
+
 def read_tables(spark: SparkSession, source: Source, tables: list[str]) -> dict[str, DataFrame]:
     return {t: read_table(spark, source, t) for t in tables}
 

@@ -58,3 +58,10 @@ def run_duckdb(tables_dir: str, sql: str):
     cur = con.execute(sql)
     cols = [d[0] for d in cur.description]
     return cols, cur.fetchall()
+
+
+def forget_tables(spark, warehouse) -> None:
+    """Leave the catalog as a new session without a metastore finds it; the files stay."""
+    for database, kind in ((warehouse.database, "VIEW"), (f"{warehouse.database}__parts", "TABLE")):
+        for table in spark.catalog.listTables(database):
+            spark.sql(f"DROP {kind} {database}.{table.name}")

@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 import tempfile
 
-from pyspark.sql import functions as F
 
 from tablesync.plans.lake_jobs import flag_volume_anomalies
 from tablesync.streaming import changes as st
@@ -51,9 +50,9 @@ def test_entries_after_their_window_closed_are_dropped(spark):
     st.hourly_volumes_with_lateness(st.read_feed(spark, landing, schema), out, ckpt)
     late.coalesce(1).write.mode("append").parquet(landing)
     st.hourly_volumes_with_lateness(st.read_feed(spark, landing, schema), out, ckpt)
-    got = {(r.window_start, r.op): r.changes for r in spark.read.parquet(out).collect()}
+    got = {(r.window_start, r.op): r.changes for r in st.read_hours(spark, out).collect()}
     assert got[(t, "U")] == 1
     assert got[(t + dt.timedelta(hours=2), "U")] == 1
     assert got[(t + dt.timedelta(hours=3), "U")] == 1
-    assert sum(got.values()) == 3
-    assert spark.read.parquet(out).where(F.col("changes") < 0).count() == 0
+    assert got[(t + dt.timedelta(hours=6), "I")] == 1                  # still open at the end
+    assert sum(got.values()) == 4

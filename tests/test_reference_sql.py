@@ -12,6 +12,8 @@ from tablesync.plans import quality_jobs as qj
 from tablesync.plans import quality_sql as qsql
 from tablesync.plans import replication_jobs as rep
 from tablesync.plans import replication_sql as rsql
+from tablesync.plans import upkeep_jobs as uj
+from tablesync.plans import upkeep_sql as usql
 from tests.compare import assert_same_rows
 from tests.conftest import data_dir, run_duckdb
 
@@ -72,6 +74,9 @@ CASES = {
     "shared_phone_clusters": (pj.shared_phone_clusters, psql.HOUSEHOLDS_SQL),
     "patient_record_export": (pj.patient_record_export, psql.SUBJECT_RECORDS_SQL),
     "patient_erasure": (pj.patient_erasure, psql.ERASURE_REPORT_SQL),
+    "appointment_star_load": (uj.appointment_star_load, usql.APPOINTMENT_FACTS_SQL),
+    "replicate_in_ranges": (uj.replicate_in_ranges, usql.APPOINTMENTS_IN_BOTH_SINKS_SQL),
+    "hold_unclassified_columns": (uj.hold_unclassified_columns, usql.DELIVERED_COLUMNS_SQL),
 }
 
 

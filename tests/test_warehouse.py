@@ -116,7 +116,7 @@ def test_changes_write_in_proportion_to_the_change(spark):
         wh.delete_keys("t", spark.createDataFrame([(7,), (9,)], "id long"), "id")
         wh.change("t", frame([(7, 7, "again")]), spark.createDataFrame([(11,)], "id int"), "id")
         rows = {i: r for i, r in rows.items() if i not in (9, 11)} | {7: (7, 7, "again")}
-        assert _bytes(wh, "t") - base < base / 20
+        assert _bytes(wh, "t") - base < base / 10
         for _ in range(2):
             assert sorted(map(tuple, wh.read(spark, "t").collect())) == sorted(rows.values())
             wh.fold(spark, "t")
