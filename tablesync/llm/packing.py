@@ -13,7 +13,7 @@ from __future__ import annotations
 import base64
 import os
 import zlib
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -34,22 +34,36 @@ SPLIT = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"""
          r"""|\s+(?!\S)|\s+""")
 VOCABULARY = "byte_bpe_50k.tiktoken"
 
+TOKENIZER = "byte_bpe_50k.json"
+
 _encoders: dict = {}
 
 
-def encoder(folder: str):
-    """The byte-level BPE encoder of a tokenizer folder, built once a worker process.
+def encoder(folder: str) -> Callable[[str], np.ndarray]:
+    """A function that gives a text's ids by the folder's tokenizer, built once a worker process.
 
-    The rank file holds the same vocabulary as ``byte_bpe_50k.json`` and gives
-    the same ids several times faster.  Special tokens' names are plain text.
+    The rank file holds the same vocabulary as the tokenizer's own and gives the
+    same ids several times faster.  Its split pattern fails on hundreds of
+    thousands of blanks in a row; such a text goes to the tokenizer itself.
     """
     if folder not in _encoders:
         import tiktoken
+        from tokenizers import Tokenizer
 
         with open(os.path.join(folder, VOCABULARY), "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        _encoders[folder] = tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=ranks,
-                                              special_tokens={})
+        tokenizer = Tokenizer.from_file(os.path.join(folder, TOKENIZER))
+        special = {token.content: id for id, token in tokenizer.get_added_tokens_decoder().items()}
+        fast = tiktoken.Encoding("byte_bpe", pat_str=SPLIT, special_tokens=special,
+                                 mergeable_ranks={t: r for t, r in ranks.items() if r not in special.values()})
+
+        def encode(text: str) -> np.ndarray:
+            try:
+                return fast.encode_to_numpy(text, allowed_special="all")
+            except ValueError:
+                return np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
+
+        _encoders[folder] = encode
     return _encoders[folder]
 
 
@@ -70,11 +84,11 @@ def token_pieces(docs: DataFrame, tokenizer_dir: str | None = None,
     id_type = docs.schema["doc_id"].dataType.simpleString()
 
     def pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(folder).encode_to_numpy
+        encode = encoder(folder)
         for batch in batches:
             rows, starts, lengths, numbers, sums, ids = [], [], [], [], [], []
             for row, text in enumerate(batch.column(1)):
-                tokens = encode(text.as_py() or "", disallowed_special=()).astype("<u4").tobytes()
+                tokens = encode(text.as_py() or "").astype("<u4").tobytes()
                 tokens += SEPARATOR
                 for number, (start, length) in enumerate(cut(len(tokens) // 4, capacity)):
                     own = tokens[4 * start:4 * (start + length)]

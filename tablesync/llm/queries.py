@@ -81,7 +81,7 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What remains of each document without any passage of 400 bytes found elsewhere."""
     docs = _table(spark, folder, "documents").select("doc_id", "text")
     return repeats.without_repeats(docs, keep_first=False).select(
-        "doc.doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256")
+        "doc.doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", F.col("kept").alias("text"))
 
 
 def embedding_classes(spark: SparkSession, folder: str) -> DataFrame:

@@ -29,12 +29,17 @@ def path_of(url: Column) -> Column:
 
 
 def page_name(url: Column) -> Column:
-    """The URL without its fragment, which servers never see."""
-    return F.substring_index(url, "#", 1)
+    """The URL without its fragment, which servers never see, and with scheme and host lower-cased.
+
+    A ``#`` before the first ``://`` begins no fragment, as the host comes after it.
+    """
+    site = F.regexp_extract(url, r"(?s)^.*?://[^/?#]*", 0)
+    return F.concat(F.translate(site, UPPER, LOWER),
+                    F.substring_index(F.substring(url, F.length(site) + 1, F.length(url)), "#", 1))
 
 
 def page_links(pages: DataFrame) -> DataFrame:
-    """(url, target) of every canonical link and refresh redirect in the pages' HTML.
+    """(url, target) of every canonical link and refresh redirect in the pages' HTML, ``&amp;`` read as ``&``.
 
     Relative targets are resolved against the page's host or folder.
     """
@@ -45,6 +50,7 @@ def page_links(pages: DataFrame) -> DataFrame:
         F.regexp_extract("html", r"(?i)<meta\b[^>]*\bhttp-equiv\s*=\s*[\"']?refresh\b[^>]*>", 0),
         r"(?i)\burl\s*=\s*[\"']?([^\"'\s>]+)", 1)
     found = (pages.select("url", F.explode(F.array(canonical, refresh)).alias("_to"))
+             .withColumn("_to", F.replace("_to", F.lit("&amp;"), F.lit("&")))
              .where("url IS NOT NULL AND _to <> ''"))
     scheme = F.regexp_extract("url", r"^[^:/?#]+:", 0)
     site = F.regexp_extract("url", r"^[^:/?#]+://[^/?#]*", 0)

@@ -44,15 +44,15 @@ def with_revisits(pages: DataFrame, key: str, payload: Column,
     """Add digest, payload_bytes and refers_to, the record that holds an equal payload.
 
     Of equal payloads of at least ``least`` bytes, the record with the largest
-    key is stored and the others refer to it.  Records with a NULL key are
-    stored; NULL payloads are empty.
+    key is stored and the others refer to it, those with a NULL key too.  If no
+    key is known, all are stored.  NULL payloads are empty.
     """
     rows = pages.withColumn("payload", F.encode(F.coalesce(payload, F.lit("")), "UTF-8"))
     rows = rows.withColumn("digest", F.sha1("payload"))
     shared = (rows.where(F.octet_length("payload") >= least).groupBy("digest")
               .agg(F.max(key).alias("_holder"), F.count("*").alias("_n")).where("_n > 1")
               .select("digest", "_holder"))
-    refers = F.when(F.col(key) != F.col("_holder"), F.col("_holder"))
+    refers = F.when(~F.col(key).eqNullSafe(F.col("_holder")), F.col("_holder"))
     return rows.join(shared, "digest", "left").withColumn("refers_to", refers).drop("_holder")
 
 

@@ -19,10 +19,9 @@ def made_up_texts(count: int) -> list[str]:
 
 
 def test_pieces_hold_the_tokenizer_s_ids_and_pack_gaplessly(spark):
-    texts = [None, "", "   ", *made_up_texts(60)]
+    texts = [None, "", "   ", " " * 1_000_000 + "x", "a" + "\n" * 1_000_000, *made_up_texts(60)]
     docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, piece string")
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     ids = {i: np.array(tokenizer.encode(t or "", add_special_tokens=False).ids + [0], "<u4") for i, t in enumerate(texts)}
     places, lengths = defaultdict(list), defaultdict(int)
     for row in pack_documents(docs).collect():

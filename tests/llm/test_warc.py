@@ -30,7 +30,7 @@ def test_round_trip(spark):
         key = int(row.key) if row.key else None
         payload = texts[key]
         assert (row.payload_bytes, row.payload_digest) == (len(payload), hashlib.sha1(payload).hexdigest())
-        if key in (1, 2):
+        if key in (1, 2, None):
             assert (row.record_type, row.refers_to, row.payload) == ("revisit", "9", None)
         else:
             assert (row.record_type, row.refers_to, bytes(row.payload)) == ("response", None, payload)
