@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 
 from tablesync.config import new_run_id
 from tablesync.operators import changes as ch
+from tablesync.operators.masking import apply_policy
 from tablesync.operators.register import classed_columns, released
-from tablesync.plans.clinic_db import PRIVATE_TABLES, clinic_sources, load, new_area
+from tablesync.plans.clinic_db import (KEYS, PRIVATE_TABLES, REPLICATED_TABLES, clinic_sources, load, mask_policy,
+                                       new_area)
 from tablesync.plans.star import appointment_star
 from tablesync.sinks.lake import stage
 from tablesync.sinks.together import TableGroup
@@ -77,3 +79,33 @@ def hold_unclassified_columns(spark: SparkSession, tables_dir: str) -> DataFrame
                 sink.replace(rows, table)
                 parts.append(_delivered(sink.read(spark, table), classes[table], run_no, table, name))
     return reduce(DataFrame.unionByName, parts)
+
+
+def chosen_patients(patients: DataFrame, fraction: float, seed: int) -> DataFrame:
+    """Each patient with the given probability, by a hash of the id and the seed: reruns choose alike."""
+    share = F.pmod(F.xxhash64("patient_id", F.lit(seed)), F.lit(1 << 40)) / float(1 << 40)
+    return patients.where(share < fraction)
+
+
+def masked_development_copy(spark: SparkSession, tables_dir: str, fraction: float = 0.05,
+                            seed: int = 1) -> DataFrame:
+    """A small masked copy of all tables in which references still find their rows; ids and masks read back."""
+    area = new_area(spark, "development")
+    tables = {t: apply_policy(load(spark, tables_dir, t), mask_policy(t)) for t in REPLICATED_TABLES}
+    copy = area.warehouse
+
+    def keep(table: str, column: str, named: DataFrame) -> None:
+        copy.replace(tables[table].join(named.toDF(column).distinct(), column, "left_semi"), table)
+
+    copied = lambda table, column: copy.read(spark, table).select(column)
+    copy.replace(chosen_patients(tables["patient_profiles"], fraction, seed), "patient_profiles")
+    for table in ("patient_contacts", "appointments"):
+        keep(table, "patient_id", copied("patient_profiles", "patient_id"))
+    keep("practitioners", "practitioner_id", copied("appointments", "practitioner_id"))
+    keep("clinics", "clinic_id", copied("appointments", "clinic_id").union(copied("practitioners", "clinic_id"))
+         .union(copied("patient_profiles", "home_clinic_id")))
+    masks = {"patient_contacts": ("mobile", "telephone"), "patient_profiles": ("firstname", "lastname")}
+    return reduce(DataFrame.unionByName, [
+        copy.read(spark, t).select(F.lit(t).alias("table_name"), F.col(KEYS[t]).alias("id"), *[
+            (F.col(masks[t][i]) if t in masks else F.lit(None).cast("int")).alias(name)
+            for i, name in enumerate(("masked_a", "masked_b"))]) for t in REPLICATED_TABLES])
