@@ -1,11 +1,10 @@
 """Order-based computations over a whole table without a single-task window.
 
 A window with no partition key runs in one task; on a large table that task
-holds every row.  These helpers split the ordering column into range buckets
-whose boundaries come from an approximate-quantile sketch (a fixed number of
-values, independent of the data size), do the per-row work inside each bucket
-in parallel, and carry what crosses bucket borders through a table with one
-row per bucket.
+holds every row.  These helpers range-partition the rows by the ordering
+column, do the per-row work inside each partition in parallel, and carry what
+crosses the partitions' borders through a table with one row per partition.
+The plan is the same for any number of rows.
 """
 
 from __future__ import annotations
@@ -15,9 +14,10 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tablesync.config import ensure_checkpoint_dir
 from tablesync.functions.timeutil import literal
 
-# Rows per range bucket that one task sorts comfortably.
+# Rows per range partition that one task sorts comfortably.
 ROWS_PER_BUCKET = 2_000_000
 
 
@@ -62,17 +62,26 @@ def default_buckets(df: DataFrame, rows: int | None = None) -> int:
     return max(base, math.ceil(rows / ROWS_PER_BUCKET))
 
 
+def range_parts(df: DataFrame, order_col: str, part: str, parts: int | None = None) -> DataFrame:
+    """The rows with the number of their range partition: higher numbers hold larger ``order_col``.
+
+    Equal values share a partition.  The rows are stored, so that a retried task
+    finds them in the same partition again.
+    """
+    n = parts or default_buckets(df, df.count())
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.repartitionByRange(n, order_col).withColumn(part, F.spark_partition_id()).checkpoint(eager=True)
+
+
 def prior_max(df: DataFrame, order_col: str, value_col: str, out_col: str,
               buckets: int | None = None) -> DataFrame:
     """Add the largest ``value_col`` among rows with a smaller ``order_col``.
 
-    ``order_col`` must be unique.  Rows are cut into range buckets; within a
-    bucket a window (partitioned by bucket) gives the running maximum, and a
-    table with one row per bucket gives the maximum of all earlier buckets.
+    ``order_col`` must be unique.  Within a range partition a window gives the
+    running maximum, and a table with one row per partition gives the maximum of
+    all earlier ones.
     """
-    n = buckets or default_buckets(df, df.count())
-    bounds = quantile_bounds(df, order_col, n)
-    b = df.withColumn("_bucket", bucket_of(order_col, bounds))
+    b = range_parts(df, order_col, "_bucket", buckets)
     per_bucket = b.groupBy("_bucket").agg(F.max(value_col).alias("_bmax"))
     earlier = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_bucket.select("_bucket", F.max("_bmax").over(earlier).alias("_before"))
@@ -87,13 +96,10 @@ def prior_max(df: DataFrame, order_col: str, value_col: str, out_col: str,
 def kth_smallest(df: DataFrame, column: str, k: int, buckets: int | None = None):
     """The k-th smallest (1-based) non-NULL value of ``column``, exactly.
 
-    Bucket counts locate the bucket holding rank k; only that bucket's rows
+    The partitions' row counts locate the one holding rank k; only its rows
     are ranked.
     """
-    vals = df.select(column).where(F.col(column).isNotNull())
-    n = buckets or default_buckets(df, vals.count())
-    bounds = quantile_bounds(vals, column, n)
-    b = vals.withColumn("_bucket", bucket_of(column, bounds))
+    b = range_parts(df.select(column).where(F.col(column).isNotNull()), column, "_bucket", buckets)
     counts = sorted((r["_bucket"], r["n"]) for r in
                     b.groupBy("_bucket").agg(F.count(F.lit(1)).alias("n")).collect())
     seen = 0
@@ -126,14 +132,12 @@ def numbered_within(df: DataFrame, key: str, order_col: str, value_col: str,
 
     A window partitioned by ``key`` alone would sort a key holding a large
     share of the rows in one task.  Here each key's rows are further split by
-    global range buckets of ``order_col``; ranks and successors are taken
-    inside each (key, bucket), and a summary with at most one row per bucket
-    of a key carries counts and first values across buckets.  ``order_col``
+    range partitions of ``order_col``; ranks and successors are taken inside
+    each (key, partition), and a summary with at most one row per partition
+    of a key carries counts and first values across them.  ``order_col``
     must be unique within a key.
     """
-    n = buckets or default_buckets(df, df.count())
-    bounds = quantile_bounds(df, order_col, n)
-    b = df.withColumn("_sub", bucket_of(order_col, bounds))
+    b = range_parts(df, order_col, "_sub", buckets)
     local = Window.partitionBy(key, "_sub").orderBy(order_col)
     rows = (b.withColumn("_local_rank", F.row_number().over(local))
             .withColumn("_local_next", F.lead(value_col).over(local)))

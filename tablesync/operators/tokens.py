@@ -35,7 +35,13 @@ def issue_tokens(values: DataFrame, vault: CatalogWarehouse, table: str) -> int:
 
 def tokenize(df: DataFrame, column: str, vault: CatalogWarehouse, table: str,
              out: str) -> DataFrame:
-    """Replace ``column`` by its vault token (NULL stays NULL)."""
+    """Replace ``column`` by its vault token (NULL stays NULL).
+
+    Rows without a value get varying join keys that match no token, so they do
+    not meet in one task.
+    """
     spark = df.sparkSession
     tokens = vault.read(spark, table).select(F.col("value").alias("_v"), F.col("token").alias(out))
-    return df.join(tokens, F.col(column) == F.col("_v"), "left").drop("_v")
+    value = F.col(column)
+    spread = F.coalesce(value, F.concat(F.lit("no value "), F.xxhash64(*df.columns).cast("string")))
+    return df.join(tokens, (spread == F.col("_v")) & value.isNotNull(), "left").drop("_v")

@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import random
 
+from pyspark.sql import functions as F
+
 from tablesync.operators.graph import component_sizes, linked_components
 from tablesync.operators.ordered import kth_smallest, prior_max, quantile_bounds
 
@@ -103,3 +105,10 @@ def test_numbering_within_a_hot_key(spark):
         for i, (o, v) in enumerate(items):
             nxt = items[i + 1][1] if i + 1 < len(items) else None
             assert got[(k, o)] == (i + 1, nxt)
+
+
+def test_plans_do_not_grow_with_the_number_of_partitions(spark):
+    df = spark.range(5000).withColumn("v", F.col("id") % 97)
+    plans = [prior_max(df, "id", "v", "pm", buckets=n)._jdf.queryExecution().optimizedPlan().toString()
+             for n in (3, 300)]
+    assert abs(len(plans[0]) - len(plans[1])) < 200
