@@ -139,7 +139,7 @@ class Mixer:
 
     def know(self, counts: np.ndarray) -> None:
         """Take the log odds from other counts; what was learned about trusting them stays."""
-        self.odds = np.log((counts[:, 1] + np.float32(0.1)) / (counts[:, 0] + np.float32(0.1)))
+        self.odds = np.log((counts[:, 1] + 0.1) / (counts[:, 0] + 0.1)).astype(np.float32)
 
     def __getstate__(self) -> dict:
         """Travels with the log odds in half precision, which halves the table."""

@@ -93,17 +93,17 @@ def slot_counts(texts: DataFrame, code: ByteCode, tasks: int) -> np.ndarray:
         sums: dict[int, np.ndarray] = {}
         for batch in batches:
             for part, counts in zip(batch.column(0).to_pylist(), batch.column(1)):
-                own = np.frombuffer(zlib.decompress(counts.as_py()), np.uint32)
+                own = np.frombuffer(zlib.decompress(counts.as_py()), np.uint32).astype(np.uint64)
                 sums[part] = sums[part] + own if part in sums else own
         for part, counts in sums.items():
             yield pa.RecordBatch.from_pydict({"part": pa.array([part], pa.int32()), "counts": pa.array(
                 [zlib.compress(counts.tobytes(), 1)], pa.binary())})
 
     kinds = "part int, counts binary"
-    whole = np.zeros((CONTEXTS * 2 * SLOTS // CELLS, CELLS), np.uint32)
+    whole = np.zeros((CONTEXTS * 2 * SLOTS // CELLS, CELLS), np.uint64)
     summed = texts.select("text").coalesce(tasks).mapInArrow(count, kinds).repartition("part").mapInArrow(add_up, kinds)
     for part, counts in summed.collect():                       # a fixed number of rows
-        whole[part] = np.frombuffer(zlib.decompress(counts), np.uint32)
+        whole[part] = np.frombuffer(zlib.decompress(counts), np.uint64)
     return whole.reshape(CONTEXTS, 2, SLOTS)
 
 
