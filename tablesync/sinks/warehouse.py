@@ -221,9 +221,9 @@ class CatalogWarehouse:
         elif load is None or not self.has_load(spark, table, load):
             self._add(spark, table, Part(self._write(self._conform(df, table), table), load=load))
 
-    def replace(self, df: DataFrame, table: str, notes: tuple[str, ...] = ()) -> None:
+    def replace(self, df: DataFrame, table: str, notes: tuple[str, ...] = (), load: str | None = None) -> None:
         """Make ``df`` the table's whole contents, and ``notes`` all that is noted about them."""
-        self.list_parts(df.sparkSession, table, [Part(self._write(df, table))], df.schema, list(notes))
+        self.list_parts(df.sparkSession, table, [Part(self._write(df, table), load=load)], df.schema, list(notes))
 
     def stage(self, df: DataFrame, table: str) -> str:
         """Write rows as a new part that readers do not see yet; returns its folder."""
