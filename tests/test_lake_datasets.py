@@ -85,16 +85,15 @@ def test_stream_upsert_is_order_independent(spark, small_dir):
 
 
 def test_fanout_replay_after_a_crash_writes_once(spark):
-    from tablesync.streaming.changes import MARKERS
     root = tempfile.mkdtemp()
     wh = CatalogWarehouse(database=_db(), location=f"{root}/wh")
     # Made-up contact rows for the test.
     rows = spark.createDataFrame([(1, 10), (2, 20)], "contact_id long, mobile int")
     landing = f"{root}/landing"
     rows.coalesce(1).write.parquet(landing)
-    # A previous attempt of batch 0 started and wrote its rows, then crashed.
-    wh.append(spark.createDataFrame([(0, "started")], MARKERS), "contacts__batches")
-    wh.append(rows.withColumn("_batch_id", F.lit(0).cast("long")), "contacts")
+    # One attempt of batch 0 crashed while its rows were written, the next one after they could be read.
+    wh.stage(rows, "contacts")
+    wh.append(rows, "contacts", load="batch 0")
     st.masked_fanout(st.read_feed(spark, landing, rows.schema), f"{root}/lake", wh, "contacts",
                      f"{root}/ckpt")
     got = sorted((r.contact_id, r.mobile) for r in wh.read(spark, "contacts").collect())

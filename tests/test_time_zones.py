@@ -57,6 +57,7 @@ def test_lateness_windows_in_another_zone(new_york):
     st.hourly_volumes_with_lateness(st.read_feed(new_york, f"{root}/landing", df.schema),
                                     f"{root}/out", f"{root}/ckpt")
     got = {(r.window_start, r.window_end, r.op): r.changes
-           for r in new_york.read.parquet(f"{root}/out").collect()}
+           for r in st.read_hours(new_york, f"{root}/out").collect()}
     start = dt.datetime(2025, 3, 9, 2, 0)
-    assert got == {(start, start + dt.timedelta(hours=1), "U"): 2}
+    last = dt.datetime(2025, 3, 9, 7, 0)
+    assert got == {(start, start + dt.timedelta(hours=1), "U"): 2, (last, last + dt.timedelta(hours=1), "I"): 1}
