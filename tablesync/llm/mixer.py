@@ -1,9 +1,10 @@
-"""A logistic mixing model over the bits of a text, computed on whole arrays at once.
+"""A logistic mixing model over the bits of words, computed on whole arrays at once.
 
 Each byte is coded by a prefix code that depends on the byte before it, so a
-text is a short sequence of bits.
+word is a short sequence of bits, the last of which code the space behind it.
 Several predictors guess the next one, each from hashed counts of the bits that
-followed its own context: the last few bytes, or the word so far.  The guesses
+followed its own context: the last few bytes of the word, or the word so far.
+No context reaches across a space, so a word costs the same bits wherever it stands.  The guesses
 are added up as log odds.  Their weights are chosen by a gate, namely how far
 into its word a byte stands and which of the longer contexts are known, and a
 last table refines the sum by how often bits came true at that gate and strength.
@@ -78,29 +79,25 @@ class ByteCode:
         self.nodes, self.bits = steps[:, 0] * np.uint32(0x85EBCA6B), steps[:, 1].astype(bool)
 
 
-def contexts_of(data: np.ndarray, at: int, stop: int) -> tuple[list[np.ndarray], np.ndarray]:
-    """A hash of each context of the bytes from ``at`` to ``stop`` of one text, and their gates.
-
-    Zeros stand before the text.
-    """
-    most = max(ORDERS)
-    lead = np.zeros(max(0, most - at), np.uint8)
-    held = np.concatenate([lead, data[max(0, at - most):stop]]).astype(np.uint32)
-    count, hashes = stop - at, []
-    rolled = np.zeros(count, np.uint32)
-    for back in range(1, most + 1):
-        rolled = (rolled + held[most - back:most - back + count] + np.uint32(1)) * np.uint32(FACTOR)
+def contexts_of(own: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
+    """A hash of each context of every byte, and its place in the word; zeros stand before a word."""
+    count = len(own)
+    places = np.arange(count)
+    first = np.maximum.accumulate(np.concatenate([[0], np.where(own[:-1] == SPACE, places[1:], 0)]))
+    inside = places - first
+    own = own.astype(np.uint32) + np.uint32(1)
+    hashes, rolled = [], np.zeros(count, np.uint32)
+    for back in range(1, max(ORDERS) + 1):
+        rolled[back:] += own[:-back] * (inside[back:] >= back)
+        rolled *= np.uint32(FACTOR)
         rolled ^= rolled >> np.uint32(15)
         if back in ORDERS:
             hashes.append(rolled + np.uint32(back))
     # The word so far: a difference of running sums, shifted to the word's start.
-    own = held[most:]
-    sums = np.concatenate([np.zeros(1, np.uint32), np.cumsum((own + 1) * POWERS[:count], dtype=np.uint32)])[:-1]
-    places = np.arange(count)
-    first = np.maximum.accumulate(np.concatenate([[0], np.where(own[:-1] == SPACE, places[1:], 0)]))
+    sums = np.concatenate([np.zeros(1, np.uint32), np.cumsum(own * POWERS[:count], dtype=np.uint32)])[:-1]
     word = (sums - sums[first]) * INVERSES[first]
     hashes.append((word ^ word >> np.uint32(15)) * np.uint32(FACTOR))
-    return hashes, np.minimum(places - first, PLACES - 1)
+    return hashes, np.minimum(inside, PLACES - 1)
 
 
 def decisions(text: bytes, code: ByteCode) -> Iterator[tuple[list[np.ndarray], np.ndarray, np.ndarray]]:
@@ -113,7 +110,7 @@ def decisions(text: bytes, code: ByteCode) -> Iterator[tuple[list[np.ndarray], n
             stop = text.rfind(b" ", at, stop) + 1 or stop
         own = pairs_of(data, at, stop)
         lengths = code.lengths[own]
-        hashes, places = contexts_of(data, at, stop)
+        hashes, places = contexts_of(data[at:stop])
         step = np.repeat(code.starts[own] - np.cumsum(lengths) + lengths, lengths)
         step += np.arange(len(step))
         nodes, slots = code.nodes[step], []

@@ -1,17 +1,20 @@
 """Score documents by how well a language model, learned from the corpus, predicts them.
 
-The model (see ``mixer``) is learned from every training document.  Three parts
-of four feed the predictors' hashed counts, which tasks add up on their own
-stretch of the corpus and Spark sums by slot; the fourth part teaches how far
-to trust them, task by task, and the tasks' weights are averaged.  Then its own
-counts are added, so that scores rest on all training text.  The model's size
-is fixed, so it can be sent to all tasks.
-
-Word frequencies have no such bound.  Documents are dealt into blocks; each
-block asks for the corpus counts of the words that it holds, and is scored
-together with the answer.  A word's probability is the mean of what the mixed
-bit predictors and the word frequencies give it, so that common words are not
-spelled out at a loss and new ones still can be.
+The model knows three things, each from all training documents: how often a
+word follows the one before it, how often it occurs at all, and how words are
+spelled.  A pair of words is trusted the more, the oftener its first word was
+seen; otherwise the word's own frequency decides, and a share for new words goes
+to the spelling model (see ``mixer``), so that every possible text has a probability.
+
+Counts of words and pairs have no bound.  Documents are dealt into blocks; each
+block asks for the corpus counts of the words and pairs that it holds, and is
+scored together with the answer.  Pairs travel as 64-bit hashes, many in a row.
+
+The spelling model serves new words, so it learns from every distinct training
+word once, however common.  Three words of four feed the predictors' hashed
+counts; the fourth teaches how far to trust them, task by task, and the tasks'
+weights are averaged.  Then its own counts are added.  That model's size is
+fixed, so it can be sent to all tasks.
 """
 
 from __future__ import annotations
@@ -19,10 +22,12 @@ from __future__ import annotations
 import math
 import zlib
 from collections import Counter, defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -31,36 +36,35 @@ from tablesync.llm.mixer import CONTEXTS, SLOTS, ByteCode, Mixer, decisions, pai
 from tablesync.llm.text import lower_words_of, saved
 
 BLOCK_BYTES = 12 << 20         # text that is scored with one list of word counts
-COUNT_BYTES = 32 << 20         # text whose bits a task counts before it hands over its table
+COUNT_BYTES = 6 << 20          # words whose bits a task counts before it hands over its table
 CELLS = 1 << 15                # counts that travel in one row
 AT_ONCE = 1 << 22              # bits that are counted at a time
 END = b""                      # the token that ends every text
 
 
-def line(text: str | None) -> bytes:
-    """A text as the model reads it: lower-case words, one space between, a line feed at the end."""
-    return b" ".join(lower_words_of(text)) + b"\n"
+def spelled(words: Iterable[bytes]) -> bytes:
+    """Words as the spelling model reads them: a space before and after each."""
+    return b" ".join([b"", *words, b""])
 
 
-def pair_counts(texts: DataFrame) -> np.ndarray:
+def byte_pairs(words: DataFrame) -> np.ndarray:
     """How often each byte follows each other: [before, byte]."""
     def work(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(1 << 16, np.int64)
         for batch in batches:
-            for text in batch.column(0):
-                data = np.frombuffer(line(text.as_py()), np.uint8)
-                np.add.at(total, pairs_of(data, 0, len(data)), 1)
+            data = np.frombuffer(spelled(batch.column(0).to_pylist()), np.uint8)
+            total += np.bincount(pairs_of(data, 0, len(data)), minlength=1 << 16)
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_pydict({"pair": used.astype(np.int32), "n": total[used]})
 
     counts = np.zeros(1 << 16, np.int64)
-    for pair, n in texts.select("text").mapInArrow(work, "pair int, n long").groupBy("pair").sum("n").collect():
+    for pair, n in words.select("word").mapInArrow(work, "pair int, n long").groupBy("pair").sum("n").collect():
         counts[pair] = n
     return counts.reshape(256, 256)
 
 
-def slot_counts(texts: DataFrame, code: ByteCode, tasks: int) -> np.ndarray:
-    """Zeros and ones after every hashed context, over all texts: [context, bit, slot]."""
+def slot_counts(words: DataFrame, code: ByteCode, tasks: int) -> np.ndarray:
+    """Zeros and ones after every hashed context, over all words: [context, bit, slot]."""
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros((CONTEXTS, 2 * SLOTS), np.uint32)
         held: list[list[np.ndarray]] = [[] for _ in totals]
@@ -73,15 +77,14 @@ def slot_counts(texts: DataFrame, code: ByteCode, tasks: int) -> np.ndarray:
                     places.clear()
 
         for batch in batches:
-            for text in batch.column(0):
-                for slots, _, bits in decisions(line(text.as_py()), code):
-                    ones = bits * np.int32(SLOTS)
-                    for places, slot in zip(held, slots):
-                        places.append(slot.astype(np.int32) + ones)
-                    size += len(bits)
-                    if size > AT_ONCE:
-                        add()
-                        size = 0
+            for slots, _, bits in decisions(spelled(batch.column(0).to_pylist()), code):
+                ones = bits * np.int32(SLOTS)
+                for places, slot in zip(held, slots):
+                    places.append(slot.astype(np.int32) + ones)
+                size += len(bits)
+                if size > AT_ONCE:
+                    add()
+                    size = 0
         add()
         cells = totals.reshape(-1, CELLS)
         for at in range(len(cells)):
@@ -101,44 +104,122 @@ def slot_counts(texts: DataFrame, code: ByteCode, tasks: int) -> np.ndarray:
 
     kinds = "part int, counts binary"
     whole = np.zeros((CONTEXTS * 2 * SLOTS // CELLS, CELLS), np.uint64)
-    summed = texts.select("text").coalesce(tasks).mapInArrow(count, kinds).repartition("part").mapInArrow(add_up, kinds)
+    summed = words.select("word").coalesce(tasks).mapInArrow(count, kinds).repartition("part").mapInArrow(add_up, kinds)
     for part, counts in summed.collect():                       # a fixed number of rows
         whole[part] = np.frombuffer(zlib.decompress(counts), np.uint64)
     return whole.reshape(CONTEXTS, 2, SLOTS)
 
 
-def fit(texts: DataFrame) -> Mixer:
-    """Learn the model from rows of text and teaches (whether the row teaches the weights)."""
-    spark = texts.sparkSession
-    seen = pair_counts(texts)
+def fit(words: DataFrame) -> Mixer:
+    """Learn to spell from rows of word and teaches (whether the row teaches the weights)."""
+    spark = words.sparkSession
+    seen = byte_pairs(words)
     code = ByteCode(seen)
     tasks = math.ceil(int(seen.sum()) / COUNT_BYTES) or 1
-    counts = slot_counts(texts.where("NOT teaches"), code, tasks)
+    counts = slot_counts(words.where("NOT teaches"), code, tasks)
     model = Mixer(code, counts)
     sent = spark.sparkContext.broadcast(model)
 
     def learn(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own, size = sent.value.copy(), 0
         for batch in batches:
-            for text in batch.column(0):
-                text = line(text.as_py())
-                own.learn(text)
-                size += len(text)
+            text = spelled(batch.column(0).to_pylist())
+            own.learn(text)
+            size += len(text)
         yield pa.RecordBatch.from_pydict({"size": pa.array([size], pa.int64()), "state": pa.array(
             [(own.state() * size).tolist()], pa.list_(pa.float64()))})
 
-    taught = texts.where("teaches").select("text").coalesce(tasks).mapInArrow(learn, "size long, state array<double>")
+    taught = words.where("teaches").select("word").coalesce(tasks).mapInArrow(learn, "size long, state array<double>")
     taught = saved(taught)
     total = taught.agg(F.sum("size")).first()[0]
     if total:
         sums = taught.select(F.posexplode("state")).groupBy("pos").agg(F.sum("col")).orderBy("pos").collect()
         model.restore(np.array([value for _, value in sums]) / total)
-        counts += slot_counts(texts.where("teaches"), code, tasks)
+        counts += slot_counts(words.where("teaches"), code, tasks)
         model.know(counts)
     sent.destroy()
     return model
 
 
+class Hashes(dict):
+    """The 64-bit hash of each word asked for."""
+
+    def __missing__(self, word: bytes) -> int:
+        return self.setdefault(word, xxhash.xxh64_intdigest(word))
+
+
+class Numbers(dict):
+    """Numbers words from 0 in the order in which they are asked for."""
+
+    def __missing__(self, word: bytes) -> int:
+        return self.setdefault(word, len(self))
+
+
+def followed(hashes: np.ndarray) -> np.ndarray:
+    """A hash of each word but the first together with the word before it."""
+    return hashes[:-1] * np.uint64(0x9E3779B97F4A7C15) + hashes[1:]
+
+
+def packed(block: int, part: int, pairs: np.ndarray, counts: np.ndarray) -> dict:
+    return {"block": block, "part": part, "pairs": pairs.tobytes(), "counts": counts.astype(np.float32).tobytes()}
+
+
+def add_up_pairs(asked: pa.Table) -> pa.Table:
+    """The corpus counts of the pairs that each block asks for; pairs not seen in training are left out."""
+    lists = [np.frombuffer(pairs, np.uint64) for pairs in asked.column("pairs").to_pylist()]
+    counts = np.concatenate([np.frombuffer(own, np.float32) for own in asked.column("counts").to_pylist()])
+    _, places = np.unique(np.concatenate(lists), return_inverse=True)
+    totals = np.bincount(places, counts)[places]
+    rows, at = [], 0
+    for block, part, pairs in zip(asked.column("block").to_pylist(), asked.column("part").to_pylist(), lists):
+        own = totals[at:at + len(pairs)]
+        rows.append(packed(block, part, pairs[own > 0], own[own > 0]))
+        at += len(pairs)
+    return pa.Table.from_pylist(rows, PACKED)
+
+
+PACKED = pa.schema([("block", pa.int32()), ("part", pa.int32()), ("pairs", pa.binary()), ("counts", pa.binary())])
+LISTED = pa.schema([*PACKED, ("word", pa.binary()), ("n", pa.int64())])
+
+
+def list_words(blocks: int) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """From rows of block, text and held_out: each block's words, and its pairs in as many parts as blocks.
+
+    Both come with how often they occur in the block's training texts.
+    """
+    def work(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found: dict[int, Counter] = defaultdict(Counter)
+        pairs: dict[tuple[int, bool], list[np.ndarray]] = defaultdict(list)
+        hashes = Hashes()
+        for batch in batches:
+            for block, text, held in zip(*(column.to_pylist() for column in batch.columns)):
+                words = [*lower_words_of(text), END]
+                found[block].update(dict.fromkeys(words, 0) if held else words)
+                coded = np.fromiter(map(hashes.__getitem__, [END, *words]), np.uint64, len(words) + 1)
+                pairs[block, held].append(followed(coded))
+        hashes.clear()
+        for block, words in found.items():
+            keys, counts = list(words), list(words.values())
+            for at in range(0, len(keys), 20_000):
+                part = keys[at:at + 20_000]
+                none = pa.nulls(len(part))
+                yield pa.RecordBatch.from_arrays([
+                    pa.array([block] * len(part), pa.int32()), none.cast(pa.int32()), none.cast(pa.binary()),
+                    none.cast(pa.binary()), pa.array(part, pa.binary()), pa.array(counts[at:at + 20_000], pa.int64())],
+                    schema=LISTED)
+            taught, held = (np.concatenate([np.zeros(0, np.uint64), *pairs.pop((block, held), [])])
+                            for held in (False, True))
+            own, places = np.unique(np.concatenate([taught, held]), return_inverse=True)
+            counts = np.bincount(places[:len(taught)], minlength=len(own))
+            parts = own % np.uint64(blocks)
+            order = np.argsort(parts, kind="stable")
+            starts = np.flatnonzero(np.diff(parts[order], prepend=np.uint64(blocks)))
+            for places in np.split(order, starts[1:]):
+                yield pa.RecordBatch.from_pylist([packed(block, int(parts[places[0]]), own[places], counts[places])],
+                                                 LISTED)
+    return work
+
+
 def score(docs: DataFrame, held_out: Column) -> DataFrame:
     """doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score, bits_per_byte.
 
@@ -148,58 +229,64 @@ def score(docs: DataFrame, held_out: Column) -> DataFrame:
     """
     spark = docs.sparkSession
     marked = docs.select("doc_id", "text", held_out.alias("held_out"))
-    teaches = F.pmod(F.xxhash64("text"), F.lit(4)) == 0
-    model = spark.sparkContext.broadcast(fit(marked.where("NOT held_out").select("text", teaches.alias("teaches"))))
     size = marked.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = math.ceil(size / BLOCK_BYTES) or 1
     dealt = marked.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)).cast("int"))
 
-    def list_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found: dict[int, Counter] = defaultdict(Counter)
-        for batch in batches:
-            for block, text, held in zip(*(column.to_pylist() for column in batch.columns)):
-                words = [*lower_words_of(text), END]
-                found[block].update(dict.fromkeys(words, 0) if held else words)
-        for block, words in found.items():
-            keys, counts = list(words), list(words.values())
-            for at in range(0, len(keys), 20_000):
-                part = keys[at:at + 20_000]
-                yield pa.RecordBatch.from_pydict({
-                    "block": pa.array([block] * len(part), pa.int32()), "word": pa.array(part, pa.binary()),
-                    "n": pa.array(counts[at:at + 20_000], pa.int64())})
+    def stored(rows: DataFrame, name: str) -> DataFrame:
+        path = new_dir(spark, name)
+        rows.write.parquet(path)
+        return spark.read.schema(rows.schema).parquet(path)
 
+    listed = stored(dealt.select("block", "text", "held_out").repartition(blocks, "block").mapInArrow(
+        list_words(blocks), "block int, part int, pairs binary, counts binary, word binary, n long"), "block-words")
     same = Window.partitionBy("word")
-    asked = (dealt.select("block", "text", "held_out").repartition(blocks, "block")
-             .mapInArrow(list_words, "block int, word binary, n long")
-             .withColumn("c", F.sum("n").over(same))            # a word has at most a row a block
-             .withColumn("new", F.row_number().over(same.orderBy("block")) == 1))
-    path = new_dir(spark, "word-counts")
-    asked.write.parquet(path)
-    asked = spark.read.schema(asked.schema).parquet(path).where("c > 0")
-    tokens, distinct = asked.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if("new")).first()
+    asked = stored(listed.where("word IS NOT NULL").select("block", "word", "n")
+                   .withColumn("c", F.sum("n").over(same))            # a word has at most a row a block
+                   .withColumn("new", F.row_number().over(same.orderBy("block")) == 1), "word-counts").where("c > 0")
+    tokens, distinct, once = asked.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if("new"),
+                                       F.count_if(F.expr("new AND c = 1"))).first()
     unit = math.log10(tokens + 0.5 * (distinct + 1))
+    fresh = (once + 1) / (tokens + 1)                                 # chance that a word is new
+    speller = spark.sparkContext.broadcast(fit(asked.where(F.col("new") & (F.length("word") > 0)).select(
+        "word", (F.pmod(F.xxhash64("word"), F.lit(4)) == 0).alias("teaches"))))
+    pairs = listed.where("word IS NULL").select("block", "part", "pairs", "counts").groupBy("part").applyInArrow(
+        add_up_pairs, "block int, part int, pairs binary, counts binary")
+    answers = asked.select("block", "word", "c").unionByName(
+        pairs.select("block", "pairs", "counts"), allowMissingColumns=True)
 
-    def work(texts: pa.Table, counts: pa.Table) -> pa.Table:
-        known = dict(zip(counts.column("word").to_pylist(), counts.column("c").to_pylist()))
-        ends, out = known.get(END, 0), []
+    def work(texts: pa.Table, answers: pa.Table) -> pa.Table:
+        numbers = Numbers({END: 0})
+        tokens_of = []
         for text in texts.column("text"):
-            text = text.as_py()
-            words = lower_words_of(text)
-            found = np.array([known.get(word, 0) for word in [*words, END]], float)
-            read = line(text)
-            bits = model.value.bits_of(read)
-            if words:
-                sizes = np.array([len(word) + 1 for word in words])
-                spelled = np.add.reduceat(bits, np.cumsum(sizes) - sizes)
-                frequent = found[:-1] / max(1, tokens - ends)
-                frequent *= 1 - ends / max(1, tokens)                       # another word follows
-                frequent[-1] *= ends / max(1, tokens - ends)                # or the text ends
-                with np.errstate(divide="ignore"):
-                    bits = 1 - np.logaddexp2(-spelled, np.log2(frequent))
-            total = float(bits.sum())
-            out.append((len(found), int((found > 0).sum()), tokens,
-                        float(np.log10(found + 0.5).sum()) - unit * len(found),
-                        -total * math.log10(2), total / len(read)))
+            words = [END, *lower_words_of(text.as_py()), END]
+            tokens_of.append(np.fromiter(map(numbers.__getitem__, words), np.int32, len(words)))
+        words = list(numbers)
+        told = answers.filter(pc.is_valid(answers.column("word")))
+        seen = np.zeros(len(words))
+        seen[[numbers[word] for word in told.column("word").to_pylist()]] = told.column("c").to_numpy()
+        told = answers.filter(pc.is_valid(answers.column("pairs")))
+        pairs = np.frombuffer(b"".join(told.column("pairs").to_pylist()), np.uint64)
+        order = np.argsort(pairs)
+        pairs = np.append(pairs[order], np.uint64(0))
+        often = np.append(np.frombuffer(b"".join(told.column("counts").to_pylist()), np.float32)[order], 0)
+
+        sizes = np.array([len(word) + 1 for word in words])
+        bits = speller.value.bits_of(spelled(words[1:]) + b"\n")      # a line feed spells the end
+        bits = np.concatenate([bits[-1:], bits[1:-1]])
+        chance = fresh * np.exp2(-np.add.reduceat(bits, np.cumsum(sizes) - sizes)) + (1 - fresh) * seen / max(1, tokens)
+        hashes = np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
+        doubt = 3 * (seen + 1) ** 0.7                                 # what a word's frequency counts after another
+        out = []
+        for own in tokens_of:
+            asked, before, own = followed(hashes[own]), own[:-1], own[1:]
+            at = np.searchsorted(pairs[:-1], asked)
+            together = np.where(pairs[at] == asked, often[at], 0)
+            model = np.log10((together + doubt[before] * chance[own]) / (seen[before] + doubt[before])).sum()
+            found = seen[own]
+            out.append((len(own), int((found > 0).sum()), tokens,
+                        float(np.log10(found + 0.5).sum()) - unit * len(own),
+                        float(model), float(-model / math.log10(2) / sizes[own].sum())))
         names = ("n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte")
         return pa.table({"doc_id": texts.column("doc_id"), "held_out": texts.column("held_out"),
                          **dict(zip(names, map(list, zip(*out)) if out else [[]] * 6))}).cast(schema)
@@ -209,6 +296,6 @@ def score(docs: DataFrame, held_out: Column) -> DataFrame:
     schema = pa.schema([("doc_id", arrow), ("held_out", pa.bool_()), ("n_tokens", pa.int64()),
                         ("n_known", pa.int64()), ("train_tokens", pa.int64()), ("base_score", pa.float64()),
                         ("score", pa.float64()), ("bits_per_byte", pa.float64())])
-    return dealt.groupBy("block").cogroup(asked.select("block", "word", "c").groupBy("block")).applyInArrow(
+    return dealt.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
         work, f"doc_id {kind}, held_out boolean, n_tokens long, n_known long, train_tokens long, "
               "base_score double, score double, bits_per_byte double")

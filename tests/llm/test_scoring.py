@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tablesync.llm import mixer
 from tablesync.llm.mixer import ByteCode, Mixer, decisions
-from tablesync.llm.scoring import fit, score
+from tablesync.llm.scoring import fit, score, spelled
 
 
 def made_up_texts() -> list:
@@ -38,6 +38,21 @@ def test_scores(spark, monkeypatch):
             i % 5 == 1, len(words), sum(counts[w] > 0 for w in words), total)
         assert row.base_score == pytest.approx(base)
         assert row.score < 0
+    # The model, worked out token by token from plain counts and the same spelling model.
+    taught = [[None, *split(t)] for i, t in [*enumerate(texts), (0, "the end")] if i % 5 != 1]
+    pairs = Counter(pair for words in taught for pair in zip(words, words[1:]))
+    spell = fit(spark.createDataFrame([(w.encode(),) for w in counts if w], "word binary").selectExpr(
+        "word", "pmod(xxhash64(word), 4) = 0 AS teaches"))
+    new = (sum(n == 1 for n in counts.values()) + 1) / (total + 1)
+    for i in (*range(12), *range(300, len(texts))):
+        expected, before = 0.0, None
+        for word in split(texts[i]):
+            bits = spell.bits_of(b" " + (word.encode() + b" " if word else b"\n"))[1:].sum()
+            alone = new * 2.0 ** -bits + (1 - new) * counts[word] / total
+            doubt = 3 * (counts[before] + 1) ** 0.7
+            expected += math.log10((pairs[before, word] + doubt * alone) / (counts[before] + doubt))
+            before = word
+        assert rows[i].score == pytest.approx(expected, rel=1e-3)
     held = [i for i in range(300) if i % 5 == 1]
     text = "".join(" ".join(w or "" for w in split(texts[i])) for i in held).encode()
     shares = np.bincount(np.frombuffer(text, np.uint8)) / len(text)
@@ -69,14 +84,30 @@ def test_parts_of_long_texts_see_the_same_contexts(monkeypatch):
     assert all((a == b).all() for a, b in zip(whole, parts))
 
 
-def test_text_that_teaches_the_weights_is_known_too(spark):
+def test_a_word_costs_the_same_anywhere():
+    rng = np.random.default_rng(2)
+    model = Mixer(ByteCode(np.ones((256, 256))), rng.integers(0, 9, (mixer.CONTEXTS, 2, mixer.SLOTS)).astype(np.uint32))
+    for word in (b"a", b"words", b"x" * 40_000):
+        alone = model.bits_of(spelled([word]))[1:]
+        among = model.bits_of(spelled([b"some", b"y" * 20_000, word, b"more"]))[20_007:20_008 + len(word)]
+        assert np.allclose(alone, among)
+
+
+def test_words_that_teach_the_weights_are_known_too(spark):
     random.seed(5)
-    fresh = lambda: " ".join("".join(random.choices("etaoinshrdlu", k=6)) for _ in range(300))
+    fresh = lambda: ["".join(random.choices("etaoinshrdlu", k=9)).encode() for _ in range(300)]
     seen, unseen = fresh(), fresh()
-    rows = [(fresh(), False) for _ in range(30)] + [(seen, True)] * 20
-    model = fit(spark.createDataFrame(rows, "text string, teaches boolean"))
-    needed = [model.bits_of(text.encode()).sum() for text in (seen, unseen)]
-    assert needed[0] < 0.7 * needed[1]
+    rows = [(word, False) for _ in range(30) for word in fresh()] + [(word, True) for word in seen]
+    model = fit(spark.createDataFrame(rows, "word binary, teaches boolean"))
+    needed = [model.bits_of(spelled(words)).sum() for words in (seen, unseen)]
+    assert needed[0] < 0.9 * needed[1]
+
+
+def test_held_out_text_is_predicted_better_than_by_word_frequencies(spark, mid_dir):
+    docs = spark.read.parquet(f"{mid_dir}/documents.parquet")
+    sums = score(docs, F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(5)) == 1).where("held_out").agg(
+        F.sum("score"), F.sum("base_score")).first()
+    assert sums[0] > 0.97 * sums[1]
 
 
 def test_no_documents(spark):
