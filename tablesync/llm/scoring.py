@@ -6,9 +6,10 @@ spelled.  A pair of words is trusted the more, the oftener its first word was
 seen; otherwise the word's own frequency decides, and a share for new words goes
 to the spelling model (see ``mixer``), so that every possible text has a probability.
 
-Counts of words and pairs have no bound.  Documents are dealt into blocks; each
-block asks for the corpus counts of the words and pairs that it holds, and is
-scored together with the answer.  Pairs travel as 64-bit hashes, many in a row.
+Counts of words and pairs have no bound.  Documents are dealt into blocks.  Each
+block sends hashes of the words and pairs that it holds, with their counts, to
+the parts of the corpus table, and gets the corpus counts back in the same
+order.  Hashes have 64 bits, so that among ten billion words a few may share counts.
 
 The spelling model serves new words, so it learns from every distinct training
 word once, however common.  Three words of four feed the predictors' hashed
@@ -21,14 +22,13 @@ from __future__ import annotations
 
 import math
 import zlib
-from collections import Counter, defaultdict
 from collections.abc import Callable, Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablesync.config import new_dir
@@ -141,13 +141,6 @@ def fit(words: DataFrame) -> Mixer:
     return model
 
 
-class Hashes(dict):
-    """The 64-bit hash of each word asked for."""
-
-    def __missing__(self, word: bytes) -> int:
-        return self.setdefault(word, xxhash.xxh64_intdigest(word))
-
-
 class Numbers(dict):
     """Numbers words from 0 in the order in which they are asked for."""
 
@@ -155,69 +148,85 @@ class Numbers(dict):
         return self.setdefault(word, len(self))
 
 
-def followed(hashes: np.ndarray) -> np.ndarray:
-    """A hash of each word but the first together with the word before it."""
-    return hashes[:-1] * np.uint64(0x9E3779B97F4A7C15) + hashes[1:]
+class Block:
+    """The texts of a block as numbers, and the hashes of its words and pairs in ascending order."""
 
-
-def packed(block: int, part: int, pairs: np.ndarray, counts: np.ndarray) -> dict:
-    return {"block": block, "part": part, "pairs": pairs.tobytes(), "counts": counts.astype(np.float32).tobytes()}
-
-
-def add_up_pairs(asked: pa.Table) -> pa.Table:
-    """The corpus counts of the pairs that each block asks for; pairs not seen in training are left out."""
-    lists = [np.frombuffer(pairs, np.uint64) for pairs in asked.column("pairs").to_pylist()]
-    counts = np.concatenate([np.frombuffer(own, np.float32) for own in asked.column("counts").to_pylist()])
-    _, places = np.unique(np.concatenate(lists), return_inverse=True)
-    totals = np.bincount(places, counts)[places]
-    rows, at = [], 0
-    for block, part, pairs in zip(asked.column("block").to_pylist(), asked.column("part").to_pylist(), lists):
-        own = totals[at:at + len(pairs)]
-        rows.append(packed(block, part, pairs[own > 0], own[own > 0]))
-        at += len(pairs)
-    return pa.Table.from_pylist(rows, PACKED)
+    def __init__(self, texts: Iterable[str | None]) -> None:
+        numbers = Numbers({END: 0})
+        texts = [[*lower_words_of(text), END] for text in texts]
+        self.sizes = np.fromiter(map(len, texts), np.int64, len(texts))
+        found = np.fromiter(map(numbers.__getitem__, chain.from_iterable(texts)), np.int32, self.sizes.sum())
+        hashes = np.fromiter(map(xxhash.xxh64_intdigest, numbers), np.uint64, len(numbers))
+        order = np.argsort(hashes)
+        self.words = np.array(list(numbers), object)[order]
+        self.word_keys = hashes[order]
+        places = np.empty(len(order), np.int32)
+        places[order] = np.arange(len(order))
+        self.tokens = places[found]
+        self.end = places[0]
+        self.before = np.concatenate([[self.end], self.tokens])[:-1]        # every text follows an end
+        followed = self.word_keys[self.before] * np.uint64(0x9E3779B97F4A7C15) + self.word_keys[self.tokens]
+        self.pair_keys, self.pairs = np.unique(followed, return_inverse=True)
+
+    def parts(self, keys: np.ndarray, parts: int) -> list[np.ndarray]:
+        """Where the keys of each part of the corpus table stand, in ascending order."""
+        own = (keys % np.uint64(parts)).astype(np.int64)
+        return np.split(np.argsort(own, kind="stable"), np.cumsum(np.bincount(own, minlength=parts))[:-1])
+
+
+def small(counts: np.ndarray) -> bytes:
+    """Counts as they travel: large ones are rounded to seven digits."""
+    return zlib.compress(counts.astype(np.float32).tobytes(), 1)
+
+
+def large(counts: list[bytes]) -> list[np.ndarray]:
+    return [np.frombuffer(zlib.decompress(own), np.float32) for own in counts]
+
+
+def ask(parts: int) -> Callable[[pa.Table], pa.Table]:
+    """From a block's rows of block, text and held_out: its words and pairs, by part, with their training counts."""
+    def work(texts: pa.Table) -> pa.Table:
+        number = texts.column("block")[0].as_py()
+        block = Block(texts.column("text").to_pylist())
+        taught = np.repeat(~np.array(texts.column("held_out").to_pylist(), bool), block.sizes)
+        seen = np.bincount(block.tokens[taught], minlength=len(block.words))
+        together = np.bincount(block.pairs[taught], minlength=len(block.pair_keys))
+        return pa.Table.from_pylist([{
+            "block": number, "part": part,
+            "word_keys": block.word_keys[words].tobytes(), "words": zlib.compress(b" ".join(block.words[words]), 1),
+            "seen": small(seen[words]), "pair_keys": block.pair_keys[pairs].tobytes(), "together": small(together[pairs]),
+        } for part, (words, pairs) in enumerate(zip(block.parts(block.word_keys, parts),
+                                                    block.parts(block.pair_keys, parts)))], ASKED)
+    return work
 
 
-PACKED = pa.schema([("block", pa.int32()), ("part", pa.int32()), ("pairs", pa.binary()), ("counts", pa.binary())])
-LISTED = pa.schema([*PACKED, ("word", pa.binary()), ("n", pa.int64())])
+def add_up(asked: pa.Table) -> pa.Table:
+    """A part of the corpus table: a row of corpus counts for each block, and the part's distinct training words."""
+    def totals(keys: str, counts: str) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+        lists = [np.frombuffer(own, np.uint64) for own in asked.column(keys).to_pylist()]
+        _, first, places = np.unique(np.concatenate(lists), return_index=True, return_inverse=True)
+        sums = np.bincount(places, np.concatenate(large(asked.column(counts).to_pylist())), len(first))
+        return first, sums, np.split(sums[places], np.cumsum([len(own) for own in lists])[:-1])
 
+    first, sums, seen = totals("word_keys", "seen")
+    _, _, together = totals("pair_keys", "together")
+    rows = [{"block": block, "part": part, "seen": small(words), "together": small(pairs)} for block, part, words, pairs
+            in zip(asked.column("block").to_pylist(), asked.column("part").to_pylist(), seen, together)]
+    words = [word for own, keys in zip(asked.column("words").to_pylist(), seen) if len(keys)
+             for word in zlib.decompress(own).split(b" ")]
+    known = first[sums > 0]
+    for teaches in (False, True):
+        own = [words[at] for at in known if (zlib.crc32(words[at]) % 4 == 0) == teaches]
+        rows.append({"word": b" ".join(word for word in own if word != END), "teaches": teaches})
+    rows[-1] |= {"tokens": int(sums.sum()), "distinct": len(known), "once": int((sums == 1).sum())}
+    return pa.Table.from_pylist(rows, ANSWERED)
 
-def list_words(blocks: int) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """From rows of block, text and held_out: each block's words, and its pairs in as many parts as blocks.
 
-    Both come with how often they occur in the block's training texts.
-    """
-    def work(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found: dict[int, Counter] = defaultdict(Counter)
-        pairs: dict[tuple[int, bool], list[np.ndarray]] = defaultdict(list)
-        hashes = Hashes()
-        for batch in batches:
-            for block, text, held in zip(*(column.to_pylist() for column in batch.columns)):
-                words = [*lower_words_of(text), END]
-                found[block].update(dict.fromkeys(words, 0) if held else words)
-                coded = np.fromiter(map(hashes.__getitem__, [END, *words]), np.uint64, len(words) + 1)
-                pairs[block, held].append(followed(coded))
-        hashes.clear()
-        for block, words in found.items():
-            keys, counts = list(words), list(words.values())
-            for at in range(0, len(keys), 20_000):
-                part = keys[at:at + 20_000]
-                none = pa.nulls(len(part))
-                yield pa.RecordBatch.from_arrays([
-                    pa.array([block] * len(part), pa.int32()), none.cast(pa.int32()), none.cast(pa.binary()),
-                    none.cast(pa.binary()), pa.array(part, pa.binary()), pa.array(counts[at:at + 20_000], pa.int64())],
-                    schema=LISTED)
-            taught, held = (np.concatenate([np.zeros(0, np.uint64), *pairs.pop((block, held), [])])
-                            for held in (False, True))
-            own, places = np.unique(np.concatenate([taught, held]), return_inverse=True)
-            counts = np.bincount(places[:len(taught)], minlength=len(own))
-            parts = own % np.uint64(blocks)
-            order = np.argsort(parts, kind="stable")
-            starts = np.flatnonzero(np.diff(parts[order], prepend=np.uint64(blocks)))
-            for places in np.split(order, starts[1:]):
-                yield pa.RecordBatch.from_pylist([packed(block, int(parts[places[0]]), own[places], counts[places])],
-                                                 LISTED)
-    return work
+ASKED = pa.schema([("block", pa.int32()), ("part", pa.int32()), ("word_keys", pa.binary()), ("words", pa.binary()),
+                   ("seen", pa.binary()), ("pair_keys", pa.binary()), ("together", pa.binary())])
+ANSWERED = pa.schema([("block", pa.int32()), ("part", pa.int32()), ("seen", pa.binary()), ("together", pa.binary()),
+                      ("word", pa.binary()), ("teaches", pa.bool_()), ("tokens", pa.int64()),
+                      ("distinct", pa.int64()), ("once", pa.int64())])
 
 
 def score(docs: DataFrame, held_out: Column) -> DataFrame:
@@ -232,70 +241,53 @@ def score(docs: DataFrame, held_out: Column) -> DataFrame:
     size = marked.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = math.ceil(size / BLOCK_BYTES) or 1
     dealt = marked.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)).cast("int"))
-
-    def stored(rows: DataFrame, name: str) -> DataFrame:
-        path = new_dir(spark, name)
-        rows.write.parquet(path)
-        return spark.read.schema(rows.schema).parquet(path)
-
-    listed = stored(dealt.select("block", "text", "held_out").repartition(blocks, "block").mapInArrow(
-        list_words(blocks), "block int, part int, pairs binary, counts binary, word binary, n long"), "block-words")
-    same = Window.partitionBy("word")
-    asked = stored(listed.where("word IS NOT NULL").select("block", "word", "n")
-                   .withColumn("c", F.sum("n").over(same))            # a word has at most a row a block
-                   .withColumn("new", F.row_number().over(same.orderBy("block")) == 1), "word-counts").where("c > 0")
-    tokens, distinct, once = asked.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if("new"),
-                                       F.count_if(F.expr("new AND c = 1"))).first()
+    asked = dealt.select("block", "text", "held_out").groupBy("block").applyInArrow(
+        ask(blocks), "block int, part int, word_keys binary, words binary, seen binary, pair_keys binary, together binary")
+    answers = asked.groupBy("part").applyInArrow(
+        add_up, "block int, part int, seen binary, together binary, "
+                "word binary, teaches boolean, tokens long, distinct long, once long")
+    path = new_dir(spark, "word-counts")
+    answers.write.parquet(path)
+    answers = spark.read.schema(answers.schema).parquet(path)
+    tokens, distinct, once = (n or 0 for n in answers.agg(F.sum("tokens"), F.sum("distinct"), F.sum("once")).first())
     unit = math.log10(tokens + 0.5 * (distinct + 1))
     fresh = (once + 1) / (tokens + 1)                                 # chance that a word is new
-    speller = spark.sparkContext.broadcast(fit(asked.where(F.col("new") & (F.length("word") > 0)).select(
-        "word", (F.pmod(F.xxhash64("word"), F.lit(4)) == 0).alias("teaches"))))
-    pairs = listed.where("word IS NULL").select("block", "part", "pairs", "counts").groupBy("part").applyInArrow(
-        add_up_pairs, "block int, part int, pairs binary, counts binary")
-    answers = asked.select("block", "word", "c").unionByName(
-        pairs.select("block", "pairs", "counts"), allowMissingColumns=True)
+    speller = spark.sparkContext.broadcast(fit(answers.where("length(word) > 0").select("word", "teaches")))
 
     def work(texts: pa.Table, answers: pa.Table) -> pa.Table:
-        numbers = Numbers({END: 0})
-        tokens_of = []
-        for text in texts.column("text"):
-            words = [END, *lower_words_of(text.as_py()), END]
-            tokens_of.append(np.fromiter(map(numbers.__getitem__, words), np.int32, len(words)))
-        words = list(numbers)
-        told = answers.filter(pc.is_valid(answers.column("word")))
-        seen = np.zeros(len(words))
-        seen[[numbers[word] for word in told.column("word").to_pylist()]] = told.column("c").to_numpy()
-        told = answers.filter(pc.is_valid(answers.column("pairs")))
-        pairs = np.frombuffer(b"".join(told.column("pairs").to_pylist()), np.uint64)
-        order = np.argsort(pairs)
-        pairs = np.append(pairs[order], np.uint64(0))
-        often = np.append(np.frombuffer(b"".join(told.column("counts").to_pylist()), np.float32)[order], 0)
-
-        sizes = np.array([len(word) + 1 for word in words])
-        bits = speller.value.bits_of(spelled(words[1:]) + b"\n")      # a line feed spells the end
-        bits = np.concatenate([bits[-1:], bits[1:-1]])
-        chance = fresh * np.exp2(-np.add.reduceat(bits, np.cumsum(sizes) - sizes)) + (1 - fresh) * seen / max(1, tokens)
-        hashes = np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
+        block = Block(texts.column("text").to_pylist())
+        seen, together = np.zeros(len(block.words)), np.zeros(len(block.pair_keys))
+        for counts, keys, told in ((seen, block.word_keys, "seen"), (together, block.pair_keys, "together")):
+            places = block.parts(keys, blocks)
+            for part, own in zip(answers.column("part").to_pylist(), large(answers.column(told).to_pylist())):
+                counts[places[part]] = own
+
+        # Each word is spelled once, however often the block holds it; a line feed spells the end.
+        others = np.flatnonzero(np.arange(len(block.words)) != block.end)
+        lengths = np.fromiter(map(len, block.words), np.int64, len(block.words)) + 1
+        bits = speller.value.bits_of(spelled(block.words[others]) + b"\n")
+        chance = np.full(len(lengths), 2.0 ** -bits[-1])
+        if len(others):
+            chance[others] = np.exp2(-np.add.reduceat(bits[1:-1], np.cumsum(lengths[others]) - lengths[others]))
+        chance = fresh * chance + (1 - fresh) * seen / max(1, tokens)
         doubt = 3 * (seen + 1) ** 0.7                                 # what a word's frequency counts after another
-        out = []
-        for own in tokens_of:
-            asked, before, own = followed(hashes[own]), own[:-1], own[1:]
-            at = np.searchsorted(pairs[:-1], asked)
-            together = np.where(pairs[at] == asked, often[at], 0)
-            model = np.log10((together + doubt[before] * chance[own]) / (seen[before] + doubt[before])).sum()
-            found = seen[own]
-            out.append((len(own), int((found > 0).sum()), tokens,
-                        float(np.log10(found + 0.5).sum()) - unit * len(own),
-                        float(model), float(-model / math.log10(2) / sizes[own].sum())))
-        names = ("n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte")
-        return pa.table({"doc_id": texts.column("doc_id"), "held_out": texts.column("held_out"),
-                         **dict(zip(names, map(list, zip(*out)) if out else [[]] * 6))}).cast(schema)
+        model = np.log10((together[block.pairs] + (doubt[block.before] * chance[block.tokens]))
+                         / (seen + doubt)[block.before])
+        starts = np.cumsum(block.sizes) - block.sizes
+        of_texts = lambda values: np.add.reduceat(values[block.tokens], starts) if len(starts) else np.zeros(0)
+        scores = np.add.reduceat(model, starts) if len(starts) else np.zeros(0)
+        return pa.table({
+            "doc_id": texts.column("doc_id"), "held_out": texts.column("held_out"), "n_tokens": block.sizes,
+            "n_known": of_texts((seen > 0).astype(np.int64)), "train_tokens": np.full(len(starts), tokens),
+            "base_score": of_texts(np.log10(seen + 0.5)) - unit * block.sizes, "score": scores,
+            "bits_per_byte": -scores / math.log10(2) / of_texts(lengths)}).cast(schema)
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     arrow = {"bigint": pa.int64(), "int": pa.int32()}.get(kind, pa.string())
     schema = pa.schema([("doc_id", arrow), ("held_out", pa.bool_()), ("n_tokens", pa.int64()),
                         ("n_known", pa.int64()), ("train_tokens", pa.int64()), ("base_score", pa.float64()),
                         ("score", pa.float64()), ("bits_per_byte", pa.float64())])
-    return dealt.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
+    return dealt.groupBy("block").cogroup(
+        answers.where("block IS NOT NULL").select("block", "part", "seen", "together").groupBy("block")).applyInArrow(
         work, f"doc_id {kind}, held_out boolean, n_tokens long, n_known long, train_tokens long, "
               "base_score double, score double, bits_per_byte double")
