@@ -23,17 +23,17 @@ from __future__ import annotations
 import math
 import zlib
 from collections.abc import Callable, Iterable, Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablesync.config import new_dir
 from tablesync.llm.mixer import CONTEXTS, SLOTS, ByteCode, Mixer, decisions, pairs_of
-from tablesync.llm.text import lower_words_of, saved
+from tablesync.llm.text import saved
 
 BLOCK_BYTES = 12 << 20         # text that is scored with one list of word counts
 COUNT_BYTES = 6 << 20          # words whose bits a task counts before it hands over its table
@@ -141,29 +141,25 @@ def fit(words: DataFrame) -> Mixer:
     return model
 
 
-class Numbers(dict):
-    """Numbers words from 0 in the order in which they are asked for."""
-
-    def __missing__(self, word: bytes) -> int:
-        return self.setdefault(word, len(self))
-
-
 class Block:
-    """The texts of a block as numbers, and the hashes of its words and pairs in ascending order."""
-
-    def __init__(self, texts: Iterable[str | None]) -> None:
-        numbers = Numbers({END: 0})
-        texts = [[*lower_words_of(text), END] for text in texts]
-        self.sizes = np.fromiter(map(len, texts), np.int64, len(texts))
-        found = np.fromiter(map(numbers.__getitem__, chain.from_iterable(texts)), np.int32, self.sizes.sum())
-        hashes = np.fromiter(map(xxhash.xxh64_intdigest, numbers), np.uint64, len(numbers))
+    """One or more texts as numbers, and the hashes of their words and pairs in ascending order."""
+
+    def __init__(self, texts: pa.ChunkedArray) -> None:
+        trimmed = pc.ascii_trim_whitespace(pc.ascii_lower(pc.fill_null(texts.combine_chunks(), "")))
+        # An empty word, the end, follows the last space of each text.
+        ended = pc.if_else(pc.equal(trimmed, ""), "", pc.binary_join_element_wise(trimmed, "", " "))
+        split = pc.ascii_split_whitespace(ended)
+        self.sizes = pc.list_value_length(split).to_numpy().astype(np.int64)
+        coded = split.flatten().dictionary_encode()
+        words = coded.dictionary.cast(pa.binary()).to_pylist()
+        hashes = np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
         order = np.argsort(hashes)
-        self.words = np.array(list(numbers), object)[order]
+        self.words = np.array(words, object)[order]
         self.word_keys = hashes[order]
         places = np.empty(len(order), np.int32)
         places[order] = np.arange(len(order))
-        self.tokens = places[found]
-        self.end = places[0]
+        self.tokens = places[coded.indices.to_numpy()]
+        self.end = places[words.index(END)]
         self.before = np.concatenate([[self.end], self.tokens])[:-1]        # every text follows an end
         followed = self.word_keys[self.before] * np.uint64(0x9E3779B97F4A7C15) + self.word_keys[self.tokens]
         self.pair_keys, self.pairs = np.unique(followed, return_inverse=True)
@@ -187,7 +183,7 @@ def ask(parts: int) -> Callable[[pa.Table], pa.Table]:
     """From a block's rows of block, text and held_out: its words and pairs, by part, with their training counts."""
     def work(texts: pa.Table) -> pa.Table:
         number = texts.column("block")[0].as_py()
-        block = Block(texts.column("text").to_pylist())
+        block = Block(texts.column("text"))
         taught = np.repeat(~np.array(texts.column("held_out").to_pylist(), bool), block.sizes)
         seen = np.bincount(block.tokens[taught], minlength=len(block.words))
         together = np.bincount(block.pairs[taught], minlength=len(block.pair_keys))
@@ -255,7 +251,7 @@ def score(docs: DataFrame, held_out: Column) -> DataFrame:
     speller = spark.sparkContext.broadcast(fit(answers.where("length(word) > 0").select("word", "teaches")))
 
     def work(texts: pa.Table, answers: pa.Table) -> pa.Table:
-        block = Block(texts.column("text").to_pylist())
+        block = Block(texts.column("text"))
         seen, together = np.zeros(len(block.words)), np.zeros(len(block.pair_keys))
         for counts, keys, told in ((seen, block.word_keys, "seen"), (together, block.pair_keys, "together")):
             places = block.parts(keys, blocks)
@@ -274,8 +270,8 @@ def score(docs: DataFrame, held_out: Column) -> DataFrame:
         model = np.log10((together[block.pairs] + (doubt[block.before] * chance[block.tokens]))
                          / (seen + doubt)[block.before])
         starts = np.cumsum(block.sizes) - block.sizes
-        of_texts = lambda values: np.add.reduceat(values[block.tokens], starts) if len(starts) else np.zeros(0)
-        scores = np.add.reduceat(model, starts) if len(starts) else np.zeros(0)
+        of_texts = lambda values: np.add.reduceat(values[block.tokens], starts)
+        scores = np.add.reduceat(model, starts)
         return pa.table({
             "doc_id": texts.column("doc_id"), "held_out": texts.column("held_out"), "n_tokens": block.sizes,
             "n_known": of_texts((seen > 0).astype(np.int64)), "train_tokens": np.full(len(starts), tokens),
