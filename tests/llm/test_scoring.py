@@ -93,6 +93,21 @@ def test_a_word_costs_the_same_anywhere():
         assert np.allclose(alone, among)
 
 
+def test_each_word_is_learned_before_the_next_is_predicted(spark):
+    """One pass moves the weights while its own counts grow, so a lone stretch of words teaches both."""
+    random.seed(6)
+    words = [("".join(random.choices(("ba", "du", "ki", "lo"), k=5)).encode(),) for _ in range(2000)]
+    untaught = Mixer(ByteCode(np.ones((256, 256))))
+    model = fit(spark.createDataFrame(words, "word binary"))
+    assert not np.allclose(model.weights, untaught.weights)
+    again = fit(spark.createDataFrame(words[::-1], "word binary").repartition(7))
+    assert (again.weights == model.weights).all() and (again.odds == model.odds).all()
+    counts = np.zeros((mixer.CONTEXTS, 2, mixer.SLOTS), np.uint32)
+    untaught.learn(spelled([word for word, in words]), counts)
+    bits = sum(len(bits) for _, _, bits in decisions(spelled([word for word, in words]), untaught.code))
+    assert (counts.sum(axis=(1, 2)) == bits).all()
+
+
 def test_words_that_teach_the_weights_are_known_too(spark):
     random.seed(5)
     fresh = lambda: ["".join(random.choices("etaoinshrdlu", k=9)).encode() for _ in range(300)]
