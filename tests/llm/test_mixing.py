@@ -5,6 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from tablesync.llm import queries
 from tablesync.llm.mixing import curriculum, training_order
 from tablesync.llm.text import word_count
 
@@ -62,6 +63,15 @@ def test_order_follows_the_schedules_and_reruns_agree(spark):
     assert [r.doc_id for r in rows if r.text] == [r.doc_id for r in again if r.text]
 
 
+def test_the_mix_of_a_table_is_one_gapless_order(spark, tmp_path):
+    made_up_docs(spark).write.parquet(f"{tmp_path}/documents.parquet")
+    rows = queries.source_mix(spark, str(tmp_path)).collect()
+    uses = sorted((place, at) for row in rows for place, at in zip(row.places, row.positions, strict=True))
+    assert [place for place, _ in uses] == list(range(len(uses)))
+    assert [at for _, at in uses] == sorted(at for _, at in uses)
+    assert len(rows) == 903 and all(row.taken == len(row.places) * row["size"] for row in rows)
+
+
 def test_empty_tables_and_sources_without_words(spark):
     empty = spark.createDataFrame([], "doc_id long, text string, source string")
     assert curriculum(empty, word_count(F.col("text"))).count() == 0
