@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tablesync.config import new_run_id
 from tablesync.operators.changes import valid_changes
 from tablesync.operators.ordered import bucket_of, quantile_bounds
 from tablesync.operators.privacy import redacted_notes
 from tablesync.plans.clinic_db import load, new_area
+from tablesync.sinks.files import move, names_in
 from tablesync.sinks.lake import STRICT, read_csv, stage, write_csv
 from tablesync.sinks.warehouse import CatalogWarehouse
 
@@ -55,6 +58,8 @@ def clinic_partitioned_export(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 CHUNK_LOG = "chunk_no bigint, finished_at timestamp_ntz, first_key bigint"
+#: A backfill reads its source and writes bookmarks at most this often in one call.
+PASSES = 8
 
 
 def backfill_in_chunks(df: DataFrame, key: str, width: int, lake_path: str,
@@ -66,9 +71,12 @@ def backfill_in_chunks(df: DataFrame, key: str, width: int, lake_path: str,
     smallest key when the backfill began.  It is saved in the log before the
     first chunk, so keys mean the same chunk on every rerun; smaller keys that
     appear later lie in chunks with negative numbers.  Only chunks that hold
-    rows are visited.  Finished chunks are skipped on a rerun; a chunk that was
-    interrupted is written again over its own folder.  ``max_chunks`` limits
-    the chunks done in one call.  Returns the number of chunks written.
+    rows are visited.  Up to PASSES chunks are written one after the other; of
+    more chunks, neighbours are written together, so that the number of passes over
+    the source does not grow with it.  Finished chunks are skipped on a rerun; a chunk
+    that was interrupted is written anew, and what its folder held is kept under
+    ``_replaced``.  ``max_chunks`` limits the chunks done in one call.  Returns the
+    number of chunks written.
     """
     spark = df.sparkSession
     done, first = set(), None
@@ -84,20 +92,23 @@ def backfill_in_chunks(df: DataFrame, key: str, width: int, lake_path: str,
     offset = F.col(key).cast("long") - F.lit(first)
     chunk = F.call_function("div", offset - F.pmod(offset, F.lit(width)), F.lit(width))
     todo = sorted(row[0] for row in df.where(F.col(key).isNotNull()).select(chunk).distinct().collect())
-    written = 0
-    for c in todo:
-        if c in done:
-            continue
-        if max_chunks is not None and written >= max_chunks:
-            break
-        lo, hi = first + c * width, first + (c + 1) * width
-        part = df.where((F.col(key) >= F.lit(lo)) & (F.col(key) < F.lit(hi)))
-        write_csv(part, f"{lake_path}/chunk_no={c}", STRICT)
-        mark = spark.createDataFrame([(int(c), None, None)], CHUNK_LOG).withColumn(
+    todo = [c for c in todo if c not in done][:max_chunks]
+    together = math.ceil(len(todo) / PASSES) or 1
+    begun = set(names_in(spark, lake_path))
+    for at in range(0, len(todo), together):
+        chunks = todo[at:at + together]
+        for c in chunks:
+            if f"chunk_no={c}" in begun:
+                move(spark, f"{lake_path}/chunk_no={c}", f"{lake_path}/_replaced/.chunk_no={c}-{new_run_id()}")
+        lo, hi = first + chunks[0] * width, first + (chunks[-1] + 1) * width
+        part = df.where((F.col(key) >= F.lit(lo)) & (F.col(key) < F.lit(hi))).withColumn("chunk_no", chunk)
+        if together > 1:
+            part = part.where(F.col("chunk_no").isin(chunks)).hint("rebalance", "chunk_no")
+        write_csv(part, lake_path, STRICT, partition_by=["chunk_no"], mode="append")
+        marks = spark.createDataFrame([(c, None, None) for c in chunks], CHUNK_LOG).withColumn(
             "finished_at", F.localtimestamp())
-        log.update_small(log_table, mark, "chunk_no")
-        written += 1
-    return written
+        log.update_small(log_table, marks, "chunk_no")
+    return len(todo)
 
 
 def chunked_backfill(spark: SparkSession, tables_dir: str, width: int = 100_000) -> DataFrame:

@@ -63,3 +63,24 @@ def test_large_ids_keep_their_chunk(spark):
     backfill_in_chunks(spark.createDataFrame([(ids[4], "r")], df.schema), "id", 100_000, f"{root}/lake", log, "chunks")
     got = sorted((r.id, r.chunk_no) for r in _read(spark, f"{root}/lake").collect())
     assert got == sorted((i, (i - first) // 100_000) for i in ids)
+
+
+def test_many_chunks_take_few_passes(spark, monkeypatch):
+    ids = [i for i in range(1000) if i // 10 % 7]                 # made-up ids with empty chunks in between
+    df = spark.createDataFrame([(i, f"r{i}") for i in ids], "id long, v string").repartition(3)
+    root = tempfile.mkdtemp()
+    log = CatalogWarehouse(database=f"b_{uuid.uuid4().hex[:8]}", location=f"{root}/log")
+    writes = []
+    monkeypatch.setattr("tablesync.plans.lake_jobs.write_csv",
+                        lambda *args, **kwargs: (writes.append(1), write_csv(*args, **kwargs)))
+    assert backfill_in_chunks(df, "id", 10, f"{root}/lake", log, "chunks", max_chunks=40) == 40
+    # A run stopped while writing two chunks at once: their folders hold partial rows, no bookmarks.
+    for chunk in (50, 51):
+        write_csv(df.where((F.col("id") >= chunk * 10 + 10) & (F.col("id") < chunk * 10 + 14)),
+                  f"{root}/lake/chunk_no={chunk}", STRICT)
+    left = len({i // 10 for i in ids}) - 40
+    assert backfill_in_chunks(df, "id", 10, f"{root}/lake", log, "chunks") == left
+    assert len(writes) <= 32
+    assert sorted((r.id, r.chunk_no) for r in _read(spark, f"{root}/lake").collect()) == [(i, i // 10 - 1) for i in ids]
+    done = [r.chunk_no for r in log.read(spark, "chunks").where("finished_at IS NOT NULL").collect()]
+    assert sorted(done) == sorted({i // 10 - 1 for i in ids})
