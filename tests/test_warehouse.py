@@ -29,6 +29,15 @@ def test_append_adds_and_replace_keeps_one_copy(spark):
     assert sorted(wh.read(spark, "t").collect()) == sorted(df.collect())
 
 
+def test_rows_written_by_one_task_are_read_by_several(spark, monkeypatch):
+    monkeypatch.setattr("tablesync.sinks.warehouse.ROWS_PER_FILE", 100, raising=False)
+    lake = lake_tables(f"l_{uuid.uuid4().hex[:8]}", tempfile.mkdtemp(prefix="lake-"))
+    df = spark.range(0, 1000, 1, 1)
+    lake.replace(df, "t")
+    assert len(lake.read(spark, "t").inputFiles()) == 10
+    assert sorted(lake.read(spark, "t").collect()) == df.collect()
+
+
 def test_names_with_hyphens_and_spaces(spark):
     wh = _wh()
     wh.append(spark.range(3), "private-table 2")
